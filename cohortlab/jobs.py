@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.models import lasso
+from cohortlab.operators import evaluation
 from cohortlab.plans import cleaning, cohort, frames, quality, reports
 from cohortlab.plans.build import StudyBuild
 from cohortlab.sources.tables import read_table
@@ -178,3 +180,85 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def birth_year_from_dob(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.birth_year_from_dob(_build(spark, data_dir).tables.student_years)
+
+
+# Baseline discrimination of attendance ------------------------------------------
+
+def _attendance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame = _build(spark, data_dir).lasso_frame
+    return frame.where(F.col("split") == "test").select(
+        (F.lit(1.0) - F.col("av_per_miss")).alias("score"), "graduate")
+
+
+def attendance_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of attendance as a graduation score on the test cohort."""
+    return evaluation.roc_points(_attendance_scores(spark, data_dir), "score", "graduate")
+
+
+def attendance_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of attendance as a graduation score on the test cohort."""
+    return evaluation.auc(_attendance_scores(spark, data_dir), "score", "graduate")
+
+
+# Cross-validated lasso ------------------------------------------------------------
+
+def _lasso_fit(spark: SparkSession, data_dir: str, cross_validate: bool = True):
+    frame = _build(spark, data_dir).lasso_frame
+    train = frame.where(F.col("split") == "train")
+    return lasso.fit_lasso(train, frames.LASSO_FEATURES, "graduate", "ranycsid",
+                           cross_validate=cross_validate), frame
+
+
+def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients (original scale) at each of the 100 penalties of the path."""
+    fit, _ = _lasso_fit(spark, data_dir, cross_validate=False)
+    names = ("intercept",) + fit.features
+    rows = [(step + 1, float(fit.lambdas[step]), names[j], float(fit.path[step, j]))
+            for step in range(len(fit.lambdas)) for j in range(len(names))]
+    return spark.createDataFrame(rows, "step int, lambda double, term string, coef double")
+
+
+def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-fold binomial deviance per penalty: mean, standard error, nonzero slopes."""
+    fit, _ = _lasso_fit(spark, data_dir)
+    best, one_se = fit.best_index(), fit.one_se_index()
+    rows = [(i + 1, float(fit.lambdas[i]), float(fit.cv_mean[i]), float(fit.cv_se[i]),
+             int(fit.nonzero[i]), i == best, i == one_se) for i in range(len(fit.lambdas))]
+    return spark.createDataFrame(
+        rows, "step int, lambda double, cv_mean double, cv_se double, n_nonzero int, "
+              "is_min boolean, is_1se boolean")
+
+
+def lasso_selected_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nonzero coefficients (intercept included) at the one-standard-error penalty."""
+    fit, _ = _lasso_fit(spark, data_dir)
+    i = fit.one_se_index()
+    rows = [(term, float(coef), float(fit.lambdas[i]))
+            for term, coef in fit.coefficients(i).items() if abs(coef) > 0]
+    return spark.createDataFrame(rows, "term string, coef double, lambda double")
+
+
+def _lasso_scores(spark: SparkSession, data_dir: str):
+    fit, frame = _lasso_fit(spark, data_dir)
+    coefs = fit.coefficients(fit.one_se_index())
+    test = frame.where(F.col("split") == "test")
+    scored = test.select("ranycsid", (F.lit(1.0) - F.col("av_per_miss")).alias("att"),
+                         lasso.probability(coefs).alias("prob"), "graduate")
+    return fit, coefs, frame, scored
+
+
+def lasso_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-cohort AUC of the cross-validated lasso and its selected term count."""
+    _, coefs, frame, scored = _lasso_scores(spark, data_dir)
+    counts = frame.agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                       F.count_if(F.col("split") == "test").alias("n_test")).first()
+    n_terms = sum(1 for v in coefs.values() if abs(v) > 0)
+    return evaluation.auc(scored, "prob", "graduate").select(
+        "auc", F.lit(n_terms).cast("int").alias("n_terms"),
+        F.lit(counts["n_train"]).cast("long").alias("n_train"),
+        F.lit(counts["n_test"]).cast("long").alias("n_test"))
+
+
+def score_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance, lasso graduation probability and outcome per test student."""
+    return _lasso_scores(spark, data_dir)[3]

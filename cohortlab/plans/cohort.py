@@ -53,10 +53,11 @@ STUDENT_SCHOOL_COLUMNS = FEATURE_COLUMNS + SCHOOL_COLUMNS
 
 def year_measures(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Row-level days missed, capped share of the year and mid-year move flag."""
-    return (clean
-            .withColumn("missed", days_missed("abstot", "sustotdays"))
-            .withColumn("per_missed", share_of_year("missed", cfg.school_days))
-            .withColumn("mvd_mid", changed_flag("dbnoct", "dbnjun")))
+    missed = days_missed("abstot", "sustotdays")
+    return clean.withColumns({
+        "missed": missed,
+        "per_missed": share_of_year(missed, cfg.school_days),
+        "mvd_mid": changed_flag("dbnoct", "dbnjun")})
 
 
 def high_school_rows(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -86,12 +87,13 @@ def with_final_status(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     ``max_by`` keeps the latest row's value even when it is NULL, so a student
     whose last status is unknown stays unknown instead of taking an older one.
     """
-    return (rows
-            .withColumn("comp_grades", F.size(F.collect_set("grade").over(_student_window())).cast("long"))
-            .withColumn("final_sch", F.max_by("dbnjun", "year").over(_student_window()))
-            .withColumn("final_status", F.max_by("agddcatjun", "year").over(_student_window()))
-            .withColumn("graduate",
-                        recode_binary(F.col("final_status") == cfg.graduated_status)))
+    w = _student_window()
+    final_status = F.max_by("agddcatjun", "year").over(w)
+    return rows.withColumns({
+        "comp_grades": F.size(F.collect_set("grade").over(w)).cast("long"),
+        "final_sch": F.max_by("dbnjun", "year").over(w),
+        "final_status": final_status,
+        "graduate": recode_binary(final_status == cfg.graduated_status)})
 
 
 def known_final_status(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -109,14 +111,19 @@ def eligible_student_years(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> Data
 
 def _early_rows(eligible: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Grade 9-10 rows with row measures, entry year and entry-age gap."""
-    rows = year_measures(eligible.where(F.col("grade").isin(*cfg.early_grades)), cfg)
-    return (rows
-            .withColumn("gen", recode_binary(F.col("gencat") == 2, 0, 1))
-            .withColumn("shlt", F.coalesce(F.col("shlflg"), F.lit(0)))
-            .withColumn("birth_yr", birth_year("dob"))
-            .withColumn("frsh", F.min("year").over(_student_window()))
-            .withColumn("age_diff",
-                        (F.col("frsh") - F.col("birth_yr") - F.lit(cfg.entry_age)).cast("int")))
+    rows = eligible.where(F.col("grade").isin(*cfg.early_grades))
+    missed = days_missed("abstot", "sustotdays")
+    born = birth_year("dob")
+    frsh = F.min("year").over(_student_window())
+    return rows.withColumns({
+        "missed": missed,
+        "per_missed": share_of_year(missed, cfg.school_days),
+        "mvd_mid": changed_flag("dbnoct", "dbnjun"),
+        "gen": recode_binary(F.col("gencat") == 2, 0, 1),
+        "shlt": F.coalesce(F.col("shlflg"), F.lit(0)),
+        "birth_yr": born,
+        "frsh": frsh,
+        "age_diff": (frsh - born - F.lit(cfg.entry_age)).cast("int")})
 
 
 def _age_ok(cfg: StudyConfig):
