@@ -7,14 +7,18 @@ returns a DataFrame; nothing is collected here except bounded model state.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.models import lasso
+from cohortlab.models import forest, lasso, mixed
+from cohortlab.models import pattern_forest as pf
 from cohortlab.operators import evaluation
+from cohortlab.operators.joins import sized_broadcast
 from cohortlab.plans import cleaning, cohort, frames, quality, reports
 from cohortlab.plans.build import StudyBuild
-from cohortlab.sources.tables import read_table
+from cohortlab.session import reliable_checkpoint
+from cohortlab.sources.tables import SCHOOL_MEASURES, read_table
 
 
 def _build(spark: SparkSession, data_dir: str) -> StudyBuild:
@@ -262,3 +266,216 @@ def lasso_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance, lasso graduation probability and outcome per test student."""
     return _lasso_scores(spark, data_dir)[3]
+
+
+# Forest study ---------------------------------------------------------------------
+
+FOREST_TUNE_MTRY = tuple(range(2, 14))
+FOREST_TUNE_NODE_SIZES = (5, 10)
+FOREST_RESAMPLES = 25
+
+
+def _forest_inputs(spark: SparkSession, data_dir: str, label: str = "graduate"):
+    frame = _build(spark, data_dir).forest_frame
+    train = reliable_checkpoint(frame.where(F.col("split") == "train"))
+    test = frame.where(F.col("split") == "test")
+    return train, test
+
+
+def forest_fit(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """The 250-tree MLlib probability forest: one row per tree with its size."""
+    train, _ = _forest_inputs(spark, data_dir, label)
+    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
+    rows = [(i + 1, t.numNodes, t.depth, float(w))
+            for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))]
+    return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double")
+
+
+def forest_test_scores(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """Forest probability of the label for each test row with known features."""
+    train, test = _forest_inputs(spark, data_dir, label)
+    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
+    rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
+    return forest.mllib_scores(model, rows, frames.FOREST_FEATURES).select(
+        "ranycsid", F.col(label).alias("label"), "prob")
+
+
+def impurity_importance(spark: SparkSession, data_dir: str,
+                        label: str = "graduate") -> DataFrame:
+    """The 13 features ranked by the forest's total Gini decrease."""
+    train, _ = _forest_inputs(spark, data_dir, label)
+    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
+    return forest.ranked(model.featureImportances.toArray().tolist(),
+                         frames.FOREST_FEATURES, spark)
+
+
+def _pattern_forest(spark, train, label, mtry=2, min_node=10):
+    cells = pf.Cells.from_frame(pf.pattern_cells(train, frames.FOREST_FEATURES, label))
+    spec = pf.ForestSpec(n_trees=250, mtry=mtry, min_node=min_node)
+    return pf.fit_forest(spark, cells, frames.FOREST_FEATURES, spec)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str,
+                           label: str = "graduate") -> DataFrame:
+    """The 13 features ranked by the mean rise in out-of-bag Brier when permuted."""
+    train, _ = _forest_inputs(spark, data_dir, label)
+    fit = _pattern_forest(spark, train, label)
+    return forest.ranked(fit.permutation.tolist(), frames.FOREST_FEATURES, spark)
+
+
+def oob_error(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """Root of the out-of-bag Brier score of the 250-tree forest."""
+    train, _ = _forest_inputs(spark, data_dir, label)
+    fit = _pattern_forest(spark, train, label)
+    n = pf.complete_rows(train, frames.FOREST_FEATURES, label).count()
+    return spark.createDataFrame(
+        [(label, float(np.sqrt(fit.oob_brier)), fit.spec.n_trees, n)],
+        "label string, oob_root_brier double, n_trees int, n_train long")
+
+
+def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """25 bootstrap resamples of the training rows: in-bag count per row and resample."""
+    train, _ = _forest_inputs(spark, data_dir)
+    rows = pf.resample_counts(train, "ranycsid", FOREST_RESAMPLES)
+    return rows.select("resample", "ranycsid", *frames.FOREST_FEATURES, "graduate", "college",
+                       "in_bag", (F.col("in_bag") == 0).alias("held_out"))
+
+
+def _tune(spark, train, label):
+    resampled = pf.resample_counts(train, "ranycsid", FOREST_RESAMPLES)
+    cells = pf.resample_cells(resampled, frames.FOREST_FEATURES, label).toPandas()
+    results = pf.tune_forest(spark, cells, frames.FOREST_FEATURES, FOREST_TUNE_MTRY,
+                             FOREST_TUNE_NODE_SIZES, n_trees=250)
+    return forest.tuning_summary(results)
+
+
+def forest_tune(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """Accuracy and kappa per (candidates per split, node size) over 25 resamples."""
+    train, _ = _forest_inputs(spark, data_dir, label)
+    summary = _tune(spark, train, label)
+    return spark.createDataFrame(summary.astype({"mtry": int, "min_node": int}))
+
+
+def _tuned(spark, data_dir, label):
+    train, test = _forest_inputs(spark, data_dir, label)
+    summary = _tune(spark, train, label)
+    best = summary[summary["selected"]].iloc[0]
+    fit = _pattern_forest(spark, train, label, int(best["mtry"]), int(best["min_node"]))
+    return fit, summary, train, test
+
+
+def scaled_importance(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """The tuned forest's permutation importances rescaled to 0-100."""
+    fit, _, _, _ = _tuned(spark, data_dir, label)
+    return forest.ranked(forest.scaled_importance(fit.permutation).tolist(),
+                         frames.FOREST_FEATURES, spark, "scaled")
+
+
+def predict_class(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """Majority-vote class of the tuned forest for each test row."""
+    fit, _, _, test = _tuned(spark, data_dir, label)
+    scored = forest.pattern_scores(fit, test, frames.FOREST_FEATURES)
+    return scored.select("ranycsid", F.col(label).alias("label"),
+                         F.col("vote_class").alias("predicted"))
+
+
+def confusion_statistics(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
+    """Confusion counts and statistics of the tuned forest on the test rows,
+    with class 0 as the positive class."""
+    predicted = predict_class(spark, data_dir, label).where(F.col("predicted").isNotNull())
+    return evaluation.confusion_statistics(predicted, "predicted", "label", positive=0)
+
+
+def importance_comparison(spark: SparkSession, data_dir: str,
+                          label: str = "graduate") -> DataFrame:
+    """Impurity and permutation importance ranks of the 13 features side by side."""
+    imp = impurity_importance(spark, data_dir, label).select(
+        "feature", F.col("importance").alias("impurity"), F.col("rank").alias("impurity_rank"))
+    perm = permutation_importance(spark, data_dir, label).select(
+        "feature", F.col("importance").alias("permutation"),
+        F.col("rank").alias("permutation_rank"))
+    return imp.join(perm, "feature").orderBy("impurity_rank").limit(13)
+
+
+def _forest_study(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    train, test = _forest_inputs(spark, data_dir, label)
+    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
+    rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
+    scored = forest.mllib_scores(model, rows, frames.FOREST_FEATURES)
+    area = evaluation.auc(scored, "prob", label).first()
+    impurity = model.featureImportances.toArray()
+    fit, summary, _, _ = _tuned(spark, data_dir, label)
+    best = summary[summary["selected"]].iloc[0]
+    predicted = forest.pattern_scores(fit, rows, frames.FOREST_FEATURES)
+    stats = evaluation.confusion_statistics(predicted, "vote_class", label, positive=0).first()
+    untuned = _pattern_forest(spark, train, label)
+    feats = frames.FOREST_FEATURES
+    row = (label, float(area["auc"]) if area["auc"] is not None else None,
+           float(np.sqrt(untuned.oob_brier)),
+           feats[int(np.argmax(impurity))], feats[int(np.argmax(untuned.permutation))],
+           int(best["mtry"]), int(best["min_node"]), float(best["accuracy"]),
+           float(best["kappa"]), stats["accuracy"], stats["kappa"],
+           stats["sensitivity"], stats["specificity"], int(rows.count()))
+    return spark.createDataFrame([row], (
+        "label string, test_auc double, oob_root_brier double, top_impurity_feature string, "
+        "top_permutation_feature string, tuned_mtry int, tuned_min_node int, "
+        "tuning_accuracy double, tuning_kappa double, test_accuracy double, test_kappa double, "
+        "test_sensitivity double, test_specificity double, n_test long"))
+
+
+def forest_study_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest study with high-school graduation as the label."""
+    return _forest_study(spark, data_dir, "graduate")
+
+
+def forest_study_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest study with college enrolment as the label."""
+    return _forest_study(spark, data_dir, "college")
+
+
+# Mixed lasso with school intercepts ---------------------------------------------
+
+MIXED_PENALTY = 40.0
+MIXED_FEATURES = frames.MIXED_STUDENT_FEATURES + SCHOOL_MEASURES
+
+
+def _mixed(spark: SparkSession, data_dir: str):
+    frame = _build(spark, data_dir).mixed_frame
+    train = frame.where(F.col("split") == "train")
+    fit = mixed.fit_mixed_lasso(train, MIXED_FEATURES, "graduate", "mod_sch", MIXED_PENALTY)
+    return fit, frame
+
+
+def mixed_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed effects, school-effect spread and fit summary of the mixed lasso."""
+    fit, _ = _mixed(spark, data_dir)
+    rows = [("fixed", term, coef) for term, coef in fit.coefficients().items()]
+    rows += [("variance", "site_sd", float(np.sqrt(fit.sigma2))),
+             ("summary", "sites", float(len(fit.sites))),
+             ("summary", "iterations", float(fit.iterations)),
+             ("summary", "objective", fit.objective)]
+    return spark.createDataFrame(rows, "kind string, term string, value double")
+
+
+def _mixed_scored(spark: SparkSession, data_dir: str):
+    fit, frame = _mixed(spark, data_dir)
+    test = frame.where(F.col("split") == "test")
+    sites = sized_broadcast(fit.site_table(spark).withColumnRenamed("site", "mod_sch"))
+    scored = test.join(sites, "mod_sch", "left").select(
+        "ranycsid", "mod_sch", F.coalesce("site_effect", F.lit(0.0)).alias("site_effect"),
+        mixed.mixed_probability(fit, F.col("site_effect")).alias("prob"), "graduate")
+    return fit, frame, scored
+
+
+def mixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test students scored with fixed effects plus their school's intercept."""
+    return _mixed_scored(spark, data_dir)[2]
+
+
+def mixed_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed effects of the mixed lasso beside its test-cohort AUC."""
+    fit, frame, scored = _mixed_scored(spark, data_dir)
+    area = evaluation.auc(scored, "prob", "graduate").first()
+    rows = [(term, coef, area["auc"], int(area["n_pos"] + area["n_neg"]))
+            for term, coef in fit.coefficients().items()]
+    return spark.createDataFrame(rows, "term string, coef double, test_auc double, n_test long")
