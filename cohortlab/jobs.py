@@ -479,3 +479,8 @@ def mixed_study(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(term, coef, area["auc"], int(area["n_pos"] + area["n_neg"]))
             for term, coef in fit.coefficients().items()]
     return spark.createDataFrame(rows, "term string, coef double, test_auc double, n_test long")
+
+
+def quarantined_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows held back from the clean table, with the reason, for review."""
+    return _build(spark, data_dir).clean_result.quarantine
