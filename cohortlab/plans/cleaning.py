@@ -51,25 +51,33 @@ def normalize_extract(raw: DataFrame) -> DataFrame:
 def _resolve(normalized: DataFrame) -> CleanResult:
     """Latest-extract resolution over already normalised rows.
 
-    Rows are hash-partitioned by student once; the distinct, the per-pair
-    window and the per-student window all reuse that partitioning.
+    Rows are hash-partitioned by student once and sorted by (student, year,
+    extract year descending); every window below reuses that partitioning
+    and ordering. Inside a pair's latest extract, two different rows show up
+    as a smallest row (compared column by column, NULLs equal) different from
+    the largest one, so no separate de-duplication pass is needed; exact
+    repeats collapse by keeping the first row of each pair.
     """
-    by_student = normalized.repartition(STUDENT).distinct()
-    pair = Window.partitionBy(*KEY)
+    by_student = normalized.repartition(STUDENT)
+    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("file_year"))
     student = Window.partitionBy(STUDENT)
-    latest = (by_student
-              .withColumn("_latest", F.max("file_year").over(pair))
-              .where(F.col("file_year") == F.col("_latest"))
-              .withColumn("_rows", F.count(F.lit(1)).over(pair)))
-    flagged = latest.withColumn(
-        "_conflict_year",
-        F.min(F.when(F.col("_rows") > 1, F.col("year"))).over(student))
-    clean = flagged.where(F.col("_conflict_year").isNull()).select(*STUDENT_COLUMNS)
+    row = F.struct(*[F.col(c) for c in STUDENT_COLUMNS])
+    latest = (by_student.withColumn("_rank", F.rank().over(newest_first))
+              .where(F.col("_rank") == 1))
+    pair = Window.partitionBy(*KEY)
+    flagged = (latest
+               .withColumn("_differs", F.min(row).over(pair) != F.max(row).over(pair))
+               .withColumn("_first", F.row_number().over(newest_first) == 1))
+    flagged = flagged.withColumn(
+        "_conflict_year", F.min(F.when(F.col("_differs"), F.col("year"))).over(student))
+    clean = (flagged.where(F.col("_conflict_year").isNull() & F.col("_first"))
+             .select(*STUDENT_COLUMNS))
     quarantine = (flagged.where(F.col("_conflict_year").isNotNull())
                   .select(*STUDENT_COLUMNS,
                           F.concat(F.lit("different rows for school year "),
                                    F.col("_conflict_year").cast("string"),
-                                   F.lit(" in its latest extract")).alias("reason")))
+                                   F.lit(" in its latest extract")).alias("reason"))
+                  .distinct())
     return CleanResult(clean=clean, quarantine=quarantine)
 
 

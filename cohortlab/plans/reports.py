@@ -45,21 +45,28 @@ def student_timeline(clean: DataFrame) -> DataFrame:
 
 def school_transfers(clean: DataFrame) -> DataFrame:
     """Moves between schools within a year (fall to spring) and between
-    consecutive years (spring to next fall), per (kind, from, to)."""
-    within = (clean.where(F.col("dbnoct").isNotNull() & F.col("dbnjun").isNotNull()
-                          & (F.col("dbnoct") != F.col("dbnjun")))
-              .select(F.lit("within").alias("kind"), F.col("dbnoct").alias("from_dbn"),
-                      F.col("dbnjun").alias("to_dbn"), STUDENT))
+    consecutive years (spring to next fall), per (kind, from, to).
+
+    One pass over the clean rows: the next year's fall school comes from a
+    window inside the student partitioning, and both kinds of move are
+    emitted from the same row.
+    """
     w = Window.partitionBy(STUDENT).orderBy("year")
-    nxt = (clean.select(STUDENT, "year", "dbnjun",
-                        F.lead("year").over(w).alias("_next_year"),
-                        F.lead("dbnoct").over(w).alias("_next_fall")))
-    between = (nxt.where((F.col("_next_year") == F.col("year") + 1)
-                         & F.col("dbnjun").isNotNull() & F.col("_next_fall").isNotNull()
-                         & (F.col("dbnjun") != F.col("_next_fall")))
-               .select(F.lit("between").alias("kind"), F.col("dbnjun").alias("from_dbn"),
-                       F.col("_next_fall").alias("to_dbn"), STUDENT))
-    moves = within.unionByName(between)
+    nxt = clean.select(STUDENT, "year", "dbnoct", "dbnjun",
+                       F.lead("year").over(w).alias("_next_year"),
+                       F.lead("dbnoct").over(w).alias("_next_fall"))
+    within = F.when(F.col("dbnoct").isNotNull() & F.col("dbnjun").isNotNull()
+                    & (F.col("dbnoct") != F.col("dbnjun")),
+                    F.struct(F.lit("within").alias("kind"), F.col("dbnoct").alias("from_dbn"),
+                             F.col("dbnjun").alias("to_dbn")))
+    between = F.when((F.col("_next_year") == F.col("year") + 1)
+                     & F.col("dbnjun").isNotNull() & F.col("_next_fall").isNotNull()
+                     & (F.col("dbnjun") != F.col("_next_fall")),
+                     F.struct(F.lit("between").alias("kind"), F.col("dbnjun").alias("from_dbn"),
+                              F.col("_next_fall").alias("to_dbn")))
+    moves = (nxt.select(STUDENT, F.explode(F.array(within, between)).alias("m"))
+             .where(F.col("m").isNotNull())
+             .select(STUDENT, "m.kind", "m.from_dbn", "m.to_dbn"))
     # Two-level aggregate: the first level (key, student) spreads a hot
     # school pair over many reducers before the per-pair totals.
     per_student = moves.groupBy("kind", "from_dbn", "to_dbn", STUDENT).agg(
