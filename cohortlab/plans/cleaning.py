@@ -3,8 +3,9 @@
 ``clean_student_years`` turns stacked yearly extracts into one row per
 (student, year): exact repeats collapse, the latest extract of a pair wins,
 and a student whose latest extract holds two different rows for one pair is
-quarantined as a whole. The whole job is one hash exchange on the student
-key: de-duplication and both windows run inside that partitioning.
+quarantined as a whole. The work is one aggregate keyed by (student, year)
+with map-side combining, plus a join against the (small) set of
+quarantined students.
 
 ``merge_extract`` upserts one new extract into a clean table plus its
 quarantine, giving the same result as cleaning all extracts at once.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import normalize_code, pad_single_digit, to_number
@@ -51,28 +52,28 @@ def normalize_extract(raw: DataFrame) -> DataFrame:
 def _resolve(normalized: DataFrame) -> CleanResult:
     """Latest-extract resolution over already normalised rows.
 
-    Rows are hash-partitioned by student once and sorted by (student, year,
-    extract year descending); every window below reuses that partitioning
-    and ordering. Inside a pair's latest extract, two different rows show up
-    as a smallest row (compared column by column, NULLs equal) different from
-    the largest one, so no separate de-duplication pass is needed; exact
-    repeats collapse by keeping the first row of each pair.
+    One aggregate per (student, year) does the work: the largest
+    (extract year, row) pair is the latest extract's largest row, and the
+    smallest (-extract year, row) pair is its smallest row. Both are
+    combined map-side before the shuffle, so exact repeats and a pair holding
+    a large share of the rows cost one partial row per task. When the two
+    rows differ (compared column by column, NULLs equal), the latest extract
+    holds two different rows and the student is quarantined.
     """
-    by_student = normalized.repartition(STUDENT)
-    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("file_year"))
-    student = Window.partitionBy(STUDENT)
     row = F.struct(*[F.col(c) for c in STUDENT_COLUMNS])
-    latest = (by_student.withColumn("_rank", F.rank().over(newest_first))
-              .where(F.col("_rank") == 1))
-    pair = Window.partitionBy(*KEY)
-    flagged = (latest
-               .withColumn("_differs", F.min(row).over(pair) != F.max(row).over(pair))
-               .withColumn("_first", F.row_number().over(newest_first) == 1))
-    flagged = flagged.withColumn(
-        "_conflict_year", F.min(F.when(F.col("_differs"), F.col("year"))).over(student))
-    clean = (flagged.where(F.col("_conflict_year").isNull() & F.col("_first"))
-             .select(*STUDENT_COLUMNS))
-    quarantine = (flagged.where(F.col("_conflict_year").isNotNull())
+    pairs = normalized.groupBy(*KEY).agg(
+        F.max(F.struct(F.col("file_year").alias("fy"), row.alias("r"))).alias("hi"),
+        F.min(F.struct((-F.col("file_year")).alias("fy"), row.alias("r"))).alias("lo"))
+    pairs = pairs.withColumn("_differs", ~F.col("hi.r").eqNullSafe(F.col("lo.r")))
+    conflicted = (pairs.where(F.col("_differs")).groupBy(STUDENT)
+                  .agg(F.min("year").alias("_conflict_year")))
+    # Conflicted students are few; adaptive execution broadcasts them at run
+    # time when their shuffle output is small and keeps a shuffle join if not.
+    clean = pairs.join(conflicted, STUDENT, "left_anti").select("hi.r.*")
+    latest = pairs.select(*KEY, F.col("hi.fy").alias("_latest"))
+    quarantine = (normalized.join(conflicted, STUDENT)
+                  .join(latest, list(KEY))
+                  .where(F.col("file_year") == F.col("_latest"))
                   .select(*STUDENT_COLUMNS,
                           F.concat(F.lit("different rows for school year "),
                                    F.col("_conflict_year").cast("string"),
@@ -181,11 +182,11 @@ def merge_extract_into_table(spark: SparkSession, table_root: str,
 def clean_college_records(raw: DataFrame) -> DataFrame:
     """Distinct college matches; NULLs compare equal, every distinct row is kept.
 
-    Partitioned by student first, so a later join on the student key reuses
-    the exchange of the de-duplication.
+    The distinct hashes on every column and combines exact repeats map-side,
+    so a student with very many records is spread over tasks.
     """
     cols = [f.name for f in tables.COLLEGE_RECORDS.fields]
-    return raw.select(*cols).repartition(STUDENT).distinct()
+    return raw.select(*cols).distinct()
 
 
 def school_profiles(raw: DataFrame) -> DataFrame:

@@ -206,17 +206,23 @@ def student_college(school_rows: DataFrame, college: DataFrame, excluded: DataFr
     goes; a college-1 row goes for students with exactly
     ``cfg.college_filter_comp_grades`` grades; listed students go; the
     remaining unknowns become 0.
+
+    Records are first counted per student and status (combined map-side), so
+    the join is one row per student on both sides whatever the number of
+    records; the rows are then repeated once per kept record.
     """
-    records = college.select(STUDENT, F.col("nscstrspr"))
-    paired = school_rows.join(records, STUDENT, "left")
-    flag = recode_binary(F.col("nscstrspr") > cfg.college_enrolled_above)
-    kept = (paired.withColumn("college", flag)
-            .where(F.col("college").isNull()
-                   | ((F.col("college") == 1)
-                      & (F.col("comp_grades") != cfg.college_filter_comp_grades))))
-    kept = exclude_keys(kept, excluded, STUDENT)
-    return kept.select(*STUDENT_SCHOOL_COLUMNS,
-                       F.coalesce(F.col("college"), F.lit(0)).cast("int").alias("college"))
+    status = F.col("nscstrspr")
+    counts = college.groupBy(STUDENT).agg(
+        F.count_if(status > cfg.college_enrolled_above).alias("_n_yes"),
+        F.count_if(status.isNull()).alias("_n_unknown"),
+        F.count(F.lit(1)).alias("_n_records"))
+    paired = exclude_keys(school_rows, excluded, STUDENT).join(counts, STUDENT, "left")
+    yes = F.when(F.col("comp_grades") != cfg.college_filter_comp_grades,
+                 F.col("_n_yes")).otherwise(F.lit(0))
+    copies = F.when(F.col("_n_records").isNull(), F.array(F.lit(0))).otherwise(
+        F.concat(F.array_repeat(F.lit(1), yes.cast("int")),
+                 F.array_repeat(F.lit(0), F.col("_n_unknown").cast("int"))))
+    return paired.select(*STUDENT_SCHOOL_COLUMNS, F.explode(copies).alias("college"))
 
 
 def split_column(cfg: StudyConfig = DEFAULT):
