@@ -108,7 +108,12 @@ def div_round_half_even(numerator: Column, denominator: Column) -> Column:
             .otherwise(q + F.pmod(q, F.lit(2))))
 
 
-def when_no_values(col: Column | str, default: float = 0.0) -> Column:
+def round_half_even(col: Column | str, digits: int = 0) -> Column:
+    """Round to ``digits`` places, halves to the even neighbour."""
+    return F.bround(_c(col), digits)
+
+
+def fill_empty_mean(col: Column | str, default: float = 0.0) -> Column:
     """The mean of no values (NULL or NaN) becomes ``default``."""
     c = _c(col)
     return F.coalesce(F.nanvl(c, F.lit(default)), F.lit(default))

@@ -56,6 +56,11 @@ def filter_or_unknown(df: DataFrame, condition: Column, column: str) -> DataFram
     return df.where(condition | F.col(column).isNull())
 
 
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULLs of the named columns by their defaults."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
 def drop_missing_in(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, StudyConfig
 from cohortlab.functions.columns import (changed_flag, days_missed, div_round_half_even,
-                                         positive_flag, recode_binary, share_of_year,
-                                         to_hundredths, when_no_values)
+                                         positive_flag, recode_binary, round_half_even,
+                                         share_of_year,
+                                         to_hundredths, fill_empty_mean)
 from cohortlab.functions.dates import birth_year
 from cohortlab.operators.joins import exclude_keys, join_dimension
 from cohortlab.sources.tables import SCHOOL_MEASURES
@@ -184,9 +185,9 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
         F.col("any_mvd").cast("int").alias("any_mvd"),
         F.when(F.col("_kept_grades") < F.col("_kept_rows"), 1).otherwise(0).alias("any_repeats"),
         r("comp_grades").alias("comp_grades"), F.col("num_schools"),
-        when_no_values(F.bround(F.col("_mean_missed"), 0)).alias("mn_days_miss"),
-        when_no_values(av_per_miss).alias("av_per_miss"),
-        when_no_values(F.bround(F.col("_mean_sus"), 0)).alias("mn_num_sus"),
+        fill_empty_mean(round_half_even("_mean_missed")).alias("mn_days_miss"),
+        fill_empty_mean(av_per_miss).alias("av_per_miss"),
+        fill_empty_mean(round_half_even("_mean_sus")).alias("mn_num_sus"),
     )
 
 

@@ -111,3 +111,20 @@ def test_mixed_lasso_recovers_site_effects(spark):
     assert np.corrcoef(truth, got)[0, 1] > 0.8
     assert abs(fit.coefficients()["x"] - 0.8) < 0.2
     assert abs(fit.coefficients()["noise"]) < 0.1
+
+
+def test_bootstrap_counts_are_reproducible_and_poisson(spark):
+    # Made-up rows, with exact repeats, standing in for a training frame.
+    rows = [(f"s{i % 700}", i % 2, i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "ranycsid string, a int, b int")
+    first = pf.resample_counts(df, "ranycsid", 5)
+    again = pf.resample_counts(df.repartition(3), "ranycsid", 5)
+    key = ["ranycsid", "a", "b", "resample", "in_bag"]
+
+    def counted(d):
+        return sorted(map(tuple, d.groupBy(*key).count().collect()), key=repr)
+
+    assert counted(first) == counted(again)
+    stats = first.agg({"in_bag": "avg"}).first()[0]
+    held = first.where("in_bag = 0").count() / first.count()
+    assert abs(stats - 1.0) < 0.05 and abs(held - np.exp(-1)) < 0.03
