@@ -186,7 +186,7 @@ def birth_year_from_dob(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.birth_year_from_dob(_build(spark, data_dir).tables.student_years)
 
 
-# Baseline discrimination of attendance ------------------------------------------
+# Discrimination of attendance alone ------------------------------------------------
 
 def _attendance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = _build(spark, data_dir).lasso_frame
@@ -207,7 +207,9 @@ def attendance_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cross-validated lasso ------------------------------------------------------------
 
 def _lasso_fit(spark: SparkSession, data_dir: str, cross_validate: bool = True):
-    frame = _build(spark, data_dir).lasso_frame
+    # The frame is materialised once: the fit, the row counts and the test
+    # scoring all read it instead of rebuilding the cohort.
+    frame = reliable_checkpoint(_build(spark, data_dir).lasso_frame)
     train = frame.where(F.col("split") == "train")
     return lasso.fit_lasso(train, frames.LASSO_FEATURES, "graduate", "ranycsid",
                            cross_validate=cross_validate), frame
@@ -276,8 +278,8 @@ FOREST_RESAMPLES = 25
 
 
 def _forest_inputs(spark: SparkSession, data_dir: str, label: str = "graduate"):
-    frame = _build(spark, data_dir).forest_frame
-    train = reliable_checkpoint(frame.where(F.col("split") == "train"))
+    frame = reliable_checkpoint(_build(spark, data_dir).forest_frame)
+    train = frame.where(F.col("split") == "train")
     test = frame.where(F.col("split") == "test")
     return train, test
 
@@ -358,6 +360,10 @@ def forest_tune(spark: SparkSession, data_dir: str, label: str = "graduate") ->
 
 def _tuned(spark, data_dir, label):
     train, test = _forest_inputs(spark, data_dir, label)
+    return _tuned_on(spark, train, test, label)
+
+
+def _tuned_on(spark, train, test, label):
     summary = _tune(spark, train, label)
     best = summary[summary["selected"]].iloc[0]
     fit = _pattern_forest(spark, train, label, int(best["mtry"]), int(best["min_node"]))
@@ -404,7 +410,7 @@ def _forest_study(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     scored = forest.mllib_scores(model, rows, frames.FOREST_FEATURES)
     area = evaluation.auc(scored, "prob", label).first()
     impurity = model.featureImportances.toArray()
-    fit, summary, _, _ = _tuned(spark, data_dir, label)
+    fit, summary, _, _ = _tuned_on(spark, train, test, label)
     best = summary[summary["selected"]].iloc[0]
     predicted = forest.pattern_scores(fit, rows, frames.FOREST_FEATURES)
     stats = evaluation.confusion_statistics(predicted, "vote_class", label, positive=0).first()
@@ -440,7 +446,7 @@ MIXED_FEATURES = frames.MIXED_STUDENT_FEATURES + SCHOOL_MEASURES
 
 
 def _mixed(spark: SparkSession, data_dir: str):
-    frame = _build(spark, data_dir).mixed_frame
+    frame = reliable_checkpoint(_build(spark, data_dir).mixed_frame)
     train = frame.where(F.col("split") == "train")
     fit = mixed.fit_mixed_lasso(train, MIXED_FEATURES, "graduate", "mod_sch", MIXED_PENALTY)
     return fit, frame

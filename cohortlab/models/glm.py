@@ -8,7 +8,7 @@ partial arrays are summed in a bounded tree, and the driver solves each model's
 by coordinate descent on the small feature-by-feature system. Only
 coefficient-sized arrays cross the network, whatever the number of rows.
 
-Objective of one model on its rows (glmnet's scaling):
+Objective of one model on its rows:
     - mean log-likelihood + lambda * sum_j |beta_j|
 with features centred and divided by their population standard deviation
 over the model's own training rows; the intercept is not penalised.

@@ -86,7 +86,8 @@ def _pass(features, label, group, sites, mean, std, beta, b):
 
 
 def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group: str,
-                    lam: float, max_iter: int = 60, tol: float = 1e-9) -> MixedFit:
+                    lam: float, max_iter: int = 30, tol: float = 1e-9, max_outer: int = 30,
+                    sigma_tol: float = 1e-3) -> MixedFit:
     """Fit on ``frame`` (rows with complete features, label and group)."""
     cols = [F.col(f).cast("double").alias(f) for f in features]
     data = reliable_checkpoint(frame.select(F.col(group), *cols,
@@ -107,10 +108,10 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     beta = np.r_[np.log(ybar / (1 - ybar)), np.zeros(p)]
     b = np.zeros(n_sites)
     sigma2 = 1.0
-    prev = (np.inf, beta.copy(), b.copy())
     obj = np.inf
-    it = 0
-    for it in range(1, max_iter + 1):
+    passes = 0
+
+    def one_pass(beta, b):
         total = tree_sum(data.mapInArrow(_pass(features, label, group, sites, mean, std,
                                                beta, b), _BLOB_SCHEMA))[0]
         n_pairs = len(iu[0])
@@ -120,27 +121,40 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
         score = total[n_pairs:n_pairs + p1]
         loglik = total[n_pairs + p1]
         site = total[n_pairs + p1 + 1:].reshape(n_sites, p1 + 2)
-        obj = -loglik + (b ** 2).sum() / (2 * sigma2) + lam * np.abs(beta[1:]).sum()
-        if obj > prev[0] + 1e-10 * max(1.0, abs(prev[0])):
-            beta, b = 0.5 * (beta + prev[1]), 0.5 * (b + prev[2])
-            continue
-        if abs(prev[0] - obj) <= tol * max(1.0, abs(obj)):
+        return gram, score, loglik, site
+
+    # Outer loop: the school-effect variance; inner loop: penalised Newton
+    # steps on (beta, b) for that variance, each step one pass over the rows.
+    for _ in range(max_outer):
+        prev = (np.inf, beta.copy(), b.copy())
+        for _ in range(max_iter):
+            gram, score, loglik, site = one_pass(beta, b)
+            passes += 1
+            obj = -loglik + (b ** 2).sum() / (2 * sigma2) + lam * np.abs(beta[1:]).sum()
+            if obj > prev[0] + 1e-10 * max(1.0, abs(prev[0])):
+                beta, b = 0.5 * (beta + prev[1]), 0.5 * (b + prev[2])
+                continue
+            if abs(prev[0] - obj) <= tol * max(1.0, abs(obj)):
+                break
+            prev = (obj, beta.copy(), b.copy())
+            w_s, r_s, h_s = site[:, 0], site[:, 1], site[:, 2:]
+            h_bb = w_s + 1.0 / sigma2
+            g_b = -r_s + b / sigma2
+            a = gram - (h_s.T / h_bb) @ h_s
+            c = -score - (h_s.T / h_bb) @ g_b
+            # The step d minimises 0.5 d'Ad + c'd + lam|beta + d|; solve for beta + d.
+            target = a @ beta - c
+            new_beta = _coordinate_descent(a[None], target[None], beta[None], np.array([lam]),
+                                           active[None], sweeps=2000)[0]
+            b = b - (g_b + h_s @ (new_beta - beta)) / h_bb
+            beta = new_beta
+        w_s = site[:, 0]
+        new_sigma2 = max(float(np.mean(b ** 2 + 1.0 / (w_s + 1.0 / sigma2))), 1e-8)
+        settled = abs(np.sqrt(new_sigma2) - np.sqrt(sigma2)) <= sigma_tol * np.sqrt(sigma2)
+        sigma2 = new_sigma2
+        if settled:
             break
-        prev = (obj, beta.copy(), b.copy())
-        w_s, r_s, h_s = site[:, 0], site[:, 1], site[:, 2:]
-        h_bb = w_s + 1.0 / sigma2
-        g_b = -r_s + b / sigma2
-        g_beta = -score
-        a = gram - (h_s.T / h_bb) @ h_s
-        c = g_beta - (h_s.T / h_bb) @ g_b
-        # Step d minimises 0.5 d'Ad + c'd + lam|beta + d|; in terms of the new beta:
-        target = a @ beta - c
-        new_beta = _coordinate_descent(a[None], target[None], beta[None], np.array([lam]),
-                                       active[None], sweeps=2000)[0]
-        d = new_beta - beta
-        b = b - (g_b + h_s @ d) / h_bb
-        beta = new_beta
-        sigma2 = max(float(np.mean(b ** 2 + 1.0 / (w_s + 1.0 / sigma2))), 1e-8)
+    it = passes
     slopes = beta[1:] / std
     intercept = beta[0] - (slopes * mean).sum()
     return MixedFit(tuple(features), lam, float(intercept), slopes, sites, b, sigma2, it,

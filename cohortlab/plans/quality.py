@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import pad_single_digit
@@ -21,26 +21,21 @@ def birth_year_from_dob(student_years_raw: DataFrame) -> DataFrame:
 def extract_quality_report(student_years_raw: DataFrame, schools: DataFrame) -> DataFrame:
     """Dirty-row counts per extract year.
 
-    Rows are partitioned by student once. Identical rows are collapsed with a
-    multiplicity, every flag is computed on the collapsed rows, and the
-    per-file totals weight each flag by that multiplicity, so the final
-    aggregate shuffles one partial row per task and file year.
+    Every flag but one is a property of the row alone: identical rows are
+    collapsed with a multiplicity (combined map-side, so a heavily repeated
+    row or key costs one partial row per task), flagged, and summed per
+    extract year with that multiplicity. Corrected pairs need each pair's
+    first extract, taken from a (student, year) aggregate that is also
+    combined map-side.
     """
     cols = student_years_raw.columns
-    known = schools.select(F.upper(F.trim("dbn")).alias("_known")).distinct()
-    known = sized_broadcast(known)
-    rows = (student_years_raw.repartition(STUDENT)
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
-    pair = Window.partitionBy(STUDENT, "year")
-    pair_file = Window.partitionBy(STUDENT, "year", "file_year").orderBy(F.lit(1))
+    known = sized_broadcast(schools.select(F.upper(F.trim("dbn")).alias("_known")).distinct())
+    rows = student_years_raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     rows = (rows
-            .withColumn("_first_file", F.min("file_year").over(pair))
-            .withColumn("_pair_row", F.row_number().over(pair_file)))
-    oct_known = known.withColumnRenamed("_known", "_oct")
-    jun_known = known.withColumnRenamed("_known", "_jun")
-    rows = (rows
-            .join(oct_known, F.upper(F.trim(F.col("dbnoct"))) == F.col("_oct"), "left")
-            .join(jun_known, F.upper(F.trim(F.col("dbnjun"))) == F.col("_jun"), "left"))
+            .join(known.withColumnRenamed("_known", "_oct"),
+                  F.upper(F.trim(F.col("dbnoct"))) == F.col("_oct"), "left")
+            .join(known.withColumnRenamed("_known", "_jun"),
+                  F.upper(F.trim(F.col("dbnjun"))) == F.col("_jun"), "left"))
     grade = pad_single_digit(F.trim(F.col("doeglvoct")))
     bad_grade = F.coalesce(~grade.rlike(r"^[0-9]{2}$"), F.lit(True))
     bad_dob = birth_year("dob").isNull()
@@ -51,12 +46,19 @@ def extract_quality_report(student_years_raw: DataFrame, schools: DataFrame) ->
     def weighted(cond):
         return F.sum(F.when(cond, n).otherwise(0)).cast("long")
 
-    return rows.groupBy("file_year").agg(
+    per_file = rows.groupBy("file_year").agg(
         F.sum(n).cast("long").alias("rows"),
         (F.sum(n) - F.count(F.lit(1))).cast("long").alias("exact_repeats"),
         weighted(F.col("file_year") > F.col("year")).alias("late_rows"),
-        F.count_if((F.col("_pair_row") == 1)
-                   & (F.col("file_year") > F.col("_first_file"))).alias("corrected_pairs"),
         weighted(bad_grade).alias("bad_grade_rows"),
         weighted(bad_dob).alias("bad_dob_rows"),
         weighted(unknown).alias("unknown_school_rows"))
+    pair_files = student_years_raw.select(STUDENT, "year", "file_year").distinct()
+    firsts = pair_files.groupBy(STUDENT, "year").agg(F.min("file_year").alias("_first"))
+    corrected = (pair_files.join(firsts, [STUDENT, "year"])
+                 .where(F.col("file_year") > F.col("_first"))
+                 .groupBy("file_year").agg(F.count(F.lit(1)).alias("corrected_pairs")))
+    return (per_file.join(corrected, "file_year", "left")
+            .select("file_year", "rows", "exact_repeats", "late_rows",
+                    F.coalesce("corrected_pairs", F.lit(0)).cast("long").alias("corrected_pairs"),
+                    "bad_grade_rows", "bad_dob_rows", "unknown_school_rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,9 +68,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     Iterative fits read the returned frame many times; a lost executor then
     re-reads checkpoint files instead of recomputing the whole cohort build.
+    The frame is cached while it is written, so writing the checkpoint does
+    not compute it a second time; the cache is dropped once the files exist.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
