@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import normalize_code, pad_single_digit, to_number
 from cohortlab.sources import tables
+from cohortlab.sources.sinks import write_table
 
 KEY = ("ranycsid", "year")
 STUDENT = "ranycsid"
@@ -106,8 +107,8 @@ def merge_extract(existing: CleanResult, extract: DataFrame) -> CleanResult:
 
 def write_clean(result: CleanResult, out_dir: str, mode: str = "errorifexists") -> None:
     """Write the clean table partitioned by year and the quarantine beside it."""
-    result.clean.write.mode(mode).partitionBy("year").parquet(f"{out_dir}/clean")
-    result.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    write_table(result.clean, f"{out_dir}/clean", ("year",), mode)
+    write_table(result.quarantine, f"{out_dir}/quarantine", (), mode)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
