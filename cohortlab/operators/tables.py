@@ -180,3 +180,23 @@ def union_fill(frames: Sequence[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def repeat_rows(df: DataFrame, counts: Column, value: str, chunk: int = 4096) -> DataFrame:
+    """Repeat each row once per unit of a count, tagging the copy with a value.
+
+    ``counts`` is an array of ``struct(value, n)``: the row is emitted ``n``
+    times with ``value`` in column ``value``, for each struct in turn. Copies
+    are generated in blocks of at most ``chunk`` rows, so a row repeated a
+    billion times never builds a billion-element array in one task's memory.
+    """
+    pair = F.explode(counts).alias("_pair")
+    n = F.col("_pair.n").cast("long")
+    blocks = F.when(n > 0, F.sequence(F.lit(0).cast("long"),
+                                      F.ceil(n / F.lit(chunk)).cast("long") - 1))
+    blocked = (df.select("*", pair)
+               .select("*", F.explode(blocks).alias("_block")))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_block") * chunk)
+    out = blocked.select("*", F.explode(F.array_repeat(F.col("_pair.value"), size.cast("int")))
+                         .alias(value))
+    return out.drop("_pair", "_block")

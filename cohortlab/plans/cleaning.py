@@ -61,6 +61,9 @@ def _resolve(normalized: DataFrame) -> CleanResult:
     rows differ (compared column by column, NULLs equal), the latest extract
     holds two different rows and the student is quarantined.
     """
+    # The key is never NULL in the extracts; stating it keeps the inferred
+    # not-null filter of the join on both sides, so their plans match.
+    normalized = normalized.where(F.col(STUDENT).isNotNull())
     row = F.struct(*[F.col(c) for c in STUDENT_COLUMNS])
     pairs = normalized.groupBy(*KEY).agg(
         F.max(F.struct(F.col("file_year").alias("fy"), row.alias("r"))).alias("hi"),
@@ -70,7 +73,11 @@ def _resolve(normalized: DataFrame) -> CleanResult:
                   .agg(F.min("year").alias("_conflict_year")))
     # Conflicted students are few; adaptive execution broadcasts them at run
     # time when their shuffle output is small and keeps a shuffle join if not.
-    clean = pairs.join(conflicted, STUDENT, "left_anti").select("hi.r.*")
+    # The clean side also tests ``_differs`` (a differing pair's student is
+    # anti-joined away regardless), so both sides read the same aggregate and
+    # Spark reuses one scan, sort and shuffle for them.
+    clean = (pairs.where(~F.col("_differs"))
+             .join(conflicted, STUDENT, "left_anti").select("hi.r.*"))
     latest = pairs.select(*KEY, F.col("hi.fy").alias("_latest"))
     quarantine = (normalized.join(conflicted, STUDENT)
                   .join(latest, list(KEY))

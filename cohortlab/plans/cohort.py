@@ -9,7 +9,7 @@ a size-checked broadcast; college records join on the student key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, StudyConfig
@@ -19,6 +19,7 @@ from cohortlab.functions.columns import (changed_flag, days_missed, div_round_ha
                                          to_hundredths, fill_empty_mean)
 from cohortlab.functions.dates import birth_year
 from cohortlab.operators.joins import exclude_keys, join_dimension
+from cohortlab.operators.tables import repeat_rows
 from cohortlab.sources.tables import SCHOOL_MEASURES
 
 STUDENT = "ranycsid"
@@ -220,10 +221,13 @@ def student_college(school_rows: DataFrame, college: DataFrame, excluded: DataFr
     paired = exclude_keys(school_rows, excluded, STUDENT).join(counts, STUDENT, "left")
     yes = F.when(F.col("comp_grades") != cfg.college_filter_comp_grades,
                  F.col("_n_yes")).otherwise(F.lit(0))
-    copies = F.when(F.col("_n_records").isNull(), F.array(F.lit(0))).otherwise(
-        F.concat(F.array_repeat(F.lit(1), yes.cast("int")),
-                 F.array_repeat(F.lit(0), F.col("_n_unknown").cast("int"))))
-    return paired.select(*STUDENT_SCHOOL_COLUMNS, F.explode(copies).alias("college"))
+    def copies(value: int, n: Column) -> Column:
+        return F.struct(F.lit(value).alias("value"), n.cast("long").alias("n"))
+
+    counts = F.when(F.col("_n_records").isNull(), F.array(copies(0, F.lit(1)))).otherwise(
+        F.array(copies(1, yes), copies(0, F.col("_n_unknown"))))
+    return repeat_rows(paired.select(*STUDENT_SCHOOL_COLUMNS, counts.alias("_counts")),
+                       F.col("_counts"), "college").drop("_counts")
 
 
 def split_column(cfg: StudyConfig = DEFAULT):

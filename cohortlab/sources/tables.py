@@ -89,6 +89,21 @@ def conform(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return lowered.select(*[f.name for f in declared.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large extract delivered as one file with a single row group is read by
+    one task, and every sort and partial aggregate stacked on that scan then
+    runs in that one task. Such a scan is spread round-robin over the
+    default parallelism; a scan that already has enough splits (the normal
+    case for a large table) is left alone and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one parquet table and check it against its declared schema."""
     return conform(spark.read.parquet(path), SCHEMAS[name], name)
@@ -108,4 +123,5 @@ def load_study_tables(spark: SparkSession, data_dir: str) -> StudyTables:
     """Read the four raw tables ``<data_dir>/<name>.parquet`` with schema checks."""
     base = data_dir.rstrip("/")
     read = {n: read_table(spark, f"{base}/{n}.parquet", n) for n in SCHEMAS}
+    read["student_years"] = spread(read["student_years"])
     return StudyTables(**read)

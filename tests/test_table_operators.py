@@ -49,3 +49,21 @@ def test_union_fill_and_horizon(spark):
     assert sorted(map(tuple, ops.union_fill([a, b]).collect())) == [(1, "x"), (2, None)]
     df = _panel(spark)
     assert ops.filter_cohort_horizon(df, "year", "grade", 12, 2016).count() == 3
+
+
+def test_repeat_rows_matches_brute_force_across_block_edges(spark):
+    counts = [("a", 0, 0), ("b", 1, 0), ("c", 0, 3), ("d", 7, 8), ("e", 16, 1), ("f", None, 2)]
+    df = spark.createDataFrame(counts, "id string, yes long, unknown long")
+    spec = F.array(F.struct(F.lit(1).alias("value"), F.col("yes").alias("n")),
+                   F.struct(F.lit(0).alias("value"), F.col("unknown").alias("n")))
+    got = ops.repeat_rows(df, spec, "flag", chunk=4)
+    assert set(got.columns) == {"id", "yes", "unknown", "flag"}
+    tally = {}
+    for r in got.collect():
+        tally[(r["id"], r["flag"])] = tally.get((r["id"], r["flag"]), 0) + 1
+    expected = {}
+    for rid, yes, unknown in counts:
+        for flag, n in ((1, yes), (0, unknown)):
+            if n:
+                expected[(rid, flag)] = n
+    assert tally == expected
