@@ -6,7 +6,7 @@ values follow the study's rules, spelled out per function.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,6 +72,16 @@ def positive_flag(col: Column | str) -> Column:
     return (_c(col) > 0).cast("int")
 
 
+def positive_flags(sources: Mapping[str, Column | str]) -> list[Column]:
+    """One :func:`positive_flag` column per ``name -> source`` entry, named ``name``."""
+    return [positive_flag(src).alias(name) for name, src in sources.items()]
+
+
+def binarize_numeric(condition: Column) -> Column:
+    """1 where a numeric test holds, 0 where it fails, NULL where it cannot be told."""
+    return F.when(condition, 1).when(~condition, 0).cast("int")
+
+
 def capped(col: Column | str, cap: float = 1.0) -> Column:
     """The value, or ``cap`` where it exceeds it; NULL stays NULL."""
     c = _c(col)
@@ -83,9 +93,16 @@ def days_missed(absent: Column | str, suspended_days: Column | str) -> Column:
     return _c(absent) + _c(suspended_days)
 
 
+def capped_rate(numerator: Column | str, denominator: Column | str | float,
+                digits: int = 2, cap: float = 1.0) -> Column:
+    """A ratio rounded half-even to ``digits`` places and held at ``cap``; NULL stays NULL."""
+    den = F.lit(float(denominator)) if isinstance(denominator, (int, float)) else _c(denominator)
+    return capped(F.bround(_c(numerator) / den, digits), cap)
+
+
 def share_of_year(missed: Column | str, school_days: int) -> Column:
     """Days missed over the school year, rounded half-even to 2 places, at most 1."""
-    return capped(F.bround(_c(missed) / F.lit(float(school_days)), 2), 1.0)
+    return capped_rate(missed, float(school_days), 2, 1.0)
 
 
 def to_hundredths(col: Column | str) -> Column:

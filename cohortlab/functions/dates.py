@@ -23,9 +23,9 @@ def _part(text: Column, idx: int) -> Column:
     return F.regexp_extract(text, DATE_TEXT, idx)
 
 
-def birth_year(dob: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
+def year_from_text_date(date_text: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
     """Year of a month/day/year text, or NULL when no valid date is written."""
-    text = F.trim(F.col(dob) if isinstance(dob, str) else dob)
+    text = F.trim(F.col(date_text) if isinstance(date_text, str) else date_text)
     ok = text.rlike(DATE_TEXT)
     month = _part(text, 1).try_cast("int")
     day = _part(text, 2).try_cast("int")
@@ -40,3 +40,8 @@ def birth_year(dob: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
                      .when(month == 2, F.when(leap, 29).otherwise(28)))
     valid = ok & month.between(1, 12) & (day >= 1) & (day <= days_in_month)
     return F.when(valid, year).cast("int")
+
+
+def birth_year(dob: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
+    """Birth year from the birth-date text (see :func:`year_from_text_date`)."""
+    return year_from_text_date(dob, pivot)

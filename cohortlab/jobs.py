@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortlab.models import forest, lasso, mixed
 from cohortlab.models import pattern_forest as pf
 from cohortlab.operators import evaluation
-from cohortlab.operators.joins import sized_broadcast
 from cohortlab.plans import cleaning, cohort, frames, quality, reports
 from cohortlab.plans.build import StudyBuild
 from cohortlab.session import reliable_checkpoint
@@ -238,18 +237,18 @@ def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_selected_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nonzero coefficients (intercept included) at the one-standard-error penalty."""
     fit, _ = _lasso_fit(spark, data_dir)
-    i = fit.one_se_index()
+    i = lasso.select_lambda_1se(fit)
     rows = [(term, float(coef), float(fit.lambdas[i]))
-            for term, coef in fit.coefficients(i).items() if abs(coef) > 0]
+            for term, coef in lasso.nonzero_coefficients(fit, i).items()]
     return spark.createDataFrame(rows, "term string, coef double, lambda double")
 
 
 def _lasso_scores(spark: SparkSession, data_dir: str):
     fit, frame = _lasso_fit(spark, data_dir)
-    coefs = fit.coefficients(fit.one_se_index())
+    coefs = fit.coefficients(lasso.select_lambda_1se(fit))
     test = frame.where(F.col("split") == "test")
-    scored = test.select("ranycsid", (F.lit(1.0) - F.col("av_per_miss")).alias("att"),
-                         lasso.probability(coefs).alias("prob"), "graduate")
+    scored = lasso.score_logistic(test, coefs).select(
+        "ranycsid", (F.lit(1.0) - F.col("av_per_miss")).alias("att"), "prob", "graduate")
     return fit, coefs, frame, scored
 
 
@@ -298,7 +297,7 @@ def forest_test_scores(spark: SparkSession, data_dir: str, label: str = "graduat
     train, test = _forest_inputs(spark, data_dir, label)
     model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
     rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
-    return forest.mllib_scores(model, rows, frames.FOREST_FEATURES).select(
+    return forest.forest_score(model, rows, frames.FOREST_FEATURES).select(
         "ranycsid", F.col(label).alias("label"), "prob")
 
 
@@ -407,7 +406,7 @@ def _forest_study(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     train, test = _forest_inputs(spark, data_dir, label)
     model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
     rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
-    scored = forest.mllib_scores(model, rows, frames.FOREST_FEATURES)
+    scored = forest.forest_score(model, rows, frames.FOREST_FEATURES)
     area = evaluation.auc(scored, "prob", label).first()
     impurity = model.featureImportances.toArray()
     fit, summary, _, _ = _tuned_on(spark, train, test, label)
@@ -455,7 +454,7 @@ def _mixed(spark: SparkSession, data_dir: str):
 def mixed_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed effects, school-effect spread and fit summary of the mixed lasso."""
     fit, _ = _mixed(spark, data_dir)
-    rows = [("fixed", term, coef) for term, coef in fit.coefficients().items()]
+    rows = [("fixed", term, coef) for term, coef in mixed.mixed_coefficients(fit).items()]
     rows += [("variance", "site_sd", float(np.sqrt(fit.sigma2))),
              ("summary", "sites", float(len(fit.sites))),
              ("summary", "iterations", float(fit.iterations)),
@@ -466,10 +465,8 @@ def mixed_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mixed_scored(spark: SparkSession, data_dir: str):
     fit, frame = _mixed(spark, data_dir)
     test = frame.where(F.col("split") == "test")
-    sites = sized_broadcast(fit.site_table(spark).withColumnRenamed("site", "mod_sch"))
-    scored = test.join(sites, "mod_sch", "left").select(
-        "ranycsid", "mod_sch", F.coalesce("site_effect", F.lit(0.0)).alias("site_effect"),
-        mixed.mixed_probability(fit, F.col("site_effect")).alias("prob"), "graduate")
+    scored = mixed.score_mixed(test, fit, "mod_sch").select(
+        "ranycsid", "mod_sch", "site_effect", "prob", "graduate")
     return fit, frame, scored
 
 
@@ -483,7 +480,7 @@ def mixed_study(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, frame, scored = _mixed_scored(spark, data_dir)
     area = evaluation.auc(scored, "prob", "graduate").first()
     rows = [(term, coef, area["auc"], int(area["n_pos"] + area["n_neg"]))
-            for term, coef in fit.coefficients().items()]
+            for term, coef in mixed.mixed_coefficients(fit).items()]
     return spark.createDataFrame(rows, "term string, coef double, test_auc double, n_test long")
 
 

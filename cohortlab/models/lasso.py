@@ -170,3 +170,20 @@ def linear_score(coefficients: dict[str, float]) -> Column:
 def probability(coefficients: dict[str, float]) -> Column:
     """Logistic probability of the positive class."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_score(coefficients)))
+
+
+def select_lambda_1se(fit: LassoFit) -> int:
+    """Index of the largest penalty whose CV loss is within one standard error
+    of the smallest CV loss."""
+    return fit.one_se_index()
+
+
+def nonzero_coefficients(fit: LassoFit, index: int) -> dict[str, float]:
+    """The terms (intercept included) with a nonzero coefficient at ``index``."""
+    return {term: coef for term, coef in fit.coefficients(index).items() if abs(coef) > 0}
+
+
+def score_logistic(rows: DataFrame, coefficients: dict[str, float],
+                   out: str = "prob") -> DataFrame:
+    """``rows`` with the logistic probability of the positive class in ``out``."""
+    return rows.withColumn(out, probability(coefficients))

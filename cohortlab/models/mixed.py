@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.models.glm import _BLOB_SCHEMA, _blob_batch, _coordinate_descent, tree_sum
+from cohortlab.operators.joins import sized_broadcast
 from cohortlab.session import reliable_checkpoint
 
 
@@ -170,3 +171,22 @@ def mixed_probability(fit: MixedFit, site_effect: Column | None = None) -> Colum
     if site_effect is not None:
         eta = eta + F.coalesce(site_effect, F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+
+def mixed_coefficients(fit: MixedFit) -> dict[str, float]:
+    """Fixed effects of the mixed model: intercept and slopes on the original scale."""
+    return fit.coefficients()
+
+
+def score_mixed(rows: DataFrame, fit: MixedFit, group: str, out: str = "prob") -> DataFrame:
+    """``rows`` with their group's intercept (0 for a group unseen in training)
+    in ``site_effect`` and the mixed model's probability in ``out``.
+
+    The per-group intercepts are one row per training group; they are
+    broadcast only when their count is within the broadcast bound.
+    """
+    sites = sized_broadcast(fit.site_table(rows.sparkSession).withColumnRenamed("site", group))
+    joined = rows.join(sites, group, "left")
+    return joined.withColumns({
+        "site_effect": F.coalesce("site_effect", F.lit(0.0)),
+        out: mixed_probability(fit, F.col("site_effect"))})

@@ -42,6 +42,17 @@ def fit_standardizer(df: DataFrame, columns: Sequence[str], sample: bool = True)
                         stds={c: row[f"s_{c}"] for c in columns})
 
 
+def standardize(df: DataFrame, columns: Sequence[str], sample: bool = True,
+                prefix: str = "") -> DataFrame:
+    """Z-score ``columns`` over all rows of ``df`` (NULLs skipped).
+
+    With an empty ``prefix`` the columns are replaced in place; otherwise the
+    z-scores are added as ``<prefix><column>``.
+    """
+    scaler = fit_standardizer(df, columns, sample)
+    return df.withColumns({f"{prefix}{c}": scaler.column(c) for c in columns})
+
+
 def index_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_idx"):
     """Fit level indices in sorted text order (0 for the smallest value)."""
     indexer = StringIndexer(inputCols=list(columns),

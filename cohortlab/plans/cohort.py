@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, StudyConfig
 from cohortlab.functions.columns import (changed_flag, days_missed, div_round_half_even,
-                                         positive_flag, recode_binary, round_half_even,
+                                         positive_flags, recode_binary, round_half_even,
                                          share_of_year,
                                          to_hundredths, fill_empty_mean)
 from cohortlab.functions.dates import birth_year
@@ -113,7 +113,13 @@ def eligible_student_years(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> Data
 
 def _early_rows(eligible: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Grade 9-10 rows with row measures, entry year and entry-age gap."""
-    rows = eligible.where(F.col("grade").isin(*cfg.early_grades))
+    return derive_measures(eligible.where(F.col("grade").isin(*cfg.early_grades)), cfg)
+
+
+def derive_measures(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Row measures of the panel: days missed and their capped share of the
+    year, the mid-year move flag, binary gender, shelter flag, birth year,
+    entry year (smallest year of the student) and entry-age gap."""
     missed = days_missed("abstot", "sustotdays")
     born = birth_year("dob")
     frsh = F.min("year").over(_student_window())
@@ -179,10 +185,9 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
         r("frsh").alias("frsh"), r("age_diff").alias("age_diff"), r("gen").alias("gen"),
         F.coalesce(r("ethcat"), F.lit(cfg.unknown_ethnicity)).alias("eth"),
         r("final_status").alias("final_status"), r("graduate").alias("graduate"),
-        positive_flag(r("anypov")).alias("any_pov"),
+        *positive_flags({"any_pov": r("anypov")}),
         F.when(r("shlt") > 0, 1).otherwise(0).alias("any_shlt"),
-        positive_flag(r("iepspdbio")).alias("any_iep"),
-        positive_flag(r("lepbio")).alias("any_ell"),
+        *positive_flags({"any_iep": r("iepspdbio"), "any_ell": r("lepbio")}),
         F.col("any_mvd").cast("int").alias("any_mvd"),
         F.when(F.col("_kept_grades") < F.col("_kept_rows"), 1).otherwise(0).alias("any_repeats"),
         r("comp_grades").alias("comp_grades"), F.col("num_schools"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, StudyConfig
-from cohortlab.operators.features import fit_standardizer
+from cohortlab.functions.columns import binarize_numeric
+from cohortlab.operators.features import standardize
 from cohortlab.plans.cohort import split_column
 from cohortlab.sources.tables import SCHOOL_MEASURES
 
@@ -41,15 +42,18 @@ def binary_birthplace(cfg: StudyConfig = DEFAULT):
         .otherwise(1).cast("int")
 
 
+def binarize_codes(cfg: StudyConfig = DEFAULT) -> dict[str, Column]:
+    """Binary language (1 = not English) and birthplace (1 = after "88" as text)."""
+    return {"hlang": binary_language(cfg), "bplace": binary_birthplace(cfg)}
+
+
 def _complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 
 
 def lasso_frame(features: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Complete-case student frame with binary language and birthplace, split by cohort."""
-    coded = (features.withColumn("hlang", binary_language(cfg))
-             .withColumn("bplace", binary_birthplace(cfg))
-             .withColumn("split", split_column(cfg)))
+    coded = features.withColumns({**binarize_codes(cfg), "split": split_column(cfg)})
     out = coded.select(STUDENT, "split", "graduate", "frsh", *LASSO_FEATURES)
     out = _complete(out, ["graduate", "frsh", *LASSO_FEATURES])
     return out.where(F.col("split").isin("train", "test")).drop("frsh")
@@ -58,8 +62,8 @@ def lasso_frame(features: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 def standardized_school_measures(school_rows: DataFrame,
                                  columns: Sequence[str] = SCALED_SCHOOL_MEASURES) -> DataFrame:
     """Z-scores of school measures over student rows (sample deviation)."""
-    scaler = fit_standardizer(school_rows, columns)
-    return school_rows.select(STUDENT, *[scaler.column(c).alias(f"z_{c}") for c in columns])
+    scaled = standardize(school_rows, columns, prefix="z_")
+    return scaled.select(STUDENT, *[f"z_{c}" for c in columns])
 
 
 def mixed_frame(school_rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -68,13 +72,8 @@ def mixed_frame(school_rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
     Scaling is fitted on every student row before any row is dropped or
     split, as the study does.
     """
-    scaler = fit_standardizer(school_rows, SCALED_SCHOOL_MEASURES)
-    scaled = school_rows
-    for c in SCALED_SCHOOL_MEASURES:
-        scaled = scaled.withColumn(c, scaler.column(c))
-    coded = (scaled.withColumn("hlang", binary_language(cfg))
-             .withColumn("bplace", binary_birthplace(cfg))
-             .withColumn("split", split_column(cfg)))
+    scaled = standardize(school_rows, SCALED_SCHOOL_MEASURES)
+    coded = scaled.withColumns({**binarize_codes(cfg), "split": split_column(cfg)})
     required = ["graduate", *LASSO_FEATURES, "mod_sch", "frsh", *SCHOOL_MEASURES]
     kept = _complete(coded, required).where(F.col("split").isin("train", "test"))
     return kept.select(STUDENT, "split", "graduate", *MIXED_STUDENT_FEATURES,
@@ -83,20 +82,17 @@ def mixed_frame(school_rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
 
 def forest_frame(college_rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """All-binary forest frame with both labels; repeated rows kept, NULLs kept."""
-    def flag(cond):
-        return F.when(cond, 1).when(~cond, 0).cast("int")
-
     split = (F.when(F.col("frsh") < cfg.test_cohort, "train")
              .when(F.col("frsh") == cfg.test_cohort, "test"))
     out = college_rows.select(
         STUDENT, split.alias("split"), F.col("graduate").cast("int").alias("graduate"),
         F.col("college").cast("int").alias("college"),
-        flag(F.col("mn_days_miss") >= 10).alias("days_miss"),
-        flag(F.col("mn_num_sus") > 0).alias("num_sus"),
-        flag(F.col("num_schools") > 1).alias("num_sch"),
-        binary_language(cfg).alias("hlang"), binary_birthplace(cfg).alias("bplace"),
+        binarize_numeric(F.col("mn_days_miss") >= 10).alias("days_miss"),
+        binarize_numeric(F.col("mn_num_sus") > 0).alias("num_sus"),
+        binarize_numeric(F.col("num_schools") > 1).alias("num_sch"),
+        *[col.alias(name) for name, col in binarize_codes(cfg).items()],
         F.col("gen").cast("int").alias("gen"),
-        flag(F.col("eth").isin(3, 4)).alias("eth_bin"),
+        binarize_numeric(F.col("eth").isin(3, 4)).alias("eth_bin"),
         "any_pov", "any_shlt", "any_iep", "any_ell",
-        flag(F.col("age_diff") != 0).alias("age_diff"), "any_repeats")
+        binarize_numeric(F.col("age_diff") != 0).alias("age_diff"), "any_repeats")
     return out.where(F.col("split").isNotNull())

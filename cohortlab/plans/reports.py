@@ -154,18 +154,28 @@ ETHNIC_GROUPS = [(5, "White"), (2, "Asian or Pacific Islander"), (4, "Black"), (
 OUTCOMES = [(1, "Graduated"), (0, "Didn't Finish")]
 
 
-def outcome_by_ethnicity(panel: DataFrame) -> DataFrame:
-    """Early-grade rows (not students) per ethnic group and outcome."""
-    labelled = (panel.where(F.col("ethcat").isin(*[c for c, _ in ETHNIC_GROUPS]))
-                .select(map_codes("ethcat", ETHNIC_GROUPS).alias("eth"),
-                        map_codes("graduate", OUTCOMES).alias("outcome")))
-    counted = labelled.groupBy("eth", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
+def outcome_by_group(rows: DataFrame, group: str, groups, outcome: str, outcomes,
+                     name: str = "group") -> DataFrame:
+    """Rows per labelled group and outcome, each label with its report order.
+
+    ``groups`` and ``outcomes`` are ``(code, label)`` pairs in report order;
+    rows whose group code is not listed are left out.
+    """
+    labelled = (rows.where(F.col(group).isin(*[c for c, _ in groups]))
+                .select(map_codes(group, groups).alias(name),
+                        map_codes(outcome, outcomes).alias("outcome")))
+    counted = labelled.groupBy(name, "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
     return counted.select(
-        "eth", order_categories("eth", [n for _, n in ETHNIC_GROUPS]).alias("eth_order"),
-        "outcome", order_categories("outcome", [n for _, n in OUTCOMES]).alias("outcome_order"),
+        name, order_categories(name, [n for _, n in groups]).alias(f"{name}_order"),
+        "outcome", order_categories("outcome", [n for _, n in outcomes]).alias("outcome_order"),
         "n_rows")
 
 
+def outcome_by_ethnicity(panel: DataFrame) -> DataFrame:
+    """Early-grade rows (not students) per ethnic group and outcome."""
+    return outcome_by_group(panel, "ethcat", ETHNIC_GROUPS, "graduate", OUTCOMES, "eth")
+
+
 def _enrolled_students(college_rows: DataFrame, *keys: str) -> DataFrame:
     """One row per student with ``enrolled`` = any college row equal to 1."""
     return college_rows.groupBy(STUDENT, *keys).agg(

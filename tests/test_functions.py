@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import (capped, changed_flag, div_round_half_even,
-                                         normalize_code, pad_single_digit, recode_binary,
+from cohortlab.functions.columns import (binarize_numeric, capped, capped_rate, changed_flag,
+                                         div_round_half_even, normalize_code,
+                                         pad_single_digit, positive_flags, recode_binary,
                                          share_of_year, to_number)
 from cohortlab.functions.dates import birth_year
+from cohortlab.operators.features import standardize
 
 
 def _eval(spark, values, expr, schema):
@@ -55,3 +57,27 @@ def test_null_keeping_recodes(spark):
                      changed_flag("a", "b").alias("moved"),
                      capped(F.col("g").cast("double"), 1.5).alias("c")).collect()
     assert [tuple(r) for r in rows] == [(0, 0, 1.5), (1, 1, 1.0), (None, None, None)]
+
+
+def test_capped_rate_rounds_half_even_and_caps(spark):
+    got = _eval(spark, [1.0, 3.0, 9.0, None, 0.0], capped_rate("t", 8.0, 2, 1.0), "t double")
+    assert got == [0.12, 0.38, 1.0, None, 0.0]
+
+
+def test_binarize_numeric_keeps_unknown(spark):
+    got = _eval(spark, [0, 3, None, -2], binarize_numeric(F.col("t") != 0), "t int")
+    assert got == [0, 1, None, 1]
+
+
+def test_positive_flags_name_each_flag(spark):
+    df = spark.createDataFrame([(2, 0), (0, None), (None, 5)], "a int, b int")
+    got = df.select(*positive_flags({"any_a": "a", "any_b": "b"})).collect()
+    assert [tuple(r) for r in got] == [(1, 0), (0, None), (None, 1)]
+
+
+def test_standardize_uses_the_sample_deviation(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double")
+    got = [r["x"] for r in standardize(df, ["x"]).collect()]
+    assert got[:3] == [-1.0, 0.0, 1.0] and got[3] is None
+    got = standardize(df, ["x"], prefix="z_").columns
+    assert got == ["x", "z_x"]
