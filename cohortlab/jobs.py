@@ -96,8 +96,18 @@ def lasso_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).lasso_frame
 
 
+def _scaled_frame_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School-enriched student rows, materialised once.
+
+    Standardising needs one pass for the means and deviations and another
+    to apply them; both read the checkpoint instead of rebuilding the cohort
+    from the raw extracts twice.
+    """
+    return reliable_checkpoint(_build(spark, data_dir).school_rows)
+
+
 def mixed_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).mixed_frame
+    return frames.mixed_frame(_scaled_frame_source(spark, data_dir))
 
 
 def forest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +115,7 @@ def forest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_school_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.standardized_school_measures(_build(spark, data_dir).school_rows)
+    return frames.standardized_school_measures(_scaled_frame_source(spark, data_dir))
 
 
 def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +455,7 @@ MIXED_FEATURES = frames.MIXED_STUDENT_FEATURES + SCHOOL_MEASURES
 
 
 def _mixed(spark: SparkSession, data_dir: str):
-    frame = reliable_checkpoint(_build(spark, data_dir).mixed_frame)
+    frame = reliable_checkpoint(frames.mixed_frame(_scaled_frame_source(spark, data_dir)))
     train = frame.where(F.col("split") == "train")
     fit = mixed.fit_mixed_lasso(train, MIXED_FEATURES, "graduate", "mod_sch", MIXED_PENALTY)
     return fit, frame
