@@ -249,26 +249,46 @@ def cohort_split(features: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 def cohort_funnel(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Rows and students kept after each filter of the build, per entry year.
 
-    Stages are stacked into one frame and counted in one aggregate; the entry
-    year of a student is their smallest year among that stage's rows.
+    One pass: every clean row gets a flag per stage from conditional
+    aggregates over one window by student (each stage's window statistic
+    only looks at the rows the previous stage kept), the flagged rows are
+    stacked with one ``explode`` and counted. All of it runs inside a single
+    hash partitioning by student. A student's entry year at a stage is the
+    smallest year among that stage's rows; the feature stage holds one row
+    per student, at its latest panel year.
     """
-    hs = high_school_rows(clean, cfg)
-    horizon = within_horizon(hs, cfg)
-    entry = entered_at_entry_grade(horizon, cfg)
-    eligible = known_final_status(with_final_status(entry, cfg), cfg)
-    panel = student_panel(eligible.select(*ELIGIBLE_COLUMNS), cfg)
-    features = student_features(eligible.select(*ELIGIBLE_COLUMNS), cfg)
-    stages = [("clean", clean), ("high_school", hs), ("horizon", horizon),
-              ("grade9_entry", entry), ("final_status", eligible), ("panel", panel),
-              ("features", features)]
-    frames = []
-    for order, (name, frame) in enumerate(stages, start=1):
-        frames.append(frame.select(
-            F.lit(name).alias("stage"), F.lit(order).alias("stage_order"),
-            STUDENT, F.col("year")))
-    stacked = frames[0]
-    for frame in frames[1:]:
-        stacked = stacked.unionByName(frame)
+    w = _student_window()
+    hs = F.col("doeglvoct").isin(*cfg.high_school_grades)
+    grade = F.when(hs, F.col("doeglvoct").cast("int"))
+    horizon = hs & (F.col("year") + F.lit(cfg.final_grade) - grade <= F.lit(cfg.horizon_year))
+    flagged = clean.select(STUDENT, "year", "agddcatjun", "dob", grade.alias("grade"),
+                           hs.alias("_hs"), horizon.alias("_horizon"))
+    flagged = flagged.withColumn(
+        "_entry", F.col("_horizon")
+        & (F.min(F.when(F.col("_horizon"), F.col("grade"))).over(w) == cfg.entry_grade))
+    final_status = F.max_by("agddcatjun", F.when(F.col("_entry"), F.col("year"))).over(w)
+    flagged = flagged.withColumn(
+        "_eligible", F.col("_entry") & final_status.isNotNull()
+        & (final_status != cfg.moved_status))
+    early = F.col("_eligible") & F.col("grade").isin(*cfg.early_grades)
+    frsh = F.min(F.when(early, F.col("year"))).over(w)
+    age_diff = (frsh - birth_year("dob") - F.lit(cfg.entry_age)).cast("int")
+    flagged = flagged.withColumn(
+        "_panel", F.coalesce(early & age_diff.isNotNull() & (age_diff < cfg.max_age_gap),
+                             F.lit(False)))
+    flagged = flagged.withColumn(
+        "_features", F.col("_panel")
+        & (F.col("year") == F.max(F.when(F.col("_panel"), F.col("year"))).over(w)))
+    stages = [("clean", F.lit(True)), ("high_school", F.col("_hs")),
+              ("horizon", F.col("_horizon")), ("grade9_entry", F.col("_entry")),
+              ("final_status", F.col("_eligible")), ("panel", F.col("_panel")),
+              ("features", F.col("_features"))]
+    entries = F.array(*[F.struct(F.lit(name).alias("stage"), F.lit(order).alias("stage_order"),
+                                 F.coalesce(flag, F.lit(False)).alias("kept"))
+                        for order, (name, flag) in enumerate(stages, start=1)])
+    stacked = (flagged.select(STUDENT, "year", F.explode(entries).alias("s"))
+               .where(F.col("s.kept"))
+               .select("s.stage", "s.stage_order", STUDENT, "year"))
     per_student = stacked.groupBy("stage", "stage_order", STUDENT).agg(
         F.min("year").alias("entry_year"), F.count(F.lit(1)).alias("rows"))
     return per_student.groupBy("stage", "stage_order", "entry_year").agg(
