@@ -125,11 +125,24 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+POINTERS = "_pointers"
+
+
+def _pointer_names(fs, folder) -> list[str]:
+    """Published pointer files, oldest first (hidden in-progress files skipped)."""
+    if not fs.exists(folder):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def _read_pointer(spark: SparkSession, table_root: str) -> str | None:
-    jvm, fs, pointer = _hadoop_fs(spark, f"{table_root}/_CURRENT")
-    if not fs.exists(pointer):
+    """The version named by the newest published pointer, or None."""
+    jvm, fs, folder = _hadoop_fs(spark, f"{table_root}/{POINTERS}")
+    names = _pointer_names(fs, folder)
+    if not names:
         return None
-    stream = fs.open(pointer)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine().strip()
@@ -138,17 +151,24 @@ def _read_pointer(spark: SparkSession, table_root: str) -> str | None:
 
 
 def _write_pointer(spark: SparkSession, table_root: str, version: str) -> None:
-    """Point ``_CURRENT`` at ``version`` with a write-then-rename."""
-    jvm, fs, pointer = _hadoop_fs(spark, f"{table_root}/_CURRENT")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_root}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    """Publish a pointer to ``version`` that sorts after every earlier one.
+
+    Pointers are append-only: each publish writes a hidden file and renames
+    it to the next sequence number, so readers see either the old or the new
+    version and no earlier pointer is ever removed or overwritten.
+    """
+    jvm, fs, folder = _hadoop_fs(spark, f"{table_root}/{POINTERS}")
+    names = _pointer_names(fs, folder)
+    seq = int(names[-1].split("-", 1)[0]) + 1 if names else 1
+    token = uuid.uuid4().hex
+    tmp = jvm.org.apache.hadoop.fs.Path(folder, f"_tmp-{token}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, f"{seq:020d}-{token}")):
+        raise RuntimeError(f"could not publish version {version} under {table_root}")
 
 
 def read_clean_table(spark: SparkSession, table_root: str) -> CleanResult:
@@ -166,8 +186,8 @@ def publish_clean_table(spark: SparkSession, table_root: str, result: CleanResul
                         label: str) -> str:
     """Write ``result`` as a new version of the table and make it current.
 
-    Each version goes to its own folder and only the final pointer swap makes
-    it visible, so a job stopped half-way leaves the previous version in
+    Each version goes to its own folder and only the final pointer publish
+    makes it visible, so a job stopped half-way leaves the previous version in
     place and a rerun starts from it again.
     """
     version = f"v-{label}-{uuid.uuid4().hex[:12]}"
@@ -181,7 +201,7 @@ def merge_extract_into_table(spark: SparkSession, table_root: str,
     """Merge one extract into the stored table under ``table_root``.
 
     The merge is idempotent, so rerunning it after a stop (before or after
-    the pointer swap) leaves the table as after one run.
+    the pointer publish) leaves the table as after one run.
     """
     current = read_clean_table(spark, table_root)
     return publish_clean_table(spark, table_root, merge_extract(current, extract), label)
