@@ -41,6 +41,9 @@ class StudyConfig:
     # (compared as text).
     english_language: str = "NO"
     domestic_birthplace_max: str = "88"
+    # Share of the school year missed at or above which a student-year counts
+    # as chronically absent (missing a tenth or more of the days).
+    chronic_absence_share: float = 0.10
     # Reports keep schools with more than this many cohort students.
     min_school_students: int = 30
     # A spring college status above this value means enrolled.

@@ -124,6 +124,19 @@ def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports -----------------------------------------------------------------------
 
+def chronic_absence_by_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chronically absent students (a tenth or more of the year missed) per
+    June school and year."""
+    b = _build(spark, data_dir)
+    return reports.chronic_absence_by_school_year(b.clean, b.cfg)
+
+
+def grade_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students held back in their high-school grade, per school year and grade."""
+    b = _build(spark, data_dir)
+    return reports.grade_retention_by_year(b.clean, b.cfg)
+
+
 def days_missed_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.days_missed_per_year(_build(spark, data_dir).clean)
 

@@ -241,3 +241,40 @@ def orphan_college_records(college_raw: DataFrame, student_years_raw: DataFrame)
     return orphans.groupBy(STUDENT).agg(
         F.count(F.lit(1)).alias("college_rows"), F.min("year").alias("first_year"),
         F.max("year").alias("last_year"))
+
+
+def chronic_absence_by_school_year(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per June school and year: students with a known share of the year
+    missed, how many missed at least ``cfg.chronic_absence_share`` of it, and
+    their rate.
+
+    Clean rows are one per (student, year), so rows count students. The
+    aggregate is combined map-side, so a school holding a large share of the
+    rows becomes one partial row per task.
+    """
+    rows = year_measures(clean, cfg).where(F.col("per_missed").isNotNull())
+    chronic = F.col("per_missed") >= F.lit(cfg.chronic_absence_share)
+    agg = rows.groupBy(F.col("dbnjun").alias("school"), "year").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count_if(chronic).cast("long").alias("chronic"))
+    return agg.withColumn("chronic_rate", F.col("chronic") / F.col("students"))
+
+
+def grade_retention_by_year(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per school year and high-school grade: students in that grade and how
+    many were in the same grade the school year before (held back).
+
+    The previous high-school row of a student comes from ``lag`` over the
+    student's rows ordered by year; after cleaning a student has at most one
+    row per year, so each window partition is small.
+    """
+    hs = (clean.where(F.col("doeglvoct").isin(*cfg.high_school_grades))
+          .select(STUDENT, "year", F.col("doeglvoct").cast("int").alias("grade")))
+    w = Window.partitionBy(STUDENT).orderBy("year")
+    held = ((F.lag("year").over(w) == F.col("year") - 1)
+            & (F.lag("grade").over(w) == F.col("grade")))
+    flagged = hs.withColumn("_held", F.coalesce(held, F.lit(False)))
+    agg = flagged.groupBy("year", "grade").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count_if("_held").cast("long").alias("retained"))
+    return agg.withColumn("retention_rate", F.col("retained") / F.col("students"))

@@ -17,7 +17,8 @@ def test_matches_reference_small(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["clean_student_years", "student_features", "student_college",
                                   "extract_quality_report", "school_transfers",
                                   "demographic_conflicts", "lasso_frame", "mixed_frame",
-                                  "attendance_auc", "cohort_funnel"])
+                                  "attendance_auc", "cohort_funnel",
+                                  "chronic_absence_by_school_year", "grade_retention_by_year"])
 def test_matches_reference_on_dirty_tables(spark, odd_dir, name):
     problems = testing.compare(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir)
     assert not problems, problems
