@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cohortlab",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  initial_shuffle_partitions: int | None = None,
+                  target_partition_bytes: int | None = None) -> SparkSession:
     """Build (or reuse) a session with adaptive execution switched on.
 
     On a cluster pass ``master=None`` and let spark-submit decide; locally
     ``local[N]`` with a shuffle-partition count near the core count.
+
+    For large inputs, ``initial_shuffle_partitions`` sets how finely each
+    shuffle starts out (adaptive execution then merges small partitions up
+    to ``target_partition_bytes``), so the big aggregates never start with
+    too few, oversized partitions; skewed partitions of a join are split.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +35,12 @@ def build_session(master: str | None = None, app_name: str = "cohortlab",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if initial_shuffle_partitions:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = \
+            str(initial_shuffle_partitions)
+    if target_partition_bytes:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(target_partition_bytes)
+        conf["spark.sql.files.maxPartitionBytes"] = str(target_partition_bytes)
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
