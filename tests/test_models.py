@@ -128,3 +128,38 @@ def test_bootstrap_counts_are_reproducible_and_poisson(spark):
     stats = first.agg({"in_bag": "avg"}).first()[0]
     held = first.where("in_bag = 0").count() / first.count()
     assert abs(stats - 1.0) < 0.05 and abs(held - np.exp(-1)) < 0.03
+
+
+def _hand_fit():
+    # Three penalties, largest first; the best CV loss is at index 2 and the
+    # loss at index 1 lies within one standard error of it.
+    fit = lasso.LassoFit(("a", "b"), np.array([0.3, 0.2, 0.1]),
+                         np.array([[0.5, 0.0, 0.0], [0.4, 0.0, 1.5], [0.3, -0.2, 2.0]]))
+    fit.cv_mean = np.array([1.0, 0.82, 0.80])
+    fit.cv_se = np.array([0.05, 0.05, 0.03])
+    return fit
+
+
+def test_one_se_rule_and_nonzero_terms():
+    fit = _hand_fit()
+    assert lasso.select_lambda_1se(fit) == 1
+    assert lasso.nonzero_coefficients(fit, 1) == {"intercept": 0.4, "b": 1.5}
+    assert lasso.nonzero_coefficients(fit, 0) == {"intercept": 0.5}
+
+
+def test_logistic_and_mixed_scores_match_hand_values(spark):
+    rows = spark.createDataFrame([(1, 0.0, 1.0, "S1"), (2, 1.0, 0.0, "S2"), (3, 2.0, 2.0, None)],
+                                 "id int, a double, b double, site string")
+    coefs = {"intercept": 0.4, "a": 0.0, "b": 1.5}
+    got = {r["id"]: r["prob"] for r in lasso.score_logistic(rows, coefs).collect()}
+    expect = {1: 1 / (1 + np.exp(-(0.4 + 1.5))), 2: 1 / (1 + np.exp(-0.4)),
+              3: 1 / (1 + np.exp(-(0.4 + 3.0)))}
+    assert all(abs(got[k] - expect[k]) < 1e-12 for k in expect)
+    fit = mixed.MixedFit(("a", "b"), 40.0, 0.4, np.array([0.0, 1.5]), ["S1"],
+                         np.array([-0.7]), 0.5, 3, 0.0)
+    assert mixed.mixed_coefficients(fit) == {"intercept": 0.4, "a": 0.0, "b": 1.5}
+    scored = {r["id"]: (r["site_effect"], r["prob"])
+              for r in mixed.score_mixed(rows, fit, "site").collect()}
+    assert scored[1][0] == -0.7 and abs(scored[1][1] - 1 / (1 + np.exp(-(0.4 + 1.5 - 0.7)))) < 1e-12
+    assert scored[2][0] == 0.0 and abs(scored[2][1] - expect[2]) < 1e-12
+    assert scored[3][0] == 0.0 and abs(scored[3][1] - expect[3]) < 1e-12
