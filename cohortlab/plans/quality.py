@@ -24,9 +24,9 @@ def extract_quality_report(student_years_raw: DataFrame, schools: DataFrame) ->
     Every flag but one is a property of the row alone: identical rows are
     collapsed with a multiplicity (combined map-side, so a heavily repeated
     row or key costs one partial row per task), flagged, and summed per
-    extract year with that multiplicity. Corrected pairs need each pair's
-    first extract, taken from a (student, year) aggregate that is also
-    combined map-side.
+    extract year with that multiplicity. Corrected pairs come from each
+    pair's set of extract years (bounded by the number of extracts), built by
+    one (student, year) aggregate that is also combined map-side.
     """
     cols = student_years_raw.columns
     known = sized_broadcast(schools.select(F.upper(F.trim("dbn")).alias("_known")).distinct())
@@ -53,10 +53,13 @@ def extract_quality_report(student_years_raw: DataFrame, schools: DataFrame) ->
         weighted(bad_grade).alias("bad_grade_rows"),
         weighted(bad_dob).alias("bad_dob_rows"),
         weighted(unknown).alias("unknown_school_rows"))
-    pair_files = student_years_raw.select(STUDENT, "year", "file_year").distinct()
-    firsts = pair_files.groupBy(STUDENT, "year").agg(F.min("file_year").alias("_first"))
-    corrected = (pair_files.join(firsts, [STUDENT, "year"])
-                 .where(F.col("file_year") > F.col("_first"))
+    # A pair appears in at most one row per extract year, so its set of
+    # extract years is small whatever the number of rows; every year after
+    # the first is a correction of the pair.
+    pairs = student_years_raw.groupBy(STUDENT, "year").agg(
+        F.collect_set("file_year").alias("_files"))
+    corrected = (pairs.select(F.explode(F.array_remove("_files", F.array_min("_files")))
+                              .alias("file_year"))
                  .groupBy("file_year").agg(F.count(F.lit(1)).alias("corrected_pairs")))
     return (per_file.join(corrected, "file_year", "left")
             .select("file_year", "rows", "exact_repeats", "late_rows",
