@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cohortlab.plans import cleaning
@@ -73,3 +75,9 @@ def test_stored_table_survives_rerun(spark, odd_dir, scratch_dir):
     stored = cleaning.read_clean_table(spark, root)
     assert _rows(stored.clean.select(*cleaning.STUDENT_COLUMNS)) == \
         _rows(cleaning.clean_student_years(raw).clean)
+    # Every publish leaves its pointer in place; the newest one is read.
+    pointers = sorted(os.listdir(f"{root}/{cleaning.POINTERS}"))
+    published = [n for n in pointers if not n.startswith(("_", "."))]
+    assert [n.split("-")[0] for n in published] == [f"{i:020d}" for i in (1, 2, 3)]
+    with open(f"{root}/{cleaning.POINTERS}/{published[-1]}") as fh:
+        assert fh.read().startswith("v-latest-rerun-")

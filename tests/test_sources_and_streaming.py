@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans import cleaning
 from cohortlab.sources import csv as csv_source
-from cohortlab.sources.tables import STUDENT_YEARS, SchemaMismatch, conform, read_table
+from cohortlab.sources.tables import STUDENT_YEARS, SchemaMismatch, conform, read_table, spread
 from cohortlab.streaming.extracts import ingest_extracts, start_table
 
 
@@ -47,3 +47,13 @@ def test_stream_merges_extracts_like_one_run(spark, odd_dir, scratch_dir):
     expected = cleaning.clean_student_years(raw).clean
     assert sorted(map(tuple, stored.select(*cleaning.STUDENT_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_spread_splits_a_one_split_scan_only(spark):
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(100).coalesce(1)
+    spread_thin = spread(thin)
+    assert spread_thin.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread_thin.collect()) == list(range(100))
+    wide = spark.range(0, 100, 1, cores + 2)
+    assert spread(wide) is wide
