@@ -89,17 +89,18 @@ def conform(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return lowered.select(*[f.name for f in declared.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, idle_share: int = 4) -> DataFrame:
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     A large extract delivered as one file with a single row group is read by
     one task, and every sort and partial aggregate stacked on that scan then
-    runs in that one task. Such a scan is spread round-robin over the
-    default parallelism; a scan that already has enough splits (the normal
-    case for a large table) is left alone and costs no extra shuffle.
+    runs in that one task. A scan with at most ``1 / idle_share`` as many
+    splits as there are cores is spread round-robin over the default
+    parallelism; a scan with more splits (the normal case for a large table)
+    is left alone, so it never pays a shuffle for a small gain.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * idle_share <= cores:
         return df.repartition(cores)
     return df
 

@@ -55,5 +55,5 @@ def test_spread_splits_a_one_split_scan_only(spark):
     spread_thin = spread(thin)
     assert spread_thin.rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread_thin.collect()) == list(range(100))
-    wide = spark.range(0, 100, 1, cores + 2)
+    wide = spark.range(0, 100, 1, cores)
     assert spread(wide) is wide
