@@ -68,7 +68,7 @@ def fit(texts: Sequence[bytes], toxic: Sequence[int], max_features: int = 2000,
     for text, label in zip(texts, toxic, strict=True):
         parts = {p for s in sentences(text) if (p := fold(s).strip())}
         if 2 * len(parts & seen) <= len(parts):
-            split.append([{f for w in p.split() for f in word_features(w)} for p in sorted(parts)])
+            split.append(sorted(parts))
             labels.append(label)
         seen |= parts
     labels = np.array(labels, float)
@@ -76,7 +76,7 @@ def fit(texts: Sequence[bytes], toxic: Sequence[int], max_features: int = 2000,
         return ToxicityModel({}, -10.0)
     counts = {0: Counter(), 1: Counter()}
     for parts, label in zip(split, labels, strict=True):
-        counts[int(label)].update(set().union(*parts))
+        counts[label].update({f for w in set(b" ".join(parts).split()) for f in word_features(w)})
     totals = {k: (labels == k).sum() for k in (0, 1)}
 
     def association(word: bytes) -> float:
@@ -95,7 +95,7 @@ def fit(texts: Sequence[bytes], toxic: Sequence[int], max_features: int = 2000,
     words, sentence_of, document_of = [], [], []
     for document, parts in enumerate(split):
         for part in parts:
-            if known := [index[w] for w in part if w in index]:
+            if known := {index[f] for w in part.split() for f in word_features(w) if f in index}:
                 words += known
                 sentence_of += [len(document_of)] * len(known)
                 document_of.append(document)
