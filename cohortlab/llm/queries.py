@@ -66,7 +66,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return all documents without the lines that recur over their source, and how many went."""
-    return site_lines.drop_site_lines(read(spark, data_dir, "documents"))
+    return site_lines.drop_site_lines(read(spark, data_dir, "documents"), count=True)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,15 @@ def _digest(line: Column) -> Column:
 
 
 def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str = "text",
-                    max_share: float = 0.1, min_pages: int = 5) -> DataFrame:
+                    max_share: float = 0.1, min_pages: int = 5, count: bool = False) -> DataFrame:
     """Remove each line that more than ``max_share`` of its site's pages hold.
 
     ``site`` is a column or an expression such as the host of a URL. A line
     counts once a page and must stand on ``min_pages`` pages at least, so that
     small sites keep their texts. Blank lines stay, and so does the order of
     lines. A page may lose all its lines; it then has an empty text. Pages with
-    a null site or a null text stay as they are. The columns are the input's,
-    with ``n_lines`` and ``n_dropped`` added.
+    a null site or a null text stay as they are. The columns are the input's;
+    ``count`` adds ``n_lines`` and ``n_dropped``, in place of columns of these names.
 
     A site has at most (mean lines a page) / ``max_share`` such lines, so each
     site's lines fit one row, which is joined to its pages.
@@ -42,14 +42,15 @@ def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str =
         .groupBy("site").agg(F.collect_list("line").alias("__frequent"))
     frequent = Workspace(docs.sparkSession).store(frequent)
 
-    kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
+    kept = [c for c in docs.columns if not count or c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], site.alias("__site")) \
         .join(frequent.withColumnRenamed("site", "__site"), "__site", "left")
     rest = F.when(F.col("__frequent").isNull(), _lines(body)).otherwise(
         F.filter(_lines(body), lambda x: ~F.array_contains("__frequent", _digest(x))))
     cleaned = joined.withColumn("__rest", rest)
-    n_lines = F.coalesce(F.size(_lines(body)), F.lit(0))
+    n_lines = F.size(_lines(body))
+    counts = [F.when(body.isNull(), 0).otherwise(n_lines).alias("n_lines"),
+              F.when(body.isNull(), 0).otherwise(n_lines - F.size("__rest")).alias("n_dropped")]
     return cleaned.select(
         *[F.array_join("__rest", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in kept],
-        F.when(body.isNull(), 0).otherwise(n_lines).alias("n_lines"),
-        F.when(body.isNull(), 0).otherwise(n_lines - F.size("__rest")).alias("n_dropped"))
+        *counts[:2 * count])

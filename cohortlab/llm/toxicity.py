@@ -138,6 +138,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     return fit([t.encode() for t in rows["text"]], rows["toxic"].astype(int).tolist())
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
+    """Drop documents that score ``threshold`` or more; all others stay with the input's columns."""
+    scored = per_text(docs, text, "__toxicity double",
+                      lambda: lambda texts: [[model.document(t)[0] for t in texts]])
+    return scored.filter(F.col("__toxicity") < threshold).drop("__toxicity")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                    keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``score``, the chance that any sentence of a text is toxic, and ``offending``.

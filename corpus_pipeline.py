@@ -17,13 +17,12 @@ from cohortlab.llm.texts import Workspace
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is 0.7 or more."""
     model = toxicity.learn_toxicity(docs, queries.read(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.select("*", F.lit(None).alias("score")), model)
-    return scored.filter("score < 0.7").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that recur over a source; ``n_chars`` follows the text."""
-    return _recount(site_lines.drop_site_lines(docs).select(*docs.columns))
+    return _recount(site_lines.drop_site_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
