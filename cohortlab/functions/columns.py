@@ -19,9 +19,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def trim_space(col: Column | str) -> Column:
+    """Remove white space of any kind around a text."""
+    return F.btrim(_c(col), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def normalize_code(col: Column | str) -> Column:
     """Trim, upper-case, and turn empty text into NULL."""
-    text = F.upper(F.trim(_c(col)))
+    text = F.upper(trim_space(col))
     return F.when(text != F.lit(""), text)
 
 
@@ -37,7 +42,7 @@ def to_number(col: Column | str) -> Column:
     Only a plain decimal number parses; "N/A", empty text, NULL and anything
     else (exponents, "NaN", words) give NULL instead of failing the job.
     """
-    text = F.trim(_c(col))
+    text = trim_space(col)
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import trim_space
+
 DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
 # Two-digit years up to this value are in the 2000s, later ones in the 1900s.
 TWO_DIGIT_PIVOT = 68
@@ -25,7 +27,7 @@ def _part(text: Column, idx: int) -> Column:
 
 def year_from_text_date(date_text: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
     """Year of a month/day/year text, or NULL when no valid date is written."""
-    text = F.trim(F.col(date_text) if isinstance(date_text, str) else date_text)
+    text = trim_space(date_text)
     ok = text.rlike(DATE_TEXT)
     month = _part(text, 1).try_cast("int")
     day = _part(text, 2).try_cast("int")

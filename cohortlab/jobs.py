@@ -299,6 +299,10 @@ FOREST_TUNE_NODE_SIZES = (5, 10)
 FOREST_RESAMPLES = 25
 
 
+#: The four flags that can be unknown for a student have a state of their own for it.
+FOREST_SPACE = pf.FeatureSpace(frames.FOREST_FEATURES, ("gen", "any_pov", "any_iep", "any_ell"))
+
+
 def _forest_inputs(spark: SparkSession, data_dir: str, label: str = "graduate"):
     frame = reliable_checkpoint(_build(spark, data_dir).forest_frame)
     train = frame.where(F.col("split") == "train")
@@ -307,20 +311,18 @@ def _forest_inputs(spark: SparkSession, data_dir: str, label: str = "graduate"):
 
 
 def forest_fit(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
-    """The 250-tree MLlib probability forest: one row per tree with its size."""
+    """The 250-tree probability forest: one row per tree with its size."""
     train, _ = _forest_inputs(spark, data_dir, label)
-    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
-    rows = [(i + 1, t.numNodes, t.depth, float(w))
-            for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))]
+    fit = _pattern_forest(spark, train, label)
+    rows = [(i + 1, int(n), int(d), 1.0) for i, (n, d) in enumerate(zip(fit.nodes, fit.depth))]
     return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double")
 
 
 def forest_test_scores(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
-    """Forest probability of the label for each test row with known features."""
+    """Forest probability of the label for each test row."""
     train, test = _forest_inputs(spark, data_dir, label)
-    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
-    rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
-    return forest.forest_score(model, rows, frames.FOREST_FEATURES).select(
+    fit = _pattern_forest(spark, train, label)
+    return forest.pattern_scores(fit, test, FOREST_SPACE).select(
         "ranycsid", F.col(label).alias("label"), "prob")
 
 
@@ -328,15 +330,14 @@ def impurity_importance(spark: SparkSession, data_dir: str,
                         label: str = "graduate") -> DataFrame:
     """The 13 features ranked by the forest's total Gini decrease."""
     train, _ = _forest_inputs(spark, data_dir, label)
-    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
-    return forest.ranked(model.featureImportances.toArray().tolist(),
-                         frames.FOREST_FEATURES, spark)
+    fit = _pattern_forest(spark, train, label)
+    return forest.ranked(fit.impurity.tolist(), frames.FOREST_FEATURES, spark)
 
 
 def _pattern_forest(spark, train, label, mtry=2, min_node=10):
-    cells = pf.Cells.from_frame(pf.pattern_cells(train, frames.FOREST_FEATURES, label))
+    cells = pf.Cells.from_frame(pf.pattern_cells(train, FOREST_SPACE, label))
     spec = pf.ForestSpec(n_trees=250, mtry=mtry, min_node=min_node)
-    return pf.fit_forest(spark, cells, frames.FOREST_FEATURES, spec)
+    return pf.fit_forest(spark, cells, FOREST_SPACE, spec)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str,
@@ -351,7 +352,7 @@ def oob_error(spark: SparkSession, data_dir: str, label: str = "graduate") -> Da
     """Root of the out-of-bag Brier score of the 250-tree forest."""
     train, _ = _forest_inputs(spark, data_dir, label)
     fit = _pattern_forest(spark, train, label)
-    n = pf.complete_rows(train, frames.FOREST_FEATURES, label).count()
+    n = pf.complete_rows(train, FOREST_SPACE, label).count()
     return spark.createDataFrame(
         [(label, float(np.sqrt(fit.oob_brier)), fit.spec.n_trees, n)],
         "label string, oob_root_brier double, n_trees int, n_train long")
@@ -367,8 +368,8 @@ def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tune(spark, train, label):
     resampled = pf.resample_counts(train, "ranycsid", FOREST_RESAMPLES)
-    cells = pf.resample_cells(resampled, frames.FOREST_FEATURES, label).toPandas()
-    results = pf.tune_forest(spark, cells, frames.FOREST_FEATURES, FOREST_TUNE_MTRY,
+    cells = pf.resample_cells(resampled, FOREST_SPACE, label).toPandas()
+    results = pf.tune_forest(spark, cells, FOREST_SPACE, FOREST_TUNE_MTRY,
                              FOREST_TUNE_NODE_SIZES, n_trees=250)
     return forest.tuning_summary(results)
 
@@ -402,7 +403,7 @@ def scaled_importance(spark: SparkSession, data_dir: str, label: str = "graduate
 def predict_class(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
     """Majority-vote class of the tuned forest for each test row."""
     fit, _, _, test = _tuned(spark, data_dir, label)
-    scored = forest.pattern_scores(fit, test, frames.FOREST_FEATURES)
+    scored = forest.pattern_scores(fit, test, FOREST_SPACE)
     return scored.select("ranycsid", F.col(label).alias("label"),
                          F.col("vote_class").alias("predicted"))
 
@@ -417,9 +418,11 @@ def confusion_statistics(spark: SparkSession, data_dir: str, label: str = "gradu
 def importance_comparison(spark: SparkSession, data_dir: str,
                           label: str = "graduate") -> DataFrame:
     """Impurity and permutation importance ranks of the 13 features side by side."""
-    imp = impurity_importance(spark, data_dir, label).select(
+    train, _ = _forest_inputs(spark, data_dir, label)
+    fit = _pattern_forest(spark, train, label)
+    imp = forest.ranked(fit.impurity.tolist(), frames.FOREST_FEATURES, spark).select(
         "feature", F.col("importance").alias("impurity"), F.col("rank").alias("impurity_rank"))
-    perm = permutation_importance(spark, data_dir, label).select(
+    perm = forest.ranked(fit.permutation.tolist(), frames.FOREST_FEATURES, spark).select(
         "feature", F.col("importance").alias("permutation"),
         F.col("rank").alias("permutation_rank"))
     return imp.join(perm, "feature").orderBy("impurity_rank").limit(13)
@@ -427,26 +430,28 @@ def importance_comparison(spark: SparkSession, data_dir: str,
 
 def _forest_study(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     train, test = _forest_inputs(spark, data_dir, label)
-    model = forest.fit_mllib_forest(train, frames.FOREST_FEATURES, label)
-    rows = pf.complete_rows(test, frames.FOREST_FEATURES, label)
-    scored = forest.forest_score(model, rows, frames.FOREST_FEATURES)
+    untuned = _pattern_forest(spark, train, label)
+    rows = pf.complete_rows(test, FOREST_SPACE, label)
+    scored = forest.pattern_scores(untuned, rows, FOREST_SPACE)
     area = evaluation.auc(scored, "prob", label).first()
-    impurity = model.featureImportances.toArray()
     fit, summary, _, _ = _tuned_on(spark, train, test, label)
     best = summary[summary["selected"]].iloc[0]
-    predicted = forest.pattern_scores(fit, rows, frames.FOREST_FEATURES)
+    predicted = forest.pattern_scores(fit, rows, FOREST_SPACE)
     stats = evaluation.confusion_statistics(predicted, "vote_class", label, positive=0).first()
-    untuned = _pattern_forest(spark, train, label)
     feats = frames.FOREST_FEATURES
+
+    def importances(values) -> dict[str, float]:
+        return dict(zip(feats, map(float, values)))
+
     row = (label, float(area["auc"]) if area["auc"] is not None else None,
            float(np.sqrt(untuned.oob_brier)),
-           feats[int(np.argmax(impurity))], feats[int(np.argmax(untuned.permutation))],
+           importances(untuned.impurity), importances(untuned.permutation),
            int(best["mtry"]), int(best["min_node"]), float(best["accuracy"]),
            float(best["kappa"]), stats["accuracy"], stats["kappa"],
            stats["sensitivity"], stats["specificity"], int(rows.count()))
     return spark.createDataFrame([row], (
-        "label string, test_auc double, oob_root_brier double, top_impurity_feature string, "
-        "top_permutation_feature string, tuned_mtry int, tuned_min_node int, "
+        "label string, test_auc double, oob_root_brier double, impurity_importance map<string, double>, "
+        "permutation_importance map<string, double>, tuned_mtry int, tuned_min_node int, "
         "tuning_accuracy double, tuning_kappa double, test_accuracy double, test_kappa double, "
         "test_sensitivity double, test_specificity double, n_test long"))
 

@@ -57,6 +57,8 @@ def join_natural_null_safe(left: DataFrame, right: DataFrame, how: str = "inner"
         term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
         cond = term if cond is None else cond & term
     joined = left.join(r, cond, how)
+    if how in ("right", "outer", "full", "rightouter", "right_outer", "fullouter", "full_outer"):
+        joined = joined.withColumns({c: F.coalesce(c, f"__r_{c}") for c in shared})
     return joined.drop(*[f"__r_{c}" for c in shared])
 
 

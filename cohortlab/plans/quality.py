@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import pad_single_digit
+from cohortlab.functions.columns import pad_single_digit, trim_space
 from cohortlab.functions.dates import birth_year
 from cohortlab.operators.joins import sized_broadcast
 
@@ -29,14 +29,14 @@ def extract_quality_report(student_years_raw: DataFrame, schools: DataFrame) ->
     one (student, year) aggregate that is also combined map-side.
     """
     cols = student_years_raw.columns
-    known = sized_broadcast(schools.select(F.upper(F.trim("dbn")).alias("_known")).distinct())
+    known = sized_broadcast(schools.select(F.upper(trim_space("dbn")).alias("_known")).distinct())
     rows = student_years_raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     rows = (rows
             .join(known.withColumnRenamed("_known", "_oct"),
-                  F.upper(F.trim(F.col("dbnoct"))) == F.col("_oct"), "left")
+                  F.upper(trim_space(F.col("dbnoct"))) == F.col("_oct"), "left")
             .join(known.withColumnRenamed("_known", "_jun"),
-                  F.upper(F.trim(F.col("dbnjun"))) == F.col("_jun"), "left"))
-    grade = pad_single_digit(F.trim(F.col("doeglvoct")))
+                  F.upper(trim_space(F.col("dbnjun"))) == F.col("_jun"), "left"))
+    grade = pad_single_digit(trim_space(F.col("doeglvoct")))
     bad_grade = F.coalesce(~grade.rlike(r"^[0-9]{2}$"), F.lit(True))
     bad_dob = birth_year("dob").isNull()
     unknown = ((F.col("dbnoct").isNotNull() & F.col("_oct").isNull())

@@ -253,7 +253,7 @@ def chronic_absence_by_school_year(clean: DataFrame, cfg: StudyConfig = DEFAULT)
     rows becomes one partial row per task.
     """
     rows = year_measures(clean, cfg).where(F.col("per_missed").isNotNull())
-    chronic = F.col("per_missed") >= F.lit(cfg.chronic_absence_share)
+    chronic = F.col("missed") >= F.lit(cfg.chronic_absence_share) * F.lit(cfg.school_days)
     agg = rows.groupBy(F.col("dbnjun").alias("school"), "year").agg(
         F.count(F.lit(1)).alias("students"),
         F.count_if(chronic).cast("long").alias("chronic"))

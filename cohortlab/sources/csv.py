@@ -27,11 +27,15 @@ def _typed(column: Column, data_type: T.DataType) -> Column:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one headed CSV file (or folder) into the declared schema.
+    """Read one headed CSV file into the declared schema.
 
     Header names are matched case-insensitively; declared columns absent from
-    the file become NULL columns of the declared type.
+    the file become NULL columns of the declared type. Spark would read all
+    files of a folder in the column order of one, so a path with several files
+    raises an error: read them one by one (see ``scan_period_files``).
     """
+    if len(spark.read.text(path).inputFiles()) > 1:
+        raise ValueError(f"{path} holds several files, whose columns may differ in order")
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "PERMISSIVE").csv(path))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
+from cohortlab.functions import columns, dates, stats
 from cohortlab.functions.columns import (binarize_numeric, capped, capped_rate, changed_flag,
                                          div_round_half_even, normalize_code,
                                          pad_single_digit, positive_flags, recode_binary,
                                          share_of_year, to_number)
 from cohortlab.functions.dates import birth_year
+from cohortlab.operators import joins
 from cohortlab.operators.features import standardize
 
 
@@ -81,3 +85,27 @@ def test_standardize_uses_the_sample_deviation(spark):
     assert got[:3] == [-1.0, 0.0, 1.0] and got[3] is None
     got = standardize(df, ["x"], prefix="z_").columns
     assert got == ["x", "z_x"]
+
+
+def test_white_space_of_any_kind_is_trimmed(spark):
+    row = spark.createDataFrame([("\t0.5\n", " \t3/4/1998\r\n", "\t9 ")], "n string, d string, g string").select(
+        columns.to_number("n"), dates.birth_year("d"), columns.normalize_code("g")).first()
+    assert tuple(row) == (0.5, 1998, "9")
+
+
+def test_mcnemar_and_binomial_tails():
+    assert stats.mcnemar_p_value(10, 10) == 1
+    for n, p in ((12, 0.3), (40, 0.5), (7, 0.9)):
+        chances = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+        for k in range(n + 1):
+            assert abs(stats.binomial_upper_tail(k, n, p) - sum(chances[k:])) < 1e-12
+    low, high = stats.exact_binomial_interval(3, 20)
+    assert abs(low - 0.0320709) < 1e-6 and abs(high - 0.3789268) < 1e-6
+    assert 0.4998 < stats.binomial_upper_tail(500_000, 1_000_000, 0.5) < 0.5005
+
+
+def test_natural_join_keeps_right_keys(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "b")], "k int, x string")
+    right = spark.createDataFrame([(None, "c"), (2, "d")], "k int, y string")
+    found = joins.join_natural_null_safe(left, right, "right").select("k", "x", "y").collect()
+    assert sorted(map(tuple, found), key=str) == [(2, None, "d"), (None, "b", "c")]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from cohortlab.models import lasso, mixed
+from cohortlab import jobs
+from cohortlab.models import forest, lasso, mixed
 from cohortlab.models import pattern_forest as pf
 
 FEATURES = ("x1", "x2", "x3", "x4")
@@ -163,3 +164,36 @@ def test_logistic_and_mixed_scores_match_hand_values(spark):
     assert scored[1][0] == -0.7 and abs(scored[1][1] - 1 / (1 + np.exp(-(0.4 + 1.5 - 0.7)))) < 1e-12
     assert scored[2][0] == 0.0 and abs(scored[2][1] - expect[2]) < 1e-12
     assert scored[3][0] == 0.0 and abs(scored[3][1] - expect[3]) < 1e-12
+
+
+def test_rows_with_unknown_flags_are_used_and_scored(spark):
+    rng = np.random.default_rng(3)
+    state = rng.integers(0, 3, 3000)
+    y = np.where(state == 2, 1, rng.integers(0, 2, 3000))
+    rows = [(None if s == 2 else int(s), int(b), int(v)) for s, b, v in zip(state, rng.integers(0, 2, 3000), y)]
+    df = spark.createDataFrame(rows, "a int, b int, y int")
+    space = pf.FeatureSpace(("a", "b"), nullable=("a",))
+    cells = pf.Cells.from_frame(pf.pattern_cells(df, space, "y"))
+    assert cells.n.sum() == len(rows)
+    fit = pf.fit_forest(spark, cells, space, pf.ForestSpec(n_trees=50))
+    assert fit.impurity[0] > 10 * fit.impurity[1] and (fit.nodes >= 3).all()
+    scored = forest.pattern_scores(fit, df, space).groupBy("a").agg({"prob": "min"}).collect()
+    chance = {r[0]: r[1] for r in scored}
+    assert chance[None] > 0.8 and chance[0] < 0.65 and chance[1] < 0.65
+
+
+def test_forest_jobs_score_every_test_row(spark, sf_small):
+    test = jobs.forest_frame(spark, sf_small).where("split = 'test'")
+    scored = jobs.forest_test_scores(spark, sf_small)
+    assert scored.count() == test.count()
+    assert scored.where("prob is null or prob < 0 or prob > 1").count() == 0
+    trees = jobs.forest_fit(spark, sf_small)
+    assert trees.count() == 250
+    ranks = jobs.importance_comparison(spark, sf_small).collect()
+    assert sorted(r.impurity_rank for r in ranks) == list(range(1, 14))
+
+
+def test_bags_have_the_moments_of_poisson_counts():
+    oob, inbag = pf.bag_counts(np.full(20_000, 50.0), np.random.default_rng(1))
+    assert abs(inbag.mean() - 50) < 0.3 and abs(inbag.var() - 50) < 2.5
+    assert abs(oob.mean() - 50 * np.exp(-1)) < 0.2

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.plans import cleaning
 from cohortlab.sources import csv as csv_source
@@ -57,3 +58,13 @@ def test_spread_splits_a_one_split_scan_only(spark):
     assert sorted(r[0] for r in spread_thin.collect()) == list(range(100))
     wide = spark.range(0, 100, 1, cores)
     assert spread(wide) is wide
+
+
+def test_csv_folder_with_several_files_is_an_error(spark, scratch_dir):
+    for name, text in (("a.csv", "x,y\n1,2\n"), ("b.csv", "y,x\n4,3\n")):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
+    with pytest.raises(ValueError):
+        csv_source.scan_csv(spark, scratch_dir, schema)
+    assert tuple(csv_source.scan_csv(spark, os.path.join(scratch_dir, "b.csv"), schema).first()) == (3, 4)
