@@ -137,6 +137,12 @@ def grade_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.grade_retention_by_year(b.clean, b.cfg)
 
 
+def time_to_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which year after entry students graduate, move away or are last seen."""
+    b = _build(spark, data_dir)
+    return reports.time_to_graduation(b.clean, b.cfg)
+
+
 def days_missed_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.days_missed_per_year(_build(spark, data_dir).clean)
 

@@ -278,3 +278,31 @@ def grade_retention_by_year(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> Dat
         F.count(F.lit(1)).alias("students"),
         F.count_if("_held").cast("long").alias("retained"))
     return agg.withColumn("retention_rate", F.col("retained") / F.col("students"))
+
+
+def time_to_graduation(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per entry year and last year in high school: students by final status, and
+    the cumulative graduation rate of the entry year.
+
+    Counts students who entered in the lowest high-school grade. Students who
+    moved away or whose final status is unknown are left out of the rate.
+    """
+    hs = clean.where(F.col("doeglvoct").isin(*cfg.high_school_grades))
+    students = hs.groupBy(STUDENT).agg(
+        F.min(F.col("doeglvoct").cast("int")).alias("lowest"), F.min("year").alias("entry_year"),
+        F.max("year").alias("last_year"), F.max_by("agddcatjun", "year").alias("status")) \
+        .where(F.col("lowest") == min(map(int, cfg.high_school_grades)))
+
+    def count(condition):
+        return F.count_if(condition).cast("long")
+
+    status = F.col("status")
+    per_year = students.groupBy("entry_year", (F.col("last_year") - F.col("entry_year") + 1).alias("nth_year")).agg(
+        F.count(F.lit(1)).alias("students"), count(status == 2).alias("graduated"), count(status == 4).alias("moved"),
+        count(status == 1).alias("enrolled"), count(F.coalesce(~status.isin(1, 2, 4), F.lit(True))).alias("other"),
+        count(status != 4).alias("_rated"))
+    entry = Window.partitionBy("entry_year")
+    so_far = entry.orderBy("nth_year").rowsBetween(Window.unboundedPreceding, 0)
+    rated = F.sum("_rated").over(entry)
+    return per_year.withColumn("cum_grad_rate", F.when(
+        rated > 0, F.sum("graduated").over(so_far) / rated)).drop("_rated")
