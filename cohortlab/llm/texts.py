@@ -77,18 +77,10 @@ class Workspace:
         self.spark = spark
         self.folder = f"{checkpoint_dir(spark)}/tables-{uuid.uuid4().hex}"
         self._count = 0
-        self._paths: dict[int, str] = {}
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return the stored table."""
         self._count += 1
         path = f"{self.folder}/{self._count}"
         df.write.parquet(path)
-        stored = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(stored)] = path
-        return stored
-
-    def drop(self, stored: DataFrame) -> None:
-        """Delete a table that this workspace stored and that nothing reads any more."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(stored)))
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self.spark.read.schema(df.schema).parquet(path)
