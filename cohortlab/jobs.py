@@ -340,8 +340,12 @@ def impurity_importance(spark: SparkSession, data_dir: str,
     return forest.ranked(fit.impurity.tolist(), frames.FOREST_FEATURES, spark)
 
 
-def _pattern_forest(spark, train, label, mtry=2, min_node=10):
-    cells = pf.Cells.from_frame(pf.pattern_cells(train, FOREST_SPACE, label))
+def _cells(train, label):
+    return pf.Cells.from_frame(pf.pattern_cells(train, FOREST_SPACE, label))
+
+
+def _pattern_forest(spark, train, label, mtry=2, min_node=10, cells=None):
+    cells = cells or _cells(train, label)
     spec = pf.ForestSpec(n_trees=250, mtry=mtry, min_node=min_node)
     return pf.fit_forest(spark, cells, FOREST_SPACE, spec)
 
@@ -372,43 +376,41 @@ def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
                        "in_bag", (F.col("in_bag") == 0).alias("held_out"))
 
 
-def _tune(spark, train, label):
-    resampled = pf.resample_counts(train, "ranycsid", FOREST_RESAMPLES)
-    cells = pf.resample_cells(resampled, FOREST_SPACE, label).toPandas()
-    results = pf.tune_forest(spark, cells, FOREST_SPACE, FOREST_TUNE_MTRY,
-                             FOREST_TUNE_NODE_SIZES, n_trees=250)
-    return forest.tuning_summary(results)
+def _tuned_on(spark, train, label):
+    """Tune on resamples of the training rows and refit the best setting on all of them."""
+    cells = _cells(train, label)
+    summary = forest.tuning_summary(pf.tune_forest(
+        spark, cells, FOREST_SPACE, FOREST_TUNE_MTRY, FOREST_TUNE_NODE_SIZES, 250, FOREST_RESAMPLES))
+    best = summary[summary["selected"]].iloc[0]
+    fit = _pattern_forest(spark, train, label, int(best["mtry"]), int(best["min_node"]), cells)
+    return fit, summary
 
 
 def forest_tune(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
-    """Accuracy and kappa per (candidates per split, node size) over 25 resamples."""
-    train, _ = _forest_inputs(spark, data_dir, label)
-    summary = _tune(spark, train, label)
-    return spark.createDataFrame(summary.astype({"mtry": int, "min_node": int}))
-
-
-def _tuned(spark, data_dir, label):
-    train, test = _forest_inputs(spark, data_dir, label)
-    return _tuned_on(spark, train, test, label)
+    """Accuracy and kappa per (candidates per split, node size) over 25 resamples.
 
-
-def _tuned_on(spark, train, test, label):
-    summary = _tune(spark, train, label)
-    best = summary[summary["selected"]].iloc[0]
-    fit = _pattern_forest(spark, train, label, int(best["mtry"]), int(best["min_node"]))
-    return fit, summary, train, test
+    The best setting is refitted on all training rows; its row carries that
+    forest's out-of-bag error.
+    """
+    train, _ = _forest_inputs(spark, data_dir, label)
+    fit, summary = _tuned_on(spark, train, label)
+    error = F.when(F.col("selected"), F.lit(float(np.sqrt(fit.oob_brier))))
+    return spark.createDataFrame(summary.astype({"mtry": int, "min_node": int})) \
+        .withColumn("refit_oob_root_brier", error)
 
 
 def scaled_importance(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
     """The tuned forest's permutation importances rescaled to 0-100."""
-    fit, _, _, _ = _tuned(spark, data_dir, label)
+    train, _ = _forest_inputs(spark, data_dir, label)
+    fit, _ = _tuned_on(spark, train, label)
     return forest.ranked(forest.scaled_importance(fit.permutation).tolist(),
                          frames.FOREST_FEATURES, spark, "scaled")
 
 
 def predict_class(spark: SparkSession, data_dir: str, label: str = "graduate") -> DataFrame:
     """Majority-vote class of the tuned forest for each test row."""
-    fit, _, _, test = _tuned(spark, data_dir, label)
+    train, test = _forest_inputs(spark, data_dir, label)
+    fit, _ = _tuned_on(spark, train, label)
     scored = forest.pattern_scores(fit, test, FOREST_SPACE)
     return scored.select("ranycsid", F.col(label).alias("label"),
                          F.col("vote_class").alias("predicted"))
@@ -440,7 +442,7 @@ def _forest_study(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     rows = pf.complete_rows(test, FOREST_SPACE, label)
     scored = forest.pattern_scores(untuned, rows, FOREST_SPACE)
     area = evaluation.auc(scored, "prob", label).first()
-    fit, summary, _, _ = _tuned_on(spark, train, test, label)
+    fit, summary = _tuned_on(spark, train, label)
     best = summary[summary["selected"]].iloc[0]
     predicted = forest.pattern_scores(fit, rows, FOREST_SPACE)
     stats = evaluation.confusion_statistics(predicted, "vote_class", label, positive=0).first()
@@ -492,7 +494,8 @@ def mixed_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows += [("variance", "site_sd", float(np.sqrt(fit.sigma2))),
              ("summary", "sites", float(len(fit.sites))),
              ("summary", "iterations", float(fit.iterations)),
-             ("summary", "objective", fit.objective)]
+             ("summary", "objective", fit.objective),
+             ("summary", "converged", float(fit.converged))]
     return spark.createDataFrame(rows, "kind string, term string, value double")
 
 

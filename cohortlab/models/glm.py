@@ -199,7 +199,8 @@ def fit_models(frame: DataFrame, features: Sequence[str], label: str, fold_col:
                models: ModelSet, max_iter: int = 40, tol: float = 1e-9) -> ModelSet:
     """Proximal Newton iterations until every model's objective settles.
 
-    A step that raises a model's objective is halved on the next pass.
+    A step that raises a model's objective is halved on the next pass. Raises
+    ``RuntimeError`` if some model has not settled after ``max_iter`` passes.
     """
     p1 = len(features) + 1
     active = np.column_stack([np.ones(models.size, bool), models.std > 0])
@@ -207,6 +208,7 @@ def fit_models(frame: DataFrame, features: Sequence[str], label: str, fold_col:
                     np.where(models.std > 0, models.std, 1.0), models.n, models.beta.copy())
     prev_obj = np.full(models.size, np.inf)
     prev_beta = safe.beta.copy()
+    settled = np.zeros(models.size, bool)
     for _ in range(max_iter):
         sums = model_sums(frame, features, label, fold_col, safe.fold,
                           safe.raw_coefficients(), "newton")
@@ -221,6 +223,8 @@ def fit_models(frame: DataFrame, features: Sequence[str], label: str, fold_col:
             break
         prev_obj, prev_beta = obj, safe.beta.copy()
         safe.beta = _coordinate_descent(h, c, safe.beta, safe.lam, active)
+    else:
+        raise RuntimeError(f"{int((~settled).sum())} of {models.size} models did not settle in {max_iter} passes")
     safe.std = models.std
     safe.beta[:, 1:] = np.where(models.std > 0, safe.beta[:, 1:], 0.0)
     return safe

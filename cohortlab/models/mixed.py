@@ -10,8 +10,8 @@ weighted feature sums and the residual total; the partial arrays are summed
 in a bounded tree. The site block of the Newton system is diagonal, so the
 driver eliminates it (a Schur complement) and solves a features-by-features
 lasso problem by coordinate descent; the site intercepts follow in closed
-form and ``sigma^2`` is updated as the mean of ``b^2`` plus its posterior
-variance. Site statistics are as many as there are sites, which the school
+form and ``sigma^2`` settles where it equals the mean of ``b^2`` plus its
+posterior variance. Site statistics are as many as there are sites, which the school
 table bounds.
 """
 
@@ -40,6 +40,7 @@ class MixedFit:
     sigma2: float
     iterations: int
     objective: float
+    converged: bool = True
 
     def coefficients(self) -> dict[str, float]:
         out = {"intercept": float(self.intercept)}
@@ -111,6 +112,7 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     sigma2 = 1.0
     obj = np.inf
     passes = 0
+    settled = inner_settled = False
 
     def one_pass(beta, b):
         total = tree_sum(data.mapInArrow(_pass(features, label, group, sites, mean, std,
@@ -128,6 +130,7 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     # steps on (beta, b) for that variance, each step one pass over the rows.
     for _ in range(max_outer):
         prev = (np.inf, beta.copy(), b.copy())
+        inner_settled = False
         for _ in range(max_iter):
             gram, score, loglik, site = one_pass(beta, b)
             passes += 1
@@ -136,6 +139,7 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
                 beta, b = 0.5 * (beta + prev[1]), 0.5 * (b + prev[2])
                 continue
             if abs(prev[0] - obj) <= tol * max(1.0, abs(obj)):
+                inner_settled = True
                 break
             prev = (obj, beta.copy(), b.copy())
             w_s, r_s, h_s = site[:, 0], site[:, 1], site[:, 2:]
@@ -150,7 +154,10 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
             b = b - (g_b + h_s @ (new_beta - beta)) / h_bb
             beta = new_beta
         w_s = site[:, 0]
-        new_sigma2 = max(float(np.mean(b ** 2 + 1.0 / (w_s + 1.0 / sigma2))), 1e-8)
+        # Where the variance equals mean(b^2 + posterior variance) it also solves this
+        # form, which gets there in fewer steps when sites differ little.
+        explained = (w_s / (w_s + 1.0 / sigma2)).sum()
+        new_sigma2 = max(float((b ** 2).sum() / max(explained, 1e-12)), 1e-8)
         settled = abs(np.sqrt(new_sigma2) - np.sqrt(sigma2)) <= sigma_tol * np.sqrt(sigma2)
         sigma2 = new_sigma2
         if settled:
@@ -159,7 +166,7 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     slopes = beta[1:] / std
     intercept = beta[0] - (slopes * mean).sum()
     return MixedFit(tuple(features), lam, float(intercept), slopes, sites, b, sigma2, it,
-                    float(obj))
+                    float(obj), bool(settled and inner_settled))
 
 
 def mixed_probability(fit: MixedFit, site_effect: Column | None = None) -> Column:

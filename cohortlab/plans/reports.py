@@ -235,7 +235,7 @@ def unmatched_school_codes(clean: DataFrame, schools: DataFrame) -> DataFrame:
 def orphan_college_records(college_raw: DataFrame, student_years_raw: DataFrame) -> DataFrame:
     """Students with college records who never appear in the student extracts."""
     cols = college_raw.columns
-    distinct_records = college_raw.select(*cols).repartition(STUDENT).distinct()
+    distinct_records = college_raw.select(*cols).distinct()
     known = student_years_raw.select(STUDENT).distinct()
     orphans = distinct_records.join(known, STUDENT, "left_anti")
     return orphans.groupBy(STUDENT).agg(

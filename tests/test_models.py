@@ -3,11 +3,14 @@ of planted effects, all on small made-up data built here."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from cohortlab import jobs
 from cohortlab.models import forest, lasso, mixed
@@ -116,7 +119,7 @@ def test_mixed_lasso_recovers_site_effects(spark):
 
 def test_bootstrap_counts_are_reproducible_and_poisson(spark):
     # Made-up rows, with exact repeats, standing in for a training frame.
-    rows = [(f"s{i % 700}", i % 2, i % 3) for i in range(2000)]
+    rows = [(f"s{i % 2000}", i % 2, i % 3) for i in range(5000)]
     df = spark.createDataFrame(rows, "ranycsid string, a int, b int")
     first = pf.resample_counts(df, "ranycsid", 5)
     again = pf.resample_counts(df.repartition(3), "ranycsid", 5)
@@ -126,6 +129,7 @@ def test_bootstrap_counts_are_reproducible_and_poisson(spark):
         return sorted(map(tuple, d.groupBy(*key).count().collect()), key=repr)
 
     assert counted(first) == counted(again)
+    assert first.groupBy("ranycsid", "resample").agg(F.count_distinct("in_bag").alias("n")).where("n > 1").count() == 0
     stats = first.agg({"in_bag": "avg"}).first()[0]
     held = first.where("in_bag = 0").count() / first.count()
     assert abs(stats - 1.0) < 0.05 and abs(held - np.exp(-1)) < 0.03
@@ -197,3 +201,51 @@ def test_bags_have_the_moments_of_poisson_counts():
     oob, inbag = pf.bag_counts(np.full(20_000, 50.0), np.random.default_rng(1))
     assert abs(inbag.mean() - 50) < 0.3 and abs(inbag.var() - 50) < 2.5
     assert abs(oob.mean() - 50 * np.exp(-1)) < 0.2
+
+
+def test_a_larger_node_size_cuts_the_same_trees():
+    rng = np.random.default_rng(5)
+    space = pf.FeatureSpace(("a", "b", "c"))
+    patterns, labels = np.repeat(np.arange(8), 2), np.tile([0, 1], 8)
+    weights = rng.integers(0, 9, (20, 16)).astype(float)
+    both, *_ = pf.grow_trees(space, patterns, labels, weights, 3, (5, 1000), np.random.default_rng(0))
+    one, *_ = pf.grow_trees(space, patterns, labels, weights, 3, (5,), np.random.default_rng(0))
+    assert np.array_equal(both[0], one[0])
+    share = weights[:, labels == 1].sum(axis=1) / weights.sum(axis=1)
+    assert np.allclose(both[1], share[:, None])
+
+
+def test_tuned_forest_jobs(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(jobs, "FOREST_TUNE_MTRY", (2, 13))
+    monkeypatch.setattr(jobs, "FOREST_RESAMPLES", 3)
+    test = jobs.forest_frame(spark, sf_small).where("split = 'test'").count()
+    grid = jobs.forest_tune(spark, sf_small).collect()
+    assert len(grid) == 4 and all(r.resamples == 3 and 0 < r.accuracy < 1 for r in grid)
+    best = max(grid, key=lambda r: r.accuracy)
+    assert [r.selected for r in grid].count(True) == 1 and best.selected
+    assert 0 < best.refit_oob_root_brier < 1
+    classes = jobs.predict_class(spark, sf_small)
+    assert classes.count() == test and classes.where("predicted is null or predicted not in (0, 1)").count() == 0
+    scaled = [r.scaled for r in jobs.scaled_importance(spark, sf_small).orderBy("rank").collect()]
+    assert len(scaled) == 13 and scaled[0] == 100 and scaled[-1] == 0 and scaled == sorted(scaled, reverse=True)
+    stats = jobs.confusion_statistics(spark, sf_small).first()
+    assert 0 <= stats.accuracy <= 1
+    study = jobs.forest_study_college(spark, sf_small).first()
+    assert study.n_test == test and len(study.impurity_importance) == len(study.permutation_importance) == 13
+
+
+def test_lasso_and_mixed_jobs(spark, sf_small):
+    path = jobs.lasso_path(spark, sf_small)
+    assert path.agg(F.count_distinct("step")).first()[0] == 100
+    steps = jobs.lasso_cv(spark, sf_small).collect()
+    assert len(steps) == 100 and sum(r.is_1se for r in steps) == sum(r.is_min for r in steps) == 1
+    scores = jobs.mixed_scores(spark, sf_small)
+    assert scores.count() > 0 and scores.where("prob is null or prob <= 0 or prob >= 1").count() == 0
+    summary = {r.term: r.value for r in jobs.mixed_lasso_fit(spark, sf_small).collect()}
+    assert summary["converged"] == 1 and summary["site_sd"] > 0
+
+
+def test_a_fit_that_does_not_settle_is_an_error(logistic_frame, monkeypatch):
+    monkeypatch.setattr(lasso, "fit_models", partial(lasso.fit_models, max_iter=1))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        lasso.fit_lasso(logistic_frame[0], FEATURES, "y", "key", steps=5, cross_validate=False)
