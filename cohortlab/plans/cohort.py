@@ -1,9 +1,8 @@
 """The cohort build: eligible student-years, the early-grade panel, one feature
 row per student, and the school and college joins.
 
-Every per-student step is a window or aggregate keyed by ``ranycsid`` on top
-of the clean table, which is already hash-partitioned by that key, so the
-whole build from raw rows to feature rows costs one shuffle. Schools join by
+Every per-student step is a window or aggregate keyed by ``ranycsid``, so the
+clean rows are shuffled by student once for all of them. Schools join by
 a size-checked broadcast; college records join on the student key.
 """
 

@@ -25,11 +25,7 @@ def days_missed_per_year(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
 
 
 def student_timeline(clean: DataFrame) -> DataFrame:
-    """Span of each student's record across all grades.
-
-    The clean table is partitioned by student, so this aggregate adds no
-    shuffle of its own.
-    """
+    """Span of each student's record across all grades."""
     agg = clean.groupBy(STUDENT).agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.count(F.lit(1)).alias("n_years"),
