@@ -17,6 +17,7 @@ from cohortlab.operators import evaluation
 from cohortlab.plans import cleaning, cohort, frames, quality, reports
 from cohortlab.plans.build import StudyBuild
 from cohortlab.session import reliable_checkpoint
+from cohortlab.sources.sinks import write_table
 from cohortlab.sources.tables import SCHOOL_MEASURES, read_table
 
 
@@ -58,6 +59,18 @@ def school_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).profiles
 
 
+def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the clean tables under ``out_dir``, which must not hold them yet.
+
+    ``student_years`` holds ``clean``, partitioned by year, and ``quarantine``;
+    ``college_records`` and ``schools`` lie beside it.
+    """
+    b = _build(spark, data_dir)
+    cleaning.write_clean(b.clean_result, f"{out_dir}/student_years")
+    write_table(b.college_clean, f"{out_dir}/college_records", (), "errorifexists")
+    write_table(b.profiles, f"{out_dir}/schools", (), "errorifexists")
+
+
 # Cohort build ------------------------------------------------------------------
 
 def eligible_student_years(spark: SparkSession, data_dir: str) -> DataFrame:

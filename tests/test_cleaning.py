@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortlab import jobs
 from cohortlab.plans import cleaning
 from cohortlab.sources.tables import read_table
 
@@ -81,3 +82,17 @@ def test_stored_table_survives_rerun(spark, odd_dir, scratch_dir):
     assert [n.split("-")[0] for n in published] == [f"{i:020d}" for i in (1, 2, 3)]
     with open(f"{root}/{cleaning.POINTERS}/{published[-1]}") as fh:
         assert fh.read().startswith("v-latest-rerun-")
+
+
+def test_clean_tables_are_written(spark, odd_dir, scratch_dir):
+    jobs.write_clean_tables(spark, odd_dir, f"{scratch_dir}/out")
+
+    def stored(name):
+        return spark.read.parquet(f"{scratch_dir}/out/{name}")
+
+    clean = jobs.clean_student_years(spark, odd_dir)
+    assert _rows(stored("student_years/clean").select(clean.columns)) == _rows(clean)
+    assert any(n.startswith("year=") for n in os.listdir(f"{scratch_dir}/out/student_years/clean"))
+    assert stored("student_years/quarantine").where("reason is null").count() == 0
+    assert _rows(stored("college_records")) == _rows(jobs.clean_college_records(spark, odd_dir))
+    assert _rows(stored("schools")) == _rows(jobs.school_profiles(spark, odd_dir))
