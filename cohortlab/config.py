@@ -28,6 +28,7 @@ class StudyConfig:
     entry_age: int = 14
     max_age_gap: int = 7
     # June status codes.
+    enrolled_status: int = 1
     graduated_status: int = 2
     moved_status: int = 4
     # Freshman cohorts for model training and testing.

@@ -7,18 +7,22 @@ returns a DataFrame; nothing is collected here except bounded model state.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.config import DEFAULT
 from cohortlab.models import forest, lasso, mixed
 from cohortlab.models import pattern_forest as pf
 from cohortlab.operators import evaluation
-from cohortlab.plans import cleaning, cohort, frames, quality, reports
-from cohortlab.plans.build import StudyBuild
-from cohortlab.session import reliable_checkpoint
+from cohortlab.plans import cleaning, cohort, frames, quality, refresh, reports, score_reports
+from cohortlab.plans.build import StudyBuild, write_study_tables
+from cohortlab.session import checkpoint_dir, reliable_checkpoint
 from cohortlab.sources.sinks import write_table
 from cohortlab.sources.tables import SCHOOL_MEASURES, read_table
+from cohortlab.sources.versions import current_version
 
 
 def _build(spark: SparkSession, data_dir: str) -> StudyBuild:
@@ -71,6 +75,32 @@ def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_table(b.profiles, f"{out_dir}/schools", (), "errorifexists")
 
 
+def build_study_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every table of the study and return the rows and students of each.
+
+    Each run writes a new version under ``out_dir`` (by default in the shared
+    checkpoint folder) and makes it the current one once all tables are there.
+    Later tables are built from the stored earlier ones.
+    """
+    return write_study_tables(_build(spark, data_dir), out_dir or f"{checkpoint_dir(spark)}/study_tables")
+
+
+def refresh_student_features(spark: SparkSession, data_dir: str,
+                             extract_year: int = DEFAULT.horizon_year,
+                             table_root: str | None = None) -> DataFrame:
+    """Fold one extract into the stored feature table and list the students it changes.
+
+    Without a table at ``table_root`` (by default a new folder in the shared
+    checkpoint folder), the earlier extracts make one first.
+    """
+    student_years = _build(spark, data_dir).tables.student_years
+    root = table_root or f"{checkpoint_dir(spark)}/features-{uuid.uuid4().hex}"
+    if current_version(spark, root) is None:
+        earlier = student_years.where(F.col("file_year") < extract_year)
+        refresh.publish_features(spark, root, refresh.features_of(earlier))
+    return refresh.refresh_features(spark, root, student_years, extract_year)
+
+
 # Cohort build ------------------------------------------------------------------
 
 def eligible_student_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,3 +567,73 @@ def mixed_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held back from the clean table, with the reason, for review."""
     return _build(spark, data_dir).clean_result.quarantine
+
+
+# Reports on the fitted models -----------------------------------------------------
+
+def _selected_lasso(train: DataFrame) -> dict[str, float]:
+    """Coefficients of the cross-validated lasso at its selected penalty."""
+    fit = lasso.fit_lasso(train, frames.LASSO_FEATURES, "graduate", "ranycsid")
+    return fit.coefficients(lasso.select_lambda_1se(fit))
+
+
+def school_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduates per school beside the number predicted from the students' own features."""
+    b = _build(spark, data_dir)
+    frame = reliable_checkpoint(frames.lasso_frame(b.features, b.cfg, carry=["mod_sch"]))
+    coefs = _selected_lasso(frame.where(F.col("split") == "train"))
+    return score_reports.school_effects(lasso.score_logistic(frame, coefs))
+
+
+def score_audit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and calibration of the lasso's probabilities for each group of test students."""
+    frame = reliable_checkpoint(_build(spark, data_dir).lasso_frame)
+    coefs = _selected_lasso(frame.where(F.col("split") == "train"))
+    test = frame.where(F.col("split") == "test")
+    return score_reports.score_audit_by_group(lasso.score_logistic(test, coefs))
+
+
+def score_enrolled_students(spark: SparkSession, data_dir: str,
+                            year: int = DEFAULT.horizon_year) -> DataFrame:
+    """Graduation probability of every student still in high school at the end of ``year``.
+
+    The model is fitted on the finished training cohorts; a feature unknown
+    for a student takes its mean over them.
+    """
+    b = _build(spark, data_dir)
+    train = reliable_checkpoint(b.lasso_frame.where(F.col("split") == "train"))
+    coefs = _selected_lasso(train)
+    means = train.agg(*[F.avg(f).alias(f) for f in frames.LASSO_FEATURES]).first().asDict()
+    enrolled = cohort.enrolled_students(b.clean, year, b.cfg).withColumns(frames.binarize_codes(b.cfg))
+    known = enrolled.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(means[f]))
+                                  for f in frames.LASSO_FEATURES})
+    return lasso.score_logistic(known, coefs).select(
+        "ranycsid", "current.grade", "current.dbnjun", "frsh", "av_per_miss", "prob")
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance, lasso, mixed lasso and forest on the test students that all of them can score."""
+    b = _build(spark, data_dir)
+    b.school_rows = reliable_checkpoint(b.school_rows)
+    students = reliable_checkpoint(frames.lasso_frame(b.school_rows, b.cfg))
+    coefs = _selected_lasso(students.where(F.col("split") == "train"))
+    mixed_rows = reliable_checkpoint(b.mixed_frame)
+    mixed_fit = mixed.fit_mixed_lasso(mixed_rows.where(F.col("split") == "train"), MIXED_FEATURES,
+                                      "graduate", "mod_sch", MIXED_PENALTY)
+    forest_rows = reliable_checkpoint(b.forest_frame)
+    forest_model = _pattern_forest(spark, forest_rows.where(F.col("split") == "train"), "graduate")
+
+    def test(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("split") == "test")
+
+    # A student with several college records has several equal rows in the forest's frame.
+    by_forest = forest.pattern_scores(
+        forest_model, test(forest_rows).select("ranycsid", *frames.FOREST_FEATURES).distinct(), FOREST_SPACE)
+    by_mixed = mixed.score_mixed(test(mixed_rows), mixed_fit, "mod_sch")
+    scored = (lasso.score_logistic(test(students), coefs)
+              .select("ranycsid", "graduate", "av_per_miss", F.col("prob").alias("l1_logistic"))
+              .join(by_mixed.select("ranycsid", F.col("prob").alias("mixed")), "ranycsid")
+              .join(by_forest.select("ranycsid", F.col("prob").alias("forest")), "ranycsid"))
+    scores = {"attendance": F.lit(1.0) - F.col("av_per_miss"), "l1_logistic": F.col("l1_logistic"),
+              "mixed": F.col("mixed"), "forest": F.col("forest")}
+    return score_reports.compare_models(reliable_checkpoint(scored), scores, ["attendance"])

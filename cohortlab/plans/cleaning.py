@@ -14,14 +14,17 @@ quarantine, giving the same result as cleaning all extracts at once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import normalize_code, pad_single_digit, to_number
+from cohortlab.session import reliable_checkpoint
 from cohortlab.sources import tables
 from cohortlab.sources.sinks import write_table
+from cohortlab.sources.versions import current_version, folders, publish_version
 
 KEY = ("ranycsid", "year")
 STUDENT = "ranycsid"
@@ -118,81 +121,39 @@ def write_clean(result: CleanResult, out_dir: str, mode: str = "errorifexists")
     write_table(result.quarantine, f"{out_dir}/quarantine", (), mode)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
-
-POINTERS = "_pointers"
-
-
-def _pointer_names(fs, folder) -> list[str]:
-    """Published pointer files, oldest first (hidden in-progress files skipped)."""
-    if not fs.exists(folder):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
-def _read_pointer(spark: SparkSession, table_root: str) -> str | None:
-    """The version named by the newest published pointer, or None."""
-    jvm, fs, folder = _hadoop_fs(spark, f"{table_root}/{POINTERS}")
-    names = _pointer_names(fs, folder)
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def _write_pointer(spark: SparkSession, table_root: str, version: str) -> None:
-    """Publish a pointer to ``version`` that sorts after every earlier one.
-
-    Pointers are append-only: each publish writes a hidden file and renames
-    it to the next sequence number, so readers see either the old or the new
-    version and no earlier pointer is ever removed or overwritten.
-    """
-    jvm, fs, folder = _hadoop_fs(spark, f"{table_root}/{POINTERS}")
-    names = _pointer_names(fs, folder)
-    seq = int(names[-1].split("-", 1)[0]) + 1 if names else 1
-    token = uuid.uuid4().hex
-    tmp = jvm.org.apache.hadoop.fs.Path(folder, f"_tmp-{token}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, f"{seq:020d}-{token}")):
-        raise RuntimeError(f"could not publish version {version} under {table_root}")
-
-
 def read_clean_table(spark: SparkSession, table_root: str) -> CleanResult:
     """Read the current version of a stored clean table."""
-    version = _read_pointer(spark, table_root)
-    if version is None:
+    current = current_version(spark, table_root)
+    if current is None:
         raise FileNotFoundError(f"no clean table at {table_root}")
-    base = f"{table_root}/{version}"
-    clean = spark.read.parquet(f"{base}/clean").select(*STUDENT_COLUMNS)
-    quarantine = spark.read.parquet(f"{base}/quarantine")
-    return CleanResult(clean=clean, quarantine=quarantine)
+    version, *parts = current.splitlines()
+    base = f"{table_root}/clean"
+    if parts:
+        clean = (spark.read.schema(tables.STUDENT_YEARS).option("basePath", base)
+                 .parquet(*[f"{base}/{part}" for part in parts]))
+    else:
+        clean = spark.createDataFrame([], tables.STUDENT_YEARS)
+    quarantine = spark.read.parquet(f"{table_root}/quarantine/{version}")
+    return CleanResult(clean=clean.select(*STUDENT_COLUMNS), quarantine=quarantine)
 
 
 def publish_clean_table(spark: SparkSession, table_root: str, result: CleanResult,
-                        label: str) -> str:
+                        label: str, unchanged: Sequence[str] = ()) -> str:
     """Write ``result`` as a new version of the table and make it current.
 
-    Each version goes to its own folder and only the final pointer publish
-    makes it visible, so a job stopped half-way leaves the previous version in
-    place and a rerun starts from it again.
+    The clean rows lie in one folder for each school year and version. The
+    published pointer lists the folders that make up the table: those written
+    now and the ``unchanged`` ones of earlier versions. Only the pointer makes
+    a version visible, so a job stopped half-way leaves the previous version
+    in place and a rerun starts from it again.
     """
     version = f"v-{label}-{uuid.uuid4().hex[:12]}"
-    write_clean(result, f"{table_root}/{version}")
-    _write_pointer(spark, table_root, version)
+    write_table(result.quarantine, f"{table_root}/quarantine/{version}")
+    write_table(result.clean.withColumn("version", F.lit(version)), f"{table_root}/clean",
+                ("year", "version"), "append")
+    written = [f"{year}/version={version}" for year in folders(spark, f"{table_root}/clean")
+               if f"version={version}" in folders(spark, f"{table_root}/clean/{year}")]
+    publish_version(spark, table_root, "\n".join([version, *sorted([*unchanged, *written])]))
     return version
 
 
@@ -200,11 +161,34 @@ def merge_extract_into_table(spark: SparkSession, table_root: str,
                              extract: DataFrame, label: str) -> str:
     """Merge one extract into the stored table under ``table_root``.
 
-    The merge is idempotent, so rerunning it after a stop (before or after
-    the pointer publish) leaves the table as after one run.
+    Only students of the extract are resolved again, and only the school years
+    that change are written: those in the extract, and those of students who
+    enter or leave the quarantine. The merge is idempotent, so rerunning it
+    after a stop (before or after the pointer publish) leaves the table as
+    after one run.
     """
-    current = read_clean_table(spark, table_root)
-    return publish_clean_table(spark, table_root, merge_extract(current, extract), label)
+    old = read_clean_table(spark, table_root)
+    students = extract.select(STUDENT).distinct()
+
+    def of_extract(rows: DataFrame) -> DataFrame:
+        return rows.join(students, STUDENT, "left_semi")
+
+    def of_others(rows: DataFrame) -> DataFrame:
+        return rows.join(students, STUDENT, "left_anti")
+
+    merged = merge_extract(CleanResult(of_extract(old.clean), of_extract(old.quarantine)), extract)
+    clean, quarantine = reliable_checkpoint(merged.clean), reliable_checkpoint(merged.quarantine)
+    entering = old.clean.join(quarantine.select(STUDENT).distinct(), STUDENT, "left_semi")
+    leaving = clean.join(old.quarantine.select(STUDENT).distinct(), STUDENT, "left_semi")
+    changed = extract.select("year").union(entering.select("year")).union(leaving.select("year"))
+    years = [row.year for row in changed.distinct().collect()]  # one value per school year
+    parts = current_version(spark, table_root).splitlines()[1:]
+    rewritten = tuple(f"year={year}/" for year in years)
+    result = CleanResult(
+        clean=of_others(old.clean).unionByName(clean).where(F.col("year").isin(years)),
+        quarantine=of_others(old.quarantine).unionByName(quarantine))
+    return publish_clean_table(spark, table_root, result, label,
+                               [part for part in parts if not part.startswith(rewritten)])
 
 
 def clean_college_records(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ a size-checked broadcast; college records join on the student key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,15 +144,19 @@ def student_panel(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return _early_rows(eligible, cfg).where(_age_ok(cfg)).select(*PANEL_COLUMNS)
 
 
-def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT, any_age: bool = False,
+                     carry: Sequence[str] = ()) -> DataFrame:
     """One feature row per student of the panel.
 
+    ``any_age`` keeps students whose entry age is unknown or high. Columns in
+    ``carry`` must be the same in all rows of a student and are passed along.
+
     A single aggregate keyed by student: the summaries over all early rows
     (moves, school pairs, means) and the values of the latest row that passes
     the age filter come out of the same pass. ``max_by`` skips rows whose
     ordering value is NULL, which is how rows failing the filter are ignored.
     """
-    rows = _early_rows(eligible, cfg).withColumn("_kept", _age_ok(cfg))
+    rows = _early_rows(eligible, cfg).withColumn("_kept", F.lit(True) if any_age else _age_ok(cfg))
     kept_year = F.when(F.col("_kept"), F.col("year"))
     pair_known = F.col("dbnoct").isNotNull() & F.col("dbnjun").isNotNull()
     latest = F.struct(
@@ -168,6 +174,7 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
         F.avg("sustot").alias("_mean_sus"),
         F.sum(to_hundredths("per_missed")).alias("_share_sum"),
         F.count("per_missed").alias("_share_n"),
+        *[F.first(c).alias(c) for c in carry],
     ).where(F.col("_kept_rows") > 0)
     av_per_miss = F.when(
         F.col("_share_n") > 0,
@@ -192,10 +199,25 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
         r("comp_grades").alias("comp_grades"), F.col("num_schools"),
         fill_empty_mean(round_half_even("_mean_missed")).alias("mn_days_miss"),
         fill_empty_mean(av_per_miss).alias("av_per_miss"),
-        fill_empty_mean(round_half_even("_mean_sus")).alias("mn_num_sus"),
+        fill_empty_mean(round_half_even("_mean_sus")).alias("mn_num_sus"), *carry,
     )
 
 
+def enrolled_students(clean: DataFrame, year: int, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Feature rows of the grade-9 entrants who end school year ``year`` still in high school.
+
+    They cover all grade 9-10 rows of a student, whatever the entry age or
+    cohort. ``current`` holds the grade and June school of ``year``.
+    """
+    w = _student_window()
+    still_there = ((F.col("year") == year) & (F.col("agddcatjun") == cfg.enrolled_status)
+                   & (F.col("grade") < cfg.final_grade))
+    rows = high_school_rows(clean, cfg).withColumn(
+        "current", F.max(F.when(still_there, F.struct("grade", "dbnjun"))).over(w))
+    rows = entered_at_entry_grade(rows.where(F.col("current").isNotNull()), cfg)
+    return student_features(with_final_status(rows, cfg), cfg, any_age=True, carry=["current"])
+
+
 def student_school(features: DataFrame, profiles: DataFrame,
                    max_broadcast_rows: int = 100_000) -> DataFrame:
     """Each feature row with the profile of its early-grade school (NULLs if none)."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlab import jobs
 from cohortlab.plans import cleaning
-from cohortlab.sources.tables import read_table
+from cohortlab.sources import versions
+from cohortlab.sources.tables import STUDENT_YEARS, read_table
 
 
 def _rows(df):
@@ -77,10 +78,10 @@ def test_stored_table_survives_rerun(spark, odd_dir, scratch_dir):
     assert _rows(stored.clean.select(*cleaning.STUDENT_COLUMNS)) == \
         _rows(cleaning.clean_student_years(raw).clean)
     # Every publish leaves its pointer in place; the newest one is read.
-    pointers = sorted(os.listdir(f"{root}/{cleaning.POINTERS}"))
+    pointers = sorted(os.listdir(f"{root}/{versions.POINTERS}"))
     published = [n for n in pointers if not n.startswith(("_", "."))]
     assert [n.split("-")[0] for n in published] == [f"{i:020d}" for i in (1, 2, 3)]
-    with open(f"{root}/{cleaning.POINTERS}/{published[-1]}") as fh:
+    with open(f"{root}/{versions.POINTERS}/{published[-1]}") as fh:
         assert fh.read().startswith("v-latest-rerun-")
 
 
@@ -96,3 +97,38 @@ def test_clean_tables_are_written(spark, odd_dir, scratch_dir):
     assert stored("student_years/quarantine").where("reason is null").count() == 0
     assert _rows(stored("college_records")) == _rows(jobs.clean_college_records(spark, odd_dir))
     assert _rows(stored("schools")) == _rows(jobs.school_profiles(spark, odd_dir))
+
+
+def test_a_merge_writes_only_the_years_that_change(spark, odd_dir, scratch_dir):
+    rows = _raw(spark, odd_dir).where("year < 2016")
+    root = f"{scratch_dir}/clean_table"
+    cleaning.publish_clean_table(spark, root, cleaning.clean_student_years(rows), "base")
+    row = cleaning.read_clean_table(spark, root).clean.where("year = 2014").first().asDict()
+    correction = spark.createDataFrame([{**row, "abstot": 77.0, "file_year": 2020}], STUDENT_YEARS)
+    cleaning.merge_extract_into_table(spark, root, correction, "correction")
+    written = {year: len(os.listdir(f"{root}/clean/{year}"))
+               for year in os.listdir(f"{root}/clean") if year.startswith("year=")}
+    assert written == {"year=2013": 1, "year=2014": 2, "year=2015": 1}
+    expected = cleaning.clean_student_years(rows.unionByName(correction)).clean
+    assert _rows(cleaning.read_clean_table(spark, root).clean) == _rows(expected)
+
+
+def test_students_enter_and_leave_the_stored_quarantine(spark, odd_dir, scratch_dir):
+    rows = _raw(spark, odd_dir).where("year < 2016")
+    root = f"{scratch_dir}/clean_table"
+    before = cleaning.clean_student_years(rows)
+    cleaning.publish_clean_table(spark, root, before, "base")
+    two_years = before.clean.groupBy("ranycsid").count().where("count > 1").orderBy("ranycsid").first()[0]
+    one = before.clean.where(F.col("ranycsid") == two_years).orderBy("year").limit(1)
+    conflict = one.union(one.withColumn("abstot", F.lit(99.0))).withColumn("file_year", F.lit(2020))
+    held = before.quarantine.orderBy("ranycsid", "year").first()
+    settled = (before.quarantine.where(F.col("ranycsid") == held.ranycsid).drop("reason")
+               .dropDuplicates(["year"]).withColumn("file_year", F.lit(2020)))
+    extract = conflict.unionByName(settled).collect()
+    extract = spark.createDataFrame(extract, STUDENT_YEARS)
+    cleaning.merge_extract_into_table(spark, root, extract, "mixed")
+    stored, expected = cleaning.read_clean_table(spark, root), cleaning.merge_extract(before, extract)
+    assert _rows(stored.clean) == _rows(expected.clean)
+    assert _rows(stored.quarantine) == _rows(expected.quarantine)
+    assert stored.clean.where(F.col("ranycsid") == two_years).count() == 0
+    assert stored.clean.where(F.col("ranycsid") == held.ranycsid).count() > 0

@@ -68,3 +68,14 @@ def test_csv_folder_with_several_files_is_an_error(spark, scratch_dir):
     with pytest.raises(ValueError):
         csv_source.scan_csv(spark, scratch_dir, schema)
     assert tuple(csv_source.scan_csv(spark, os.path.join(scratch_dir, "b.csv"), schema).first()) == (3, 4)
+
+
+def test_csv_text_is_kept_as_it_is(spark, scratch_dir):
+    """The odd texts are made up for the test."""
+    texts = [' padded ', 'a,b', 'say "hi"', 'two\nlines', 'two\r\nlines', 'back\\slash', ' NA ', 'é']
+    with open(os.path.join(scratch_dir, "a.csv"), "w", newline="", encoding="utf-8") as f:
+        f.write("n,x\n" + "".join('{},"{}"\n'.format(i, t.replace('"', '""')) for i, t in enumerate(texts)))
+        f.write('98,NA\n99,""\n')
+    schema = T.StructType([T.StructField("x", T.StringType()), T.StructField("n", T.IntegerType())])
+    got = csv_source.scan_csv(spark, os.path.join(scratch_dir, "a.csv"), schema).orderBy("n").collect()
+    assert [r.x for r in got] == [*texts, None, None]
