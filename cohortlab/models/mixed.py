@@ -89,8 +89,12 @@ def _pass(features, label, group, sites, mean, std, beta, b):
 
 def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group: str,
                     lam: float, max_iter: int = 30, tol: float = 1e-9, max_outer: int = 30,
-                    sigma_tol: float = 1e-3) -> MixedFit:
-    """Fit on ``frame`` (rows with complete features, label and group)."""
+                    sigma_tol: float = 1e-3, max_groups: int = 100_000) -> MixedFit:
+    """Fit on ``frame`` (rows with complete features, label and group).
+
+    Every task holds an effect for each group, so more than ``max_groups``
+    groups raise an error.
+    """
     cols = [F.col(f).cast("double").alias(f) for f in features]
     data = reliable_checkpoint(frame.select(F.col(group), *cols,
                                             F.col(label).cast("double").alias(label)))
@@ -102,7 +106,9 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     std = np.array([stats[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
     active = np.r_[True, std > 0]
     std = np.where(std > 0, std, 1.0)
-    sites = sorted(r[group] for r in data.select(group).distinct().collect())
+    sites = sorted(r[group] for r in data.select(group).distinct().limit(max_groups + 1).collect())
+    if len(sites) > max_groups:
+        raise ValueError(f"{group} has more than {max_groups} values")
     n_sites = len(sites)
     p1 = p + 1
     iu = np.triu_indices(p1)

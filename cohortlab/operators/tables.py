@@ -1,108 +1,24 @@
-"""Generic table operators with the study's missing-value rules.
-
-Each takes a DataFrame and column names and returns a DataFrame built from
-native expressions; per-group work is a window or aggregate keyed by the
-group, never a collect. The cohort build in :mod:`cohortlab.plans.cohort`
-composes the same rules for its fixed columns.
-"""
+"""Table operators with the study's missing-value rules, as the cohort build uses them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Projections and filters -------------------------------------------------------
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename source columns to analysis names (``{old: new}``)."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
-def derive_columns(df: DataFrame, layers: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """Add or replace columns; each layer may use the columns of earlier layers."""
-    for layer in layers:
-        df = df.withColumns(dict(layer))
-    return df
-
-
-def filter_in_set(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    return df.where(F.col(column).isin(*values))
-
-
-def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep rows where ``condition`` is true; NULL drops the row."""
-    return df.where(condition)
-
-
-def filter_cohort_horizon(df: DataFrame, period: str, level: str, final_level: int,
-                          horizon: int) -> DataFrame:
-    """Rows from which ``final_level`` is reachable by ``horizon`` (per row)."""
-    return df.where(F.col(period) + F.lit(final_level) - F.col(level) <= F.lit(horizon))
-
 
-def filter_or_unknown(df: DataFrame, condition: Column, column: str) -> DataFrame:
-    """Rows passing ``condition`` or whose ``column`` is unknown."""
-    return df.where(condition | F.col(column).isNull())
-
-
-def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs of the named columns by their defaults."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def drop_missing_in(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.dropna(how="any", subset=list(columns))
-
-
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    return df.dropna(how="any")
-
-
-# Aggregates and windows --------------------------------------------------------
-
-
-def count_distinct_by(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    """Distinct values per key, NULL counting as one more value."""
-    return df.groupBy(key).agg(
-        (F.size(F.collect_set(column))
-         + F.max(F.col(column).isNull().cast("int"))).cast("long").alias(name))
-
-
-def count_distinct_pairs(df: DataFrame, key: str, a: str, b: str, name: str) -> DataFrame:
-    """Distinct (a, b) pairs per key; all pairs with a NULL side count as one."""
+def distinct_pairs(a: str, b: str) -> Column:
+    """Aggregate: the number of distinct (a, b) pairs; all pairs with a NULL side count as one."""
     known = F.col(a).isNotNull() & F.col(b).isNotNull()
-    return df.groupBy(key).agg(
-        (F.size(F.collect_set(F.when(known, F.struct(a, b))))
-         + F.max(F.when(known, 0).otherwise(1))).cast("long").alias(name))
-
-
-def last_value_by(df: DataFrame, key: str, column: str, order: str, name: str) -> DataFrame:
-    """Value of the row with the largest ``order`` per key, even when NULL."""
-    return df.groupBy(key).agg(F.max_by(column, order).alias(name))
-
+    return (F.size(F.collect_set(F.when(known, F.struct(a, b))))
+            + F.max(F.when(known, 0).otherwise(1))).cast("long")
 
-def mean_skip_missing(df: DataFrame, key: str, column: str, digits: int, name: str) -> DataFrame:
-    """Mean of non-NULL values, rounded half to even; no values gives NULL."""
-    return df.groupBy(key).agg(F.bround(F.avg(column), digits).alias(name))
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-def count_by_category(df: DataFrame, facet: str, category: str, name: str = "n_rows") -> DataFrame:
-    return df.groupBy(facet, category).agg(F.count(F.lit(1)).alias(name))
+def strict_max(column: str) -> Column:
+    """Aggregate: the largest value, or NULL when any value is NULL."""
+    return F.when(F.count(column) == F.count(F.lit(1)), F.max(column))
 
 
 def keep_groups_where(df: DataFrame, key: str, column: str, value) -> DataFrame:
@@ -112,74 +28,9 @@ def keep_groups_where(df: DataFrame, key: str, column: str, value) -> DataFrame:
             .where(F.col("_group_min") == F.lit(value)).drop("_group_min"))
 
 
-def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Each group's rows at its largest ``order`` value, ties included."""
-    w = Window.partitionBy(key).orderBy(F.desc(order))
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def attach_latest_value(df: DataFrame, key: str, column: str, order: str, name: str) -> DataFrame:
-    """Copy the latest row's ``column`` to every row of the group."""
-    return df.withColumn(name, F.max_by(column, order).over(Window.partitionBy(key)))
-
-
-def group_max_strict(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    """Group maximum on every row, NULL when any value in the group is NULL."""
-    w = Window.partitionBy(key)
-    return df.withColumn(name, F.when(F.count(column).over(w) == F.count(F.lit(1)).over(w),
-                                      F.max(column).over(w)))
-
-
-def cohort_entry_period(df: DataFrame, key: str, period: str, name: str) -> DataFrame:
-    return df.withColumn(name, F.min(period).over(Window.partitionBy(key)))
-
-
-def add_group_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(key)))
-
-
-def add_group_rate(df: DataFrame, key: str, flag: str, total: str, rate: str) -> DataFrame:
-    """Group sum of ``flag`` and its share of the group's rows."""
-    w = Window.partitionBy(key)
-    return (df.withColumn(total, F.sum(flag).over(w))
-            .withColumn(rate, F.try_divide(F.col(total), F.count(F.lit(1)).over(w))))
-
-
-def repeated_level_flag(df: DataFrame, key: str, period: str, level: str, name: str) -> DataFrame:
-    """1 when a group has more distinct periods than distinct levels, else 0."""
-    w = Window.partitionBy(key)
-    return df.withColumn(name, F.when(F.size(F.collect_set(period).over(w))
-                                      != F.size(F.collect_set(level).over(w)), 1).otherwise(0))
-
-
-# Ordering and sets ----------------------------------------------------------------
-
-
-def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def rank_descending(df: DataFrame, value: str, name_col: str, rank: str = "rank") -> DataFrame:
-    """Rank rows by decreasing value (ties broken by name) in a column.
-
-    Meant for bounded tables such as importances; the window has no
-    partition key.
-    """
-    w = Window.orderBy(F.desc(value), F.col(name_col))
-    return df.withColumn(rank, F.row_number().over(w))
-
-
-def top_k(df: DataFrame, value: str, k: int) -> DataFrame:
-    """The ``k`` rows with the largest ``value`` (a top-k report)."""
-    return df.orderBy(F.desc(value)).limit(k)
-
-
 def union_fill(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL by name; columns absent from a frame become NULL."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def repeat_rows(df: DataFrame, counts: Column, value: str, chunk: int = 4096) -> DataFrame:

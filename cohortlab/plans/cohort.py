@@ -1,8 +1,8 @@
 """The cohort build: eligible student-years, the early-grade panel, one feature
 row per student, and the school and college joins.
 
-Every per-student step is a window or aggregate keyed by ``ranycsid``, so the
-clean rows are shuffled by student once for all of them. Schools join by
+Every per-student step is a window or aggregate keyed by ``ranycsid``, so after
+cleaning one shuffle by student serves all of them. Schools join by
 a size-checked broadcast; college records join on the student key.
 """
 
@@ -20,7 +20,7 @@ from cohortlab.functions.columns import (changed_flag, days_missed, div_round_ha
                                          to_hundredths, fill_empty_mean)
 from cohortlab.functions.dates import birth_year
 from cohortlab.operators.joins import exclude_keys, join_dimension
-from cohortlab.operators.tables import repeat_rows
+from cohortlab.operators.tables import distinct_pairs, keep_groups_where, repeat_rows, strict_max
 from cohortlab.sources.tables import SCHOOL_MEASURES
 
 STUDENT = "ranycsid"
@@ -80,8 +80,7 @@ def within_horizon(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 def entered_at_entry_grade(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """All rows of students whose smallest remaining grade is the entry grade."""
-    return (rows.withColumn("_min_grade", F.min("grade").over(_student_window()))
-            .where(F.col("_min_grade") == cfg.entry_grade).drop("_min_grade"))
+    return keep_groups_where(rows, STUDENT, "grade", cfg.entry_grade)
 
 
 def with_final_status(rows: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -158,7 +157,6 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT, any_age: b
     """
     rows = _early_rows(eligible, cfg).withColumn("_kept", F.lit(True) if any_age else _age_ok(cfg))
     kept_year = F.when(F.col("_kept"), F.col("year"))
-    pair_known = F.col("dbnoct").isNotNull() & F.col("dbnjun").isNotNull()
     latest = F.struct(
         "year", "grade", "frsh", "age_diff", "gen", "final_sch", "final_status",
         "graduate", "comp_grades", F.col("dbnjun").alias("mod_sch"), "ethcat",
@@ -167,9 +165,8 @@ def student_features(eligible: DataFrame, cfg: StudyConfig = DEFAULT, any_age: b
         F.max_by(latest, kept_year).alias("r"),
         F.count(kept_year).alias("_kept_rows"),
         F.size(F.collect_set(F.when(F.col("_kept"), F.col("grade")))).alias("_kept_grades"),
-        F.when(F.count("mvd_mid") == F.count(F.lit(1)), F.max("mvd_mid")).alias("any_mvd"),
-        (F.size(F.collect_set(F.when(pair_known, F.struct("dbnoct", "dbnjun"))))
-         + F.max(F.when(pair_known, 0).otherwise(1))).cast("long").alias("num_schools"),
+        strict_max("mvd_mid").alias("any_mvd"),
+        distinct_pairs("dbnoct", "dbnjun").alias("num_schools"),
         F.avg("missed").alias("_mean_missed"),
         F.avg("sustot").alias("_mean_sus"),
         F.sum(to_hundredths("per_missed")).alias("_share_sum"),

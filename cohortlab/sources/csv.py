@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.operators.tables import union_fill
+
 MISSING_MARKERS = ("", "NA")
 
 
@@ -65,7 +67,4 @@ def scan_period_files(spark: SparkSession, path_pattern: str,
               for p in periods]
     if not frames:
         raise ValueError("no periods given")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    return union_fill(frames)

@@ -14,41 +14,20 @@ def _panel(spark):
     return spark.createDataFrame(rows, "id string, year int, grade int, f string, s string, st int")
 
 
-def test_distinct_counts_treat_null_as_a_value(spark):
-    df = _panel(spark)
-    got = {r["id"]: r["n"] for r in ops.count_distinct_by(df, "id", "st", "n").collect()}
-    assert got == {"a": 2, "b": 2, "c": 1}
-    pairs = {r["id"]: r["p"] for r in ops.count_distinct_pairs(df, "id", "f", "s", "p").collect()}
-    assert pairs == {"a": 2, "b": 2, "c": 1}
+def test_aggregates_treat_null_by_their_rules(spark):
+    got = _panel(spark).groupBy("id").agg(ops.distinct_pairs("f", "s"), ops.strict_max("st")).collect()
+    assert sorted(map(tuple, got)) == [("a", 2, None), ("b", 2, 3), ("c", 1, 2)]
 
 
-def test_latest_value_keeps_null_and_latest_rows_keep_ties(spark):
-    df = _panel(spark)
-    last = {r["id"]: r["v"] for r in ops.last_value_by(df, "id", "st", "year", "v").collect()}
-    assert last["b"] == 3 and last["c"] == 2
-    latest = ops.latest_rows(df, "id", "year")
-    assert latest.where(F.col("id") == "a").count() == 2
+def test_groups_are_kept_whole(spark):
+    kept = ops.keep_groups_where(_panel(spark), "id", "grade", 9)
+    assert sorted(r[0] for r in kept.select("id").collect()) == ["a", "a", "a", "b", "b"]
 
 
-def test_group_rules(spark):
-    df = _panel(spark)
-    kept = ops.keep_groups_where(df, "id", "grade", 9)
-    assert {r[0] for r in kept.select("id").distinct().collect()} == {"a", "b"}
-    strict = {r["id"]: r["m"] for r in
-              ops.group_max_strict(df, "id", "st", "m").select("id", "m").distinct().collect()}
-    assert strict == {"a": None, "b": 3, "c": 2}
-    rep = {r["id"]: r["r"] for r in
-           ops.repeated_level_flag(df, "id", "year", "grade", "r").select("id", "r")
-           .distinct().collect()}
-    assert rep == {"a": 0, "b": 1, "c": 0}
-
-
-def test_union_fill_and_horizon(spark):
+def test_union_fills_absent_columns(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(2,)], "k int")
     assert sorted(map(tuple, ops.union_fill([a, b]).collect())) == [(1, "x"), (2, None)]
-    df = _panel(spark)
-    assert ops.filter_cohort_horizon(df, "year", "grade", 12, 2016).count() == 3
 
 
 def test_repeat_rows_matches_brute_force_across_block_edges(spark):
