@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+#: Rows that a pass works on at a time; its arrays hold a number for each row and model.
+BLOCK_ROWS = 256
+
+
 @dataclass
 class ModelSet:
     """Models fitted together.
@@ -63,13 +67,11 @@ def _pass_function(features: Sequence[str], label: str, fold_col: str,
     """
     p1 = coefs.shape[1]
     iu = np.triu_indices(p1)
-    n_models = len(folds)
+    block = BLOCK_ROWS
 
     def run(batches):
         acc = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (b.slice(at, block) for b in batches for at in range(0, b.num_rows, block)):
             cols = [batch.column(f).to_numpy(zero_copy_only=False).astype(np.float64)
                     for f in features]
             x = np.column_stack([np.ones(batch.num_rows)] + cols)
