@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.quality import bind, split_words
 from cohortlab.llm.texts import Workspace
 
+#: Hashes that stand for a page's text, and how many of the first of them find its near copies.
+SKETCH, LEADS = 32, 4
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -17,13 +21,44 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(F.regexp_replace(line, r"^\s+|\s+$", "")))
 
 
+def _sketch(text: Column) -> Column:
+    """Return the least hashes of a text's three-word runs; near copies share most of them."""
+    runs = bind(split_words(text), lambda words: F.transform(
+        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+    return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH)
+
+
+def _distinct_pages(pages: DataFrame, workspace: Workspace, min_alike: float = 0.8) -> DataFrame:
+    """Give near copies within a site one ``page``, from (site, body); returns (site, page, lines).
+
+    Equal texts become one row. Of the texts that share one of their first
+    hashes, the one with the least id is the model; a text that has
+    ``min_alike`` of its sketch in common with a model counts as that page.
+    """
+    lines = F.array_distinct(F.transform(F.filter(_lines(F.col("body")), lambda x: x.rlike(r"\S")), _digest))
+    texts = workspace.store(pages.select("site", _sketch(F.col("body")).alias("sketch"), lines.alias("lines"))
+                            .withColumn("id", F.xxhash64("sketch")).dropDuplicates(["site", "id"]))
+    leads = texts.select("site", "id", F.explode(F.slice("sketch", 1, LEADS)).alias("lead"))
+    models = workspace.store(leads.groupBy("site", "lead").agg(F.min("id").alias("model"), F.count("*").alias("n"))
+                             .filter("n > 1").drop("n"))
+    pairs = leads.join(models, ["site", "lead"]).filter("id <> model").select("site", "id", "model").distinct()
+    sketches = texts.select("site", "id", "sketch")
+    alike = F.size(F.array_intersect("sketch", "other")) >= min_alike * F.greatest(F.size("sketch"), F.size("other"))
+    copies = pairs.join(sketches, ["site", "id"]) \
+        .join(sketches.select("site", F.col("id").alias("model"), F.col("sketch").alias("other")), ["site", "model"]) \
+        .filter(alike).groupBy("site", "id").agg(F.min("model").alias("model"))
+    return workspace.store(texts.join(workspace.store(copies), ["site", "id"], "left")
+                           .select("site", F.coalesce("model", "id").alias("page"), "lines"))
+
+
 def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str = "text",
                     max_share: float = 0.1, min_pages: int = 5, count: bool = False) -> DataFrame:
     """Remove each line that more than ``max_share`` of its site's pages hold.
 
     ``site`` is a column or an expression such as the host of a URL. A line
     counts once a page and must stand on ``min_pages`` pages at least, so that
-    small sites keep their texts. Blank lines stay, and so does the order of
+    small sites keep their texts. Copies and near copies count as one page, so
+    a text that is only repeated as a whole keeps its lines. Blank lines stay, and so does the order of
     lines. A page may lose all its lines; it then has an empty text. Pages with
     a null site or a null text stay as they are. The columns are the input's;
     ``count`` adds ``n_lines`` and ``n_dropped``, in place of columns of these names.
@@ -33,14 +68,15 @@ def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str =
     """
     site = F.col(f"`{site}`") if isinstance(site, str) else site
     body = F.col(f"`{text}`")
-    pages = docs.select(site.alias("site"), body.alias("body")).filter("site is not null")
-    counts = pages.select("site", F.explode(F.array_distinct(F.transform(
-        F.filter(_lines(F.coalesce("body", F.lit(""))), lambda x: x.rlike(r"\S")), _digest))).alias("line")) \
+    workspace = Workspace(docs.sparkSession)
+    pages = _distinct_pages(docs.select(site.alias("site"), F.coalesce(body, F.lit("")).alias("body"))
+                            .filter("site is not null"), workspace)
+    counts = pages.select("site", "page", F.explode("lines").alias("line")).distinct() \
         .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-    totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
     frequent = counts.join(totals, "site").filter(F.col("n") > max_share * F.col("n_pages")) \
         .groupBy("site").agg(F.collect_list("line").alias("__frequent"))
-    frequent = Workspace(docs.sparkSession).store(frequent)
+    frequent = workspace.store(frequent)
 
     kept = [c for c in docs.columns if not count or c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], site.alias("__site")) \

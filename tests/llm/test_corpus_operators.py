@@ -145,6 +145,25 @@ def test_site_lines_drop_by_share_of_pages(spark):
     assert site_lines.drop_site_lines(df.limit(0)).count() == 0
 
 
+def test_site_lines_keep_texts_that_recur_as_a_whole(spark):
+    pick = random.Random(8)
+
+    def line(n=40):
+        return " ".join(f"w{pick.randrange(5000)}" for _ in range(n))
+
+    copied, base = [line() for _ in range(4)], [line() for _ in range(5)]
+    rows = [(i, f"Menu\n{line()}\n{line()}") for i in range(60)] + [(100 + i, "\n".join(copied)) for i in range(40)]
+    for i in range(40):
+        near = list(base)
+        near[i % 5] = near[i % 5].replace(" ", f" new{i} ", 1)
+        rows.append((200 + i, "\n".join(near)))
+    rows += [(300 + i, "one\ntwo") for i in range(5)]
+    df = spark.createDataFrame([(i, t, "small" if i >= 300 else "a") for i, t in rows],
+                               "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in site_lines.drop_site_lines(df).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, t in rows}
+
+
 def test_quality_measures_match_brute_force(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.quality_report(spark, str(tmp_path)).collect()
