@@ -52,7 +52,7 @@ def _distinct_pages(pages: DataFrame, workspace: Workspace, min_alike: float = 0
 
 
 def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str = "text",
-                    max_share: float = 0.1, min_pages: int = 5, count: bool = False) -> DataFrame:
+                    max_share: float = 0.01, min_pages: int = 5, count: bool = False) -> DataFrame:
     """Remove each line that more than ``max_share`` of its site's pages hold.
 
     ``site`` is a column or an expression such as the host of a URL. A line

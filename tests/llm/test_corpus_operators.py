@@ -164,6 +164,15 @@ def test_site_lines_keep_texts_that_recur_as_a_whole(spark):
     assert out == {i: t.removeprefix("Menu\n") for i, t in rows}
 
 
+def test_site_lines_drop_what_a_few_pages_in_a_hundred_share(spark):
+    pick = random.Random(9)
+    own = [" ".join(f"w{pick.randrange(5000)}" for _ in range(30)) for _ in range(400)]
+    rows = [(i, t + "\nAll rights reserved" * (i < 12) + "\nSee also" * (i < 4), "a") for i, t in enumerate(own)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in site_lines.drop_site_lines(df).collect()}
+    assert out == {i: t + "\nSee also" * (i < 4) for i, t in enumerate(own)}
+
+
 def test_quality_measures_match_brute_force(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.quality_report(spark, str(tmp_path)).collect()
