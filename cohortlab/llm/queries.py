@@ -5,6 +5,8 @@ Each takes a session and the folder and covers every row and every whole text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,11 +93,14 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_mix(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def take_mix(docs: DataFrame) -> DataFrame:
-    """Mix documents by their sources' weights, preferring texts with few symbols and digits."""
+def take_mix(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Mix documents by their sources' weights, preferring texts with few symbols and digits.
+
+    Every document stays, with ``doc_id``, ``source``, the columns in ``keep`` and its mix figures.
+    """
     text = F.coalesce("text", F.lit(""))
     plain = 1 - quality.count_of(text, quality.SYMBOLS + "0123456789") / F.greatest(F.length(text), F.lit(1))
-    measured = docs.select("doc_id", "source", F.size(quality.split_words(F.col("text"))).alias("words"),
+    measured = docs.select("doc_id", "source", *keep, F.size(quality.split_words(F.col("text"))).alias("words"),
                            plain.alias("plain"))
     return mixing.mix_sources(measured, F.col("words"), quality=F.col("plain"), weight=F.col("place") % 3 + 1) \
         .drop("words", "plain")

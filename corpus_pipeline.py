@@ -36,8 +36,14 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Say how often the training mix takes each document."""
-    return queries.take_mix(docs)
+    """Keep the documents that the training mix takes; ``copies`` says how often each is repeated.
+
+    The texts stay out of the sampling and join its result once, by row.
+    """
+    rows = Workspace(spark).store(docs.withColumn("__row", F.monotonically_increasing_id()))
+    figures = ["size", "source_size", "target", "copies"]
+    taken = queries.take_mix(rows, keep=["__row"]).filter("copies > 0").select("__row", *figures)
+    return rows.drop(*figures).join(taken, "__row").drop("__row")
 
 
 def _recount(docs: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the mix."""
+    """Apply all stages to the folder's documents and return the mix with its cleaned texts."""
     workspace = Workspace(spark)
     docs = queries.read(spark, data_dir, "documents")
     for _, stage in STAGES:

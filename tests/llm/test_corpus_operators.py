@@ -326,7 +326,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, insults,
         assert {i for i in range(60)} - {None} <= ids or name in ("near_dedup", "decontamination", "mixing")
         if name == "toxicity":
             assert len([i for i in ids if i and i >= 1000 and i % 2]) < 10
-        rows = out
+        before, rows = rows, out
+    sent = Counter((r.doc_id, r.text, r.lang, r.source, r.n_chars) for r in before.collect())
+    mixed = rows.collect()
+    assert mixed and all(r.copies > 0 for r in mixed)
+    assert not Counter((r.doc_id, r.text, r.lang, r.source, r.n_chars) for r in mixed) - sent
+    wanted = queries.take_mix(before).filter("copies > 0").select("doc_id", "copies").collect()
+    assert Counter((r.doc_id, r.copies) for r in mixed) == Counter(map(tuple, wanted))
     empty = f"{folder}/empty"
     for table in ("documents", "labels", "benchmark"):
         queries.read(spark, folder, table).limit(0).write.parquet(f"{empty}/{table}.parquet")
