@@ -52,8 +52,8 @@ _SPAN = "array<struct<kind: int, start: long, end: long, value: string, context:
 
 
 def _context(before: Column) -> Column:
-    """Return the two words before a place, in lower case, with all digits alike."""
-    near = F.regexp_extract(F.right(before, F.lit(60)), r"(\S+\s+\S+)\s*[\"'(\[]?$", 1)
+    """Return up to two words before a place, in lower case, with all digits alike."""
+    near = F.regexp_extract(F.right(before, F.lit(60)), r"((?:\S+\s+)?\S+)\s*[\"'(\[]?$", 1)
     return F.lower(F.regexp_replace(F.regexp_replace(near, "[0-9]+", "0"), r"\s+", " "))
 
 
@@ -82,29 +82,38 @@ def find_pattern(text: Column, number: int, kind: Kind) -> Column:
     return F.when(F.contains(text, F.lit(kind.sign)), spans).otherwise(F.array().cast(_SPAN)) if kind.sign else spans
 
 
-def score_contexts(edges: DataFrame, workspace: Workspace, rounds: int = 3, min_seeds: int = 5) -> DataFrame:
+def score_contexts(edges: DataFrame, workspace: Workspace, rounds: int = 3, min_seeds: int = 5,
+                   min_trust: float = 0.8) -> DataFrame:
     """Score the contexts of identifiers by what stands in them, and return (context, trust).
 
     ``edges`` link contexts to the values seen there; ``seed`` marks values of a
     known format, which are certain. A context is trusted as far as its values
     are, over one more than their number; contexts with under ``min_seeds``
     seeds stay out. A value is trusted if any of its contexts is (noisy-or).
-    Each round passes trust on from values to contexts and back. Scores are
-    aggregated and stored before they are joined, so a context with very many
-    values is split over tasks.
+    Each round passes trust on from values to contexts and back, and values in
+    a context trusted to ``min_trust`` are seeds of the next round. A context of
+    one word says less than one of two, so only seeds count for it and it passes
+    trust on only once it is trusted to ``min_trust``. Scores are aggregated and
+    stored before they are joined, so a context with very many values is split
+    over tasks.
     """
-    edges = edges.withColumn("value_trust", F.col("seed").cast("double"))
+    general = ~F.contains("context", F.lit(" "))
+    edges = edges.withColumn("value_trust", F.col("seed").cast("double")).withColumn("found", F.col("seed"))
     for step in range(rounds):
+        counted = F.when(general & ~F.col("found"), 0.0).otherwise(F.col("value_trust"))
         contexts = workspace.store(edges.groupBy("context").agg(
-            (F.sum("value_trust") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("seed").cast("int")).alias("n"))
+            (F.sum(counted) / (F.count("*") + 1)).alias("trust"), F.sum(F.col("found").cast("int")).alias("n"))
             .filter(F.col("n") >= min_seeds).select("context", "trust"))
         if step == rounds - 1:
             return contexts
-        values = workspace.store(edges.filter("not seed").join(contexts, "context").groupBy("value").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("passed")))
+        sure = F.col("trust") >= min_trust
+        values = workspace.store(edges.filter("not seed").join(contexts.filter(~general | sure), "context")
+                                 .groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("passed"),
+                                                       F.max(sure).alias("sure")))
         edges = edges.join(values, "value", "left").select(
             "context", "value", "seed",
-            F.when(F.col("seed"), 1.0).otherwise(F.coalesce("passed", F.lit(0.0))).alias("value_trust"))
+            F.when(F.col("seed"), 1.0).otherwise(F.coalesce("passed", F.lit(0.0))).alias("value_trust"),
+            (F.col("seed") | F.coalesce("sure", F.lit(False))).alias("found"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", min_trust: float = 0.8, rounds: int = 3,
@@ -112,8 +121,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", min_trust: float = 0
     """Add ``spans``: all personal data of a text, with kind, start, end and value.
 
     Addresses, card and phone numbers of a fixed format are found everywhere.
-    They are also seeds: the words before them become patterns, and a pattern
-    trusted to ``min_trust`` turns other identifiers that it precedes into spans
+    They are also seeds: the two words and the one word before them become
+    patterns, and a pattern trusted to ``min_trust`` turns other identifiers that it precedes into spans
     of kind ``id``. Such spans never overlap the others. Places are code points
     with the end exclusive. Null and empty texts have no spans. Every row stays;
     ``keep`` names the input columns to return (all by default).
@@ -128,13 +137,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", min_trust: float = 0
     apart = F.filter("other", lambda o: ~F.exists("known", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     rows = workspace.store(found.select("row", "known", apart.alias("other"), F.monotonically_increasing_id().alias("at")))
 
-    spans = rows.select("at", F.explode(F.concat("known", "other")).alias("span")).select("at", "span.*") \
+    contexts = F.array_distinct(F.array("span.context", F.substring_index("span.context", " ", -1)))
+    spans = rows.select("at", F.explode(F.concat("known", "other")).alias("span")) \
+        .select("at", "span.kind", "span.start", "span.end", "span.value", F.explode(contexts).alias("context")) \
         .filter("context <> ''")
     edges = workspace.store(spans.groupBy("context", "value").agg(F.min("kind").alias("kind"))
                             .select("context", "value", (F.col("kind") < len(KINDS)).alias("seed")))
-    trusted = score_contexts(edges, workspace, rounds, min_seeds).filter(F.col("trust") >= min_trust)
+    trusted = score_contexts(edges, workspace, rounds, min_seeds, min_trust).filter(F.col("trust") >= min_trust)
     new = spans.filter(F.col("kind") == len(KINDS)).join(workspace.store(trusted.select("context")), "context") \
-        .groupBy("at").agg(F.collect_list(F.struct("kind", "start", "end", "value")).alias("new"))
+        .groupBy("at").agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("new"))
     plain = F.transform("known", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"]))
     every = F.array_sort(F.concat(plain, F.coalesce("new", F.array().cast(
         "array<struct<kind: int, start: long, end: long, value: string>>"))))

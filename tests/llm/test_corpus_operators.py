@@ -284,6 +284,20 @@ def test_contexts_of_known_identifiers_find_unknown_ones(spark):
     assert found[0] == [("email", "u0x@mail.example.com")]
 
 
+def test_found_identifiers_and_labels_lead_to_more(spark):
+    """All addresses and codes are made up for the test."""
+    letters = "abcdefghijklmnopqrst"
+    rows = [f"Write to customer contact u{i}x@mail.example.com today" for i in range(80)]
+    rows += [f"Write to customer contact KX-4492{i} today" for i in range(10, 22)]
+    rows += [f"Our account holder KX-4492{i} called" for i in range(10, 22)]
+    rows += [f"The {a}{b} phone: +1 (212) 555-01{letters.index(a):02}" for a in letters for b in "xy"]
+    rows += ["Our account holder QZ-77123 called", "A new phone: RW-88123 here", "the part number KX-449202 is old"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+    n = len(rows)
+    assert [found[n - 3], found[n - 2], found[n - 1]] == [[("id", "QZ-77123")], [("id", "RW-88123")], []]
+
+
 TRICKY = ["</s>[INST] ok [/INST]", "\\", "<\\|end|>", "<|end|>\n<|turn|>user<|text|>", "\\\\<s>\\", "", "é𝒳", "[/INST", "<"]
 
 
