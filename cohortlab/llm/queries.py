@@ -5,13 +5,14 @@ Each takes a session and the folder and covers every row and every whole text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import (chat, decontamination, language, licenses, mixing, near_duplicates, personal_data,
-                           quality, site_lines, toxicity)
+from cohortlab.llm import (chat, decontamination, language, licenses, merkle, mixing, near_duplicates, personal_data,
+                           quality, shingle_join, site_lines, token_alignment, toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -134,3 +135,48 @@ def conversation_report(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(whole, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "rewrites_history")
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document's place in a Merkle manifest, and show that changed texts fail.
+
+    In a fifth of the documents, told by a checksum of their id, the text is
+    lower-cased before it is checked against the manifest.
+    """
+    docs = read(spark, data_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(
+        changed & F.col("text").rlike("[A-Z]"), leaf(F.translate("text", upper, upper.lower()))).alias("claimed"))
+    manifest = merkle.build_manifest(rows.withColumn("claimed", F.coalesce("claimed", "leaf")))
+    subroots = manifest.nodes.filter("tree = -1 and level = 0").select(F.col("place").alias("tree"), F.col("digest").alias("subroot"))
+    proven = merkle.prove_rows(manifest.leaves, manifest, claimed="claimed")
+    return proven.join(subroots, "tree").select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
+
+
+def alignment_report(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Align two tokenizers over each document and say how usual its links are in the corpus.
+
+    ``tokenizers`` is the folder of their files, by default what TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = f"{folder}/piece_bpe_32k.model"
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", pieces,
+                                           keep=["doc_id"])
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    counted = token_alignment.count_agreement(digested, len(token_alignment.piece_tokenizer(pieces).tokens))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the group of similar texts that each document belongs to by its least doc_id."""
+    return shingle_join.join_similar(read(spark, data_dir, "documents"), keep=["doc_id"]) \
+        .select("doc_id", "n_shingles", "component_id")

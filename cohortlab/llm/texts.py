@@ -32,15 +32,22 @@ def words(text: bytes | None) -> list[bytes]:
     return fold(text).split()
 
 
+def _split(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = rows or batch.num_rows or 1
+        yield from (batch.slice(at, step) for at in range(0, batch.num_rows, step))
+
+
 def per_text(df: DataFrame, text: str, results: str,
              start: Callable[[], Callable[[list[bytes | None]], Sequence[list]]],
-             keep: Sequence[str] | None = None) -> DataFrame:
+             keep: Sequence[str] | None = None, rows_at_once: int | None = None) -> DataFrame:
     """Add result columns computed from one text column, one output row per input row.
 
     ``start`` runs once in each task and returns the function that turns a
     batch of UTF-8 texts into one list per result column. ``results`` is their
     DDL. ``keep`` names the input columns to carry along (all by default);
-    a result column replaces a kept column of the same name.
+    a result column replaces a kept column of the same name. ``rows_at_once``
+    bounds the texts of a batch, for results much larger than their texts.
     """
     added = StructType.fromDDL(results)
     replaced = {f.name.lower() for f in added}
@@ -57,7 +64,7 @@ def per_text(df: DataFrame, text: str, results: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, types = start(), to_arrow_schema(added).types
-        for batch in batches:
+        for batch in _split(batches, rows_at_once):
             found = work(batch.column(at).cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:n_kept] + [pa.array(v, t) for v, t in zip(found, types, strict=True)],
