@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.texts import Workspace, per_text
+from cohortlab.operators.joins import sized_broadcast
 
 #: An odd number whose powers tell a shingle's places apart.
 _PLACES = 0x9E3779B97F4A7C15
@@ -30,6 +31,8 @@ _PLACES = 0x9E3779B97F4A7C15
 PROBE_COST = 0.0085
 #: Sets of a neighbourhood searched together; more in neighbourhoods of over a thousand.
 SEARCHED_TOGETHER = 64
+#: Tables of two numbers a row are broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 2_000_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -163,14 +166,28 @@ def _links(percent: int):
     return search
 
 
+def _can_link(sets: DataFrame, percent: int) -> DataFrame:
+    """Drop sets of which so many shingles are in no other set of their hood that no link is left."""
+    shingles = sets.select("hood", "set_id", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("hood", "shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")) \
+        .filter("sets = 1").groupBy("hood", "set_id").agg(F.count("*").alias("alone"))
+    return sets.join(alone, ["hood", "set_id"], "left").filter(
+        (F.size("shingles") - F.coalesce("alone", F.lit(0))) * 100 >= F.size("shingles") * percent).drop("alone")
+
+
 def link_sets(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
     """Return links (a, b) that connect all sets as far as their similarity reaches ``percent``.
 
     ``sets`` hold ``hood``, ``set_id`` and ``shingles``; only sets of one hood are
-    compared. Large hoods are cut into parts, and each pair of parts is
-    searched by a group of its own, so that no task gets a whole one.
+    compared. Large hoods first lose the sets that cannot have a link. Then they
+    are cut into parts, and each pair of parts is searched by a group of its
+    own, so that no task gets a whole one.
     """
     sizes = workspace.store(sets.groupBy("hood").agg(F.count("*").alias("n")).filter("n > 1"))
+    large = sizes.filter(F.col("n") > SEARCHED_TOGETHER).select("hood")
+    sets = workspace.store(sets.join(large, "hood", "left_anti").unionByName(
+        _can_link(sets.join(large, "hood", "left_semi"), percent)))
+    sizes = workspace.store(sets.groupBy("hood").agg(F.count("*").alias("n")).filter("n > 1"))
     parts = F.ceil(F.col("n") / F.greatest(F.lit(SEARCHED_TOGETHER), 2 * F.sqrt("n"))).cast("int")
     dealt = sets.join(sizes, "hood").withColumn("parts", parts) \
         .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
@@ -193,7 +210,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     workspace = Workspace(docs.sparkSession)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("n_shingles", "component_id")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{doc_id}`").alias("id"),
-                       F.col(f"`{text}`").alias("body"), F.xxhash64(f"`{text}`").alias("text_hash"))
+                       F.col(f"`{text}`").alias("body"), F.xxhash64(f"`{doc_id}`", f"`{text}`").alias("hash"))
 
     def digest(shingles: np.ndarray) -> str | None:
         return blake2b(shingles.tobytes(), digest_size=16).hexdigest() if len(shingles) else None
@@ -207,22 +224,19 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
         return [[digest(s) for s in found], [s.view(np.int64) for s in found]]
 
     marked = workspace.store(per_text(rows, "body", "n_shingles long, set_id string, keys array<long>", lambda: measure,
-                                      ["row", "id", "text_hash"]))
+                                      ["row", "id", "hash"]))
     sets = workspace.store(marked.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("id").alias("least"), F.min("text_hash").alias("text_hash")))
-    # equal sets have equal keys, so one text of each set will do
-    keyed = marked.join(sets.select("set_id", "text_hash"), ["set_id", "text_hash"], "left_semi") \
-        .select(F.xxhash64("set_id").alias("a"), F.explode("keys").alias("key"))
+        F.min("id").alias("least"), F.min("hash").alias("hash")))
+    keyed = marked.select(F.xxhash64("set_id").alias("a"), F.explode("keys").alias("key"))
     shared = workspace.store(keyed.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last"))
                              .filter("b < last").select("key", "b"))
-    hoods = workspace.store(connected_components(keyed.join(shared, "key").select("a", "b"), workspace))
-    hoods = hoods.select("node", F.col("component").alias("hood"))
-
-    near = workspace.store(sets.join(hoods, F.xxhash64("set_id") == F.col("node")).select("set_id", "text_hash", "hood"))
-    bodies = rows.select("text_hash", "body").join(near.select("text_hash"), "text_hash", "left_semi") \
-        .groupBy("text_hash").agg(F.first("body").alias("body"))
-    arrays = per_text(bodies, "body", "set_id string, shingles array<long>", lambda: read_sets, [])
-    members = workspace.store(arrays.join(near.select("set_id", "hood"), "set_id"))
+    met = keyed.join(sized_broadcast(shared, BROADCAST_ROWS), "key").select("a", "b")
+    hoods = connected_components(met, workspace).select("node", F.col("component").alias("hood"))
+
+    # one text of each set that shares a key, for its shingles
+    near = workspace.store(sets.join(hoods, F.xxhash64("set_id") == F.col("node")).select("hash", "hood"))
+    bodies = rows.select("hash", "body").join(sized_broadcast(near, BROADCAST_ROWS), "hash").dropDuplicates(["hash"])
+    members = workspace.store(per_text(bodies, "body", "set_id string, shingles array<long>", lambda: read_sets, ["hood"]))
     links = workspace.store(link_sets(members, percent, workspace))
 
     linked = connected_components(links, workspace)
