@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT
-from cohortlab.models import forest, lasso, mixed
+from cohortlab.models import forest, lasso, mixed, reasons
 from cohortlab.models import pattern_forest as pf
 from cohortlab.operators import evaluation
-from cohortlab.plans import cleaning, cohort, frames, quality, refresh, reports, score_reports
+from cohortlab.plans import cleaning, cohort, frames, matching, quality, refresh, reports, score_reports, spans
 from cohortlab.plans.build import StudyBuild, write_study_tables
 from cohortlab.session import checkpoint_dir, reliable_checkpoint
 from cohortlab.sources.sinks import write_table
-from cohortlab.sources.tables import SCHOOL_MEASURES, read_table
+from cohortlab.sources.tables import SCHOOL_MEASURES
 from cohortlab.sources.versions import current_version
+from cohortlab.streaming import alerts
 
 
 def _build(spark: SparkSession, data_dir: str) -> StudyBuild:
@@ -41,18 +42,33 @@ def latest_extract_year(student_years: DataFrame) -> int:
     return student_years.agg(F.max("file_year")).first()[0]
 
 
-def merge_extract_into_panel(spark: SparkSession, data_dir: str,
-                             extract_year: int | None = None) -> DataFrame:
-    """Clean the extracts before ``extract_year``, then upsert that extract.
+def merge_extract_into_panel(spark: SparkSession, data_dir: str, extract_year: int | None = None,
+                             table_root: str | None = None) -> DataFrame:
+    """Merge one extract (the latest by default) into the stored clean table and return the table.
 
-    Defaults to the latest extract, so the result equals a clean run over
-    every extract.
+    Only the school years that the extract changes are written. Without a table
+    at ``table_root`` (by default a new folder in the shared checkpoint folder),
+    the earlier extracts make one first. The quarantined rows lie beside it.
     """
-    raw = read_table(spark, f"{data_dir.rstrip('/')}/student_years.parquet", "student_years")
+    raw = _build(spark, data_dir).tables.student_years
     year = extract_year if extract_year is not None else latest_extract_year(raw)
-    existing = cleaning.clean_student_years(raw.where(F.col("file_year") < year))
-    merged = cleaning.merge_extract(existing, raw.where(F.col("file_year") == year))
-    return merged.clean
+    root = table_root or f"{checkpoint_dir(spark)}/student-years-{uuid.uuid4().hex}"
+    if current_version(spark, root) is None:
+        earlier = cleaning.clean_student_years(raw.where(F.col("file_year") < year))
+        cleaning.publish_clean_table(spark, root, earlier, "earlier")
+    cleaning.merge_extract_into_table(spark, root, raw.where(F.col("file_year") == year), f"extract{year}")
+    return cleaning.read_clean_table(spark, root).clean
+
+
+def early_warnings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alerts on students who fall off track or vanish, raised extract by extract from a stream.
+
+    ``root`` keeps the stream's progress and results between calls; by default
+    a new folder in the shared checkpoint folder.
+    """
+    # As a pattern the path may name a single file, which a stream's source otherwise may not be.
+    return alerts.watch_extracts(spark, f"{data_dir.rstrip('/')}/student_years.parque[t]",
+                                 root or f"{checkpoint_dir(spark)}/warnings-{uuid.uuid4().hex}")
 
 
 def clean_college_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +202,31 @@ def time_to_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.time_to_graduation(b.clean, b.cfg)
 
 
+def graduation_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances to have graduated, moved away or left by each year after entry."""
+    b = _build(spark, data_dir)
+    return reports.graduation_chances(b.clean, b.cfg)
+
+
+def school_span_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Students and absence of every school over every span of years.
+
+    Stores one summary per school and year under ``out_dir`` (by default a new
+    folder in the shared checkpoint folder) and answers all spans from those.
+    """
+    path = out_dir or f"{checkpoint_dir(spark)}/school-years-{uuid.uuid4().hex}"
+    summaries = spans.summarize_years(_build(spark, data_dir).clean)
+    write_table(summaries, path, (), "errorifexists")
+    return spans.answer_spans(spark.read.schema(summaries.schema).parquet(path))
+
+
+def shelter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduation of students in a shelter beside that of otherwise similar students."""
+    others = [f for f in frames.LASSO_FEATURES if f != "any_shlt"]
+    return matching.matched_effect(_build(spark, data_dir).lasso_frame, "any_shlt", "graduate", others) \
+        .withColumnsRenamed({"treated": "sheltered", "untreated": "unsheltered"})
+
+
 def days_missed_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.days_missed_per_year(_build(spark, data_dir).clean)
 
@@ -375,6 +416,17 @@ def forest_test_scores(spark: SparkSession, data_dir: str, label: str = "graduat
         "ranycsid", F.col(label).alias("label"), "prob")
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers a test student's graduation probability in the forest."""
+    train, test = _forest_inputs(spark, data_dir)
+    cells = _cells(train, "graduate")
+    students = test.select("ranycsid", *frames.FOREST_FEATURES).distinct()
+    if not len(cells.n):
+        return reasons.no_reasons(students, "ranycsid")
+    fit = _pattern_forest(spark, train, "graduate", cells=cells)
+    return reasons.score_reasons(students, fit, FOREST_SPACE, cells, "ranycsid")
+
+
 def impurity_importance(spark: SparkSession, data_dir: str,
                         label: str = "graduate") -> DataFrame:
     """The 13 features ranked by the forest's total Gini decrease."""

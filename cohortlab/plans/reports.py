@@ -276,6 +276,19 @@ def grade_retention_by_year(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> Dat
     return agg.withColumn("retention_rate", F.col("retained") / F.col("students"))
 
 
+def high_school_careers(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Each student who entered in the lowest high-school grade: entry year, last
+    year, final status, and whether in a shelter in the entry year."""
+    hs = clean.where(F.col("doeglvoct").isin(*cfg.high_school_grades))
+    return hs.groupBy(STUDENT).agg(
+        F.min(F.col("doeglvoct").cast("int")).alias("lowest"), F.min("year").alias("entry_year"),
+        F.max("year").alias("last_year"), F.max_by("agddcatjun", "year").alias("status"),
+        F.min_by("shlflg", "year").alias("_flag")) \
+        .where(F.col("lowest") == min(map(int, cfg.high_school_grades))) \
+        .withColumn("nth_year", F.col("last_year") - F.col("entry_year") + 1) \
+        .withColumn("shelter", F.coalesce((F.col("_flag") > 0).cast("int"), F.lit(0))).drop("_flag", "lowest")
+
+
 def time_to_graduation(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per entry year and last year in high school: students by final status, and
     the cumulative graduation rate of the entry year.
@@ -283,17 +296,13 @@ def time_to_graduation(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
     Counts students who entered in the lowest high-school grade. Students who
     moved away or whose final status is unknown are left out of the rate.
     """
-    hs = clean.where(F.col("doeglvoct").isin(*cfg.high_school_grades))
-    students = hs.groupBy(STUDENT).agg(
-        F.min(F.col("doeglvoct").cast("int")).alias("lowest"), F.min("year").alias("entry_year"),
-        F.max("year").alias("last_year"), F.max_by("agddcatjun", "year").alias("status")) \
-        .where(F.col("lowest") == min(map(int, cfg.high_school_grades)))
+    students = high_school_careers(clean, cfg)
 
     def count(condition):
         return F.count_if(condition).cast("long")
 
     status = F.col("status")
-    per_year = students.groupBy("entry_year", (F.col("last_year") - F.col("entry_year") + 1).alias("nth_year")).agg(
+    per_year = students.groupBy("entry_year", "nth_year").agg(
         F.count(F.lit(1)).alias("students"), count(status == 2).alias("graduated"), count(status == 4).alias("moved"),
         count(status == 1).alias("enrolled"), count(F.coalesce(~status.isin(1, 2, 4), F.lit(True))).alias("other"),
         count(status != 4).alias("_rated"))
@@ -302,3 +311,27 @@ def time_to_graduation(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
     rated = F.sum("_rated").over(entry)
     return per_year.withColumn("cum_grad_rate", F.when(
         rated > 0, F.sum("graduated").over(so_far) / rated)).drop("_rated")
+
+
+def graduation_chances(clean: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Chances to have graduated, moved away or left by each year after entry, with and without shelter.
+
+    Students still enrolled, or whose final status is unknown, count among those
+    at risk up to their last year and say nothing about later ones (Aalen-Johansen
+    estimate). The four chances of a year add up to 1.
+    """
+    students = high_school_careers(clean, cfg)
+    status = F.col("status")
+    per_year = students.groupBy("shelter", "nth_year").agg(
+        F.count(F.lit(1)).alias("_students"), F.count_if(status == 2).alias("graduated"),
+        F.count_if(status == 4).alias("moved"), F.count_if(~status.isin(1, 2, 4)).alias("gone"))
+    years = Window.partitionBy("shelter").orderBy("nth_year")  # a few years each
+    so_far = years.rowsBetween(Window.unboundedPreceding, 0)
+    outcomes = ("graduated", "moved", "gone")
+    left = sum((F.col(c) for c in outcomes), F.lit(0))
+    stay = per_year.withColumn("at_risk", F.sum("_students").over(years.rowsBetween(0, Window.unboundedFollowing))) \
+        .withColumn("p_enrolled", F.product(1 - left / F.col("at_risk")).over(so_far)) \
+        .withColumn("_before", F.lag("p_enrolled", 1, 1.0).over(years))
+    return stay.select("shelter", "nth_year", "at_risk", *outcomes, *[
+        F.sum(F.col(c) / F.col("at_risk") * F.col("_before")).over(so_far).alias(f"p_{c}")
+        for c in outcomes], "p_enrolled")
