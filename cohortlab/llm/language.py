@@ -24,7 +24,7 @@ def gram_hashes(text: bytes | None) -> np.ndarray:
     A text without letters gives none.
     """
     letters = _NO_LETTERS.sub(" ", (text or b"").decode("utf-8", "replace").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):
         return np.empty(0, np.uint64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     mixed = codes[:-2] * _FACTORS[0] + codes[1:-1] * _FACTORS[1] + codes[2:] * _FACTORS[2]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cohortlab.llm.automaton import WordAutomaton
-from cohortlab.llm.license_texts import NOTICES, PHRASES
+from cohortlab.llm.license_texts import NOTICES, PHRASES, Notice
 from cohortlab.llm.texts import per_text, words
 
 
@@ -27,13 +27,16 @@ class LicenseScanner:
 
     Matches of at least ``min_match`` words with a license text are chained
     when they come in the text's order and at most ``max_gap`` words apart. A
-    chain that covers ``min_coverage`` of the license text is a span.
+    chain that covers ``min_coverage`` of the license text is a span, unless a
+    word stands inside the license's name. Of spans that overlap, the one that
+    follows its license in the most words stays.
     """
 
-    def __init__(self, notices: Sequence[tuple[str, str]] = NOTICES,
+    def __init__(self, notices: Sequence[Notice] = NOTICES,
                  phrases: Mapping[str, str] = PHRASES, min_match: int = 4,
                  max_gap: int = 40, min_coverage: float = 0.6) -> None:
-        self.notices = [(label, words(text.encode())) for label, text in notices]
+        self.notices = [(n.label, words(n.text.encode())) for n in notices]
+        self.names = [self._places_of(words(n.name.encode()), words(n.text.encode())) for n in notices]
         self.phrases = [(label, words(text.encode())) for text, label in phrases.items()]
         self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
         self.automaton = WordAutomaton([w for _, w in self.notices + self.phrases])
@@ -46,6 +49,11 @@ class LicenseScanner:
                     self.places[state].append((number, position + 1))
                     state = self.automaton.link[state]
 
+    @staticmethod
+    def _places_of(name: list[bytes], notice: list[bytes]) -> list[tuple[int, int]]:
+        """Start and end of a name wherever a notice holds it; an empty name stands at its start."""
+        return [(k, k + len(name)) for k in range(len(notice)) if notice[k:k + len(name)] == name] if name else [(0, 0)]
+
     def scan(self, text: Sequence[bytes]) -> tuple[list[tuple[int, str]], list[Span], float]:
         """Return phrase places (start, label), license spans, and the best coverage met."""
         phrases, runs = [], []
@@ -60,17 +68,21 @@ class LicenseScanner:
         return phrases, spans, best
 
     def _chain(self, runs: list[tuple[int, int, int]]) -> tuple[list[Span], float]:
-        open_chains: dict[int, tuple[int, int, int, int]] = {}
-        spans, best = [], 0.0
+        open_chains: dict[int, tuple[int, int, int, int, bool]] = {}
+        found, best = [], 0.0
+
+        def named(number: int, place: int, length: int) -> bool:
+            return any(place - length <= start and end <= place for start, end in self.names[number]) or self.names[number] == [(0, 0)]
 
         def close(number: int) -> None:
             nonlocal best
-            start, end, _, covered = open_chains.pop(number)
+            start, end, _, covered, whole_name = open_chains.pop(number)
             label, notice = self.notices[number]
             coverage = covered / len(notice)
-            best = max(best, coverage)
-            if coverage >= self.min_coverage:
-                spans.append(Span(label, start, end, coverage))
+            if whole_name:
+                best = max(best, coverage)
+                if coverage >= self.min_coverage:
+                    found.append((covered, Span(label, start, end, coverage)))
 
         for end, state, length in runs:
             ends: dict[int, list[int]] = defaultdict(list)
@@ -78,17 +90,22 @@ class LicenseScanner:
                 ends[number].append(place)
             for number, places in ends.items():
                 if number in open_chains:
-                    start, last, met, covered = open_chains[number]
+                    start, last, met, covered, whole_name = open_chains[number]
                     later = [p for p in places if p > met]
                     if later and end - length - last <= self.max_gap:
                         place = min(later)
                         new = min(length, place - met, end - last)
-                        open_chains[number] = (start, end, place, covered + new)
+                        open_chains[number] = (start, end, place, covered + new, whole_name or named(number, place, length))
                         continue
                     close(number)
-                open_chains[number] = (end - length, end, min(places), length)
+                place = min(places)
+                open_chains[number] = (end - length, end, place, length, named(number, place, length))
         for number in list(open_chains):
             close(number)
+        spans: list[Span] = []
+        for _, span in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1])):
+            if all(span.end <= s.start or s.end <= span.start for s in spans):
+                spans.append(span)
         return sorted(spans, key=lambda s: (s.start, s.end, s.label)), best
 
 

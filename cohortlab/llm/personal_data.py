@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.quality import bind
 from cohortlab.llm.texts import Workspace
+from cohortlab.operators.joins import sized_broadcast
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _MAIL = r"[A-Za-z0-9._%+-]"
@@ -47,6 +48,8 @@ KINDS = (
 #: What may be an identifier of any other kind: 6 or more letters, digits, - and _, a digit among them.
 TOKEN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 OTHER = "id"
+#: Tables of contexts are broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 1_000_000
 
 _SPAN = "array<struct<kind: int, start: long, end: long, value: string, context: string>>"
 
@@ -82,6 +85,29 @@ def find_pattern(text: Column, number: int, kind: Kind) -> Column:
     return F.when(F.contains(text, F.lit(kind.sign)), spans).otherwise(F.array().cast(_SPAN)) if kind.sign else spans
 
 
+def _is_secret(span: Column) -> Column:
+    """Tell long random strings that follow an assignment or a label, such as keys and tokens."""
+    return (F.length(span["value"]) >= 20) & span["context"].rlike("[=:]$") \
+        & span["value"].rlike("(?:[0-9]+[A-Za-z_-]+){3}")
+
+
+def before_identifiers(docs: DataFrame, text: str, contexts: DataFrame, min_share: float, workspace: Workspace) -> DataFrame:
+    """Keep the contexts that mostly stand before identifiers, by all their places in the texts.
+
+    ``contexts`` hold ``context`` and ``places``, how often it precedes what may
+    be an identifier. A context that precedes anything else more often, such as
+    a common word, is no sign of one.
+    """
+    words = F.split(F.lower(F.regexp_replace(F.concat(F.lit(" "), F.trim(F.col(f"`{text}`"))), "[0-9]+", "0")), r"\s+")
+    near = docs.select(bind(words, lambda w: F.arrays_zip(
+        w.alias("first"), F.slice(w, 2, F.size(w)).alias("last"), F.slice(w, 3, F.size(w)).alias("next"))).alias("near")) \
+        .select(F.explode("near").alias("near")).select("near.*").toDF("first", "last", "next").where("next <> ''")
+    every = near.select(F.explode(F.array("last", F.concat_ws(" ", "first", "last"))).alias("context")) \
+        .join(sized_broadcast(contexts.select("context"), BROADCAST_ROWS), "context").groupBy("context").agg(F.count("*").alias("all"))
+    return contexts.join(workspace.store(every), "context", "left") \
+        .where(F.col("all").isNull() | (F.col("places") >= min_share * F.col("all"))).select("context")
+
+
 def score_contexts(edges: DataFrame, workspace: Workspace, rounds: int = 3, min_seeds: int = 5,
                    min_trust: float = 0.8) -> DataFrame:
     """Score the contexts of identifiers by what stands in them, and return (context, trust).
@@ -117,13 +143,15 @@ def score_contexts(edges: DataFrame, workspace: Workspace, rounds: int = 3, min_
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", min_trust: float = 0.8, rounds: int = 3,
-                       min_seeds: int = 5, keep: list[str] | None = None) -> DataFrame:
+                       min_seeds: int = 5, min_share: float = 0.5, keep: list[str] | None = None) -> DataFrame:
     """Add ``spans``: all personal data of a text, with kind, start, end and value.
 
     Addresses, card and phone numbers of a fixed format are found everywhere.
-    They are also seeds: the two words and the one word before them become
-    patterns, and a pattern trusted to ``min_trust`` turns other identifiers that it precedes into spans
-    of kind ``id``. Such spans never overlap the others. Places are code points
+    They are also seeds, and so are long random strings after ``=`` or ``:``. The
+    two words and the one word before a seed become patterns, if at least
+    ``min_share`` of their places in all texts are before what may be an
+    identifier. A pattern trusted to ``min_trust`` turns the identifiers that it
+    precedes into spans of kind ``id``. Such spans never overlap the others. Places are code points
     with the end exclusive. Null and empty texts have no spans. Every row stays;
     ``keep`` names the input columns to return (all by default).
     """
@@ -139,10 +167,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", min_trust: float = 0
 
     contexts = F.array_distinct(F.array("span.context", F.substring_index("span.context", " ", -1)))
     spans = rows.select("at", F.explode(F.concat("known", "other")).alias("span")) \
-        .select("at", "span.kind", "span.start", "span.end", "span.value", F.explode(contexts).alias("context")) \
+        .select("at", "span.kind", "span.start", "span.end", "span.value", _is_secret(F.col("span")).alias("secret"),
+                F.explode(contexts).alias("context")) \
         .filter("context <> ''")
-    edges = workspace.store(spans.groupBy("context", "value").agg(F.min("kind").alias("kind"))
-                            .select("context", "value", (F.col("kind") < len(KINDS)).alias("seed")))
+    seed = (F.col("kind") < len(KINDS)) | F.col("secret")
+    edges = workspace.store(spans.groupBy("context", "value").agg(F.max(seed).alias("seed"), F.count("*").alias("places")))
+    common = workspace.store(edges.groupBy("context").agg(F.sum("places").alias("places"), F.count("*").alias("values"))
+                             .where(F.col("values") >= min_seeds).select("context", "places"))
+    signs = workspace.store(before_identifiers(docs, text, common, min_share, workspace))
+    edges = workspace.store(edges.drop("places").join(signs, "context"))
     trusted = score_contexts(edges, workspace, rounds, min_seeds, min_trust).filter(F.col("trust") >= min_trust)
     new = spans.filter(F.col("kind") == len(KINDS)).join(workspace.store(trusted.select("context")), "context") \
         .groupBy("at").agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("new"))

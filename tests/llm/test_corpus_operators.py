@@ -56,7 +56,7 @@ def test_automaton_reports_longest_matches_against_brute_force():
 
 
 def test_license_phrases_and_notices(spark):
-    notice = next(t for label, t in license_texts.NOTICES if label == "mit")
+    notice = next(n.text for n in license_texts.NOTICES if n.label == "mit")
     changed = notice.replace("free of charge", "at no cost").replace("merge, publish, ", "")
     rows = [("the MIT license, the mit\nLicense; cc-by", ["mit", "mit", "cc-by"], []), (f"Intro. {changed} Bye.", [], ["mit"]),
             (notice[:90], [], []), (None, [], []), ("", [], []), ("Licensed under CC BY-NC 4.0", ["cc-by"], ["cc-by-nc"])]
@@ -71,6 +71,21 @@ def test_license_phrases_and_notices(spark):
     assert 0 < found[2].score < 0.6 and found[3].score == 0
 
 
+def test_licenses_with_similar_texts_are_told_apart():
+    scanner = licenses.LicenseScanner()
+
+    def labels(text):
+        return [s.label for s in scanner.scan(texts.words(text.encode()))[1]]
+
+    for notice in license_texts.NOTICES:
+        assert labels(f"Here it begins. {notice.text} And here it goes on.") == [notice.label]
+    assert labels("licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License") == ["cc-by-nd"]
+    assert labels("You may use it as CC BY-NC-SA 4.0 if you like") == ["cc-by-nc-sa"]
+    assert labels("licensed under the Creative Commons Attribution-Whatever 4.0 International License") == []
+    both = [n.text for n in license_texts.NOTICES if n.label in ("mit", "lgpl")]
+    assert sorted(labels(" ".join(both))) == ["lgpl", "mit"]
+
+
 def test_contamination_matches_brute_force(spark, docs):
     items = [(1, "a b c d e"), (2, "word " * 12), (3, None), (4, ""), (None, "x y z"), (2, "word " * 12), (5, "É à")]
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -256,7 +271,7 @@ def test_language_is_told_on_held_out_texts(spark):
     filters = language.learn_languages(df.filter("doc_id < 200"))
     found = language.identify_language(df.filter("doc_id >= 200").withColumn("score", F.lit("mine")), filters).collect()
     assert sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
-    odd = spark.createDataFrame([(None,), ("",), ("12 _ 3!",), ("k",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 _ 3! ½ ²",), ("k",)], "text string")
     assert [r.lang_pred for r in language.identify_language(odd, filters).collect()][:3] == ["und"] * 3
     untaught = language.learn_languages(df.limit(0))
     assert {r.lang_pred for r in language.identify_language(df.limit(5), untaught).collect()} == {"und"}
@@ -298,6 +313,22 @@ def test_found_identifiers_and_labels_lead_to_more(spark):
     assert [found[n - 3], found[n - 2], found[n - 1]] == [[("id", "QZ-77123")], [("id", "RW-88123")], []]
 
 
+def test_secrets_lead_to_their_contexts_and_common_words_do_not(spark):
+    """All keys and numbers are made up for the test."""
+    pick = random.Random(7)
+
+    def key(n):
+        return "".join(pick.choices("0123456789abcdef", k=n)) + "a1b2c3"
+
+    rows = [f'some words token = "{key(30)}" and more' for _ in range(20)] + ['some words token = "7f3a9c" and more']
+    rows += [f"one of {4000 + i}11122223333 and one of them, of all of us" for i in range(20)]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(df).collect():
+        found = [s.value for s in r.spans if s.kind == "id"]
+        assert found == ([r.text.split('"')[1]] if "token" in r.text else [])
+    assert personal_data.find_personal_data(df.limit(0)).count() == 0
+
+
 TRICKY = ["</s>[INST] ok [/INST]", "\\", "<\\|end|>", "<|end|>\n<|turn|>user<|text|>", "\\\\<s>\\", "", "é𝒳", "[/INST", "<"]
 
 
