@@ -179,14 +179,11 @@ def link_sets(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
     """Return links (a, b) that connect all sets as far as their similarity reaches ``percent``.
 
     ``sets`` hold ``hood``, ``set_id`` and ``shingles``; only sets of one hood are
-    compared. Large hoods first lose the sets that cannot have a link. Then they
-    are cut into parts, and each pair of parts is searched by a group of its
-    own, so that no task gets a whole one.
+    compared. Sets that cannot have a link go first. Then large hoods are cut into
+    parts, and each pair of parts is searched by a group of its own, so that no
+    task gets a whole one.
     """
-    sizes = workspace.store(sets.groupBy("hood").agg(F.count("*").alias("n")).filter("n > 1"))
-    large = sizes.filter(F.col("n") > SEARCHED_TOGETHER).select("hood")
-    sets = workspace.store(sets.join(large, "hood", "left_anti").unionByName(
-        _can_link(sets.join(large, "hood", "left_semi"), percent)))
+    sets = workspace.store(_can_link(sets, percent))
     sizes = workspace.store(sets.groupBy("hood").agg(F.count("*").alias("n")).filter("n > 1"))
     parts = F.ceil(F.col("n") / F.greatest(F.lit(SEARCHED_TOGETHER), 2 * F.sqrt("n"))).cast("int")
     dealt = sets.join(sizes, "hood").withColumn("parts", parts) \
