@@ -623,18 +623,25 @@ def quarantined_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports on the fitted models -----------------------------------------------------
 
-def _selected_lasso(train: DataFrame) -> dict[str, float]:
-    """Coefficients of the cross-validated lasso at its selected penalty."""
+def _selected_lasso(train: DataFrame) -> dict[str, float] | None:
+    """Coefficients of the cross-validated lasso at its selected penalty; None without training rows."""
+    if train.isEmpty():
+        return None
     fit = lasso.fit_lasso(train, frames.LASSO_FEATURES, "graduate", "ranycsid")
     return fit.coefficients(lasso.select_lambda_1se(fit))
 
 
+def _with_chance(rows: DataFrame, coefs: dict[str, float] | None) -> DataFrame:
+    """Add the probability ``prob``, which is NULL without a model."""
+    return lasso.score_logistic(rows, coefs) if coefs else rows.withColumn("prob", F.lit(None).cast("double"))
+
+
 def school_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graduates per school beside the number predicted from the students' own features."""
     b = _build(spark, data_dir)
     frame = reliable_checkpoint(frames.lasso_frame(b.features, b.cfg, carry=["mod_sch"]))
     coefs = _selected_lasso(frame.where(F.col("split") == "train"))
-    return score_reports.school_effects(lasso.score_logistic(frame, coefs))
+    return score_reports.school_effects(_with_chance(frame, coefs))
 
 
 def score_audit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -642,7 +649,7 @@ def score_audit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = reliable_checkpoint(_build(spark, data_dir).lasso_frame)
     coefs = _selected_lasso(frame.where(F.col("split") == "train"))
     test = frame.where(F.col("split") == "test")
-    return score_reports.score_audit_by_group(lasso.score_logistic(test, coefs))
+    return score_reports.score_audit_by_group(_with_chance(test, coefs))
 
 
 def score_enrolled_students(spark: SparkSession, data_dir: str,
@@ -659,20 +666,28 @@ def score_enrolled_students(spark: SparkSession, data_dir: str,
     enrolled = cohort.enrolled_students(b.clean, year, b.cfg).withColumns(frames.binarize_codes(b.cfg))
     known = enrolled.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(means[f]))
                                   for f in frames.LASSO_FEATURES})
-    return lasso.score_logistic(known, coefs).select(
+    return _with_chance(known, coefs).select(
         "ranycsid", "current.grade", "current.dbnjun", "frsh", "av_per_miss", "prob")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attendance, lasso, mixed lasso and forest on the test students that all of them can score."""
+    """Attendance, lasso, mixed lasso and forest on the test students that all of them can score.
+
+    Where a model has no training rows, that is nobody.
+    """
     b = _build(spark, data_dir)
     b.school_rows = reliable_checkpoint(b.school_rows)
     students = reliable_checkpoint(frames.lasso_frame(b.school_rows, b.cfg))
-    coefs = _selected_lasso(students.where(F.col("split") == "train"))
     mixed_rows = reliable_checkpoint(b.mixed_frame)
+    forest_rows = reliable_checkpoint(b.forest_frame)
+    scores = {"attendance": F.lit(1.0) - F.col("av_per_miss"), "l1_logistic": F.col("l1_logistic"),
+              "mixed": F.col("mixed"), "forest": F.col("forest")}
+    if any(rows.where(F.col("split") == "train").isEmpty() for rows in (students, mixed_rows, forest_rows)):
+        nobody = spark.createDataFrame([], ", ".join(f"{c} double" for c in ("graduate", "av_per_miss", *list(scores)[1:])))
+        return score_reports.compare_models(nobody, scores, ["attendance"])
+    coefs = _selected_lasso(students.where(F.col("split") == "train"))
     mixed_fit = mixed.fit_mixed_lasso(mixed_rows.where(F.col("split") == "train"), MIXED_FEATURES,
                                       "graduate", "mod_sch", MIXED_PENALTY)
-    forest_rows = reliable_checkpoint(b.forest_frame)
     forest_model = _pattern_forest(spark, forest_rows.where(F.col("split") == "train"), "graduate")
 
     def test(rows: DataFrame) -> DataFrame:
@@ -682,10 +697,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     by_forest = forest.pattern_scores(
         forest_model, test(forest_rows).select("ranycsid", *frames.FOREST_FEATURES).distinct(), FOREST_SPACE)
     by_mixed = mixed.score_mixed(test(mixed_rows), mixed_fit, "mod_sch")
-    scored = (lasso.score_logistic(test(students), coefs)
+    scored = (_with_chance(test(students), coefs)
               .select("ranycsid", "graduate", "av_per_miss", F.col("prob").alias("l1_logistic"))
               .join(by_mixed.select("ranycsid", F.col("prob").alias("mixed")), "ranycsid")
               .join(by_forest.select("ranycsid", F.col("prob").alias("forest")), "ranycsid"))
-    scores = {"attendance": F.lit(1.0) - F.col("av_per_miss"), "l1_logistic": F.col("l1_logistic"),
-              "mixed": F.col("mixed"), "forest": F.col("forest")}
     return score_reports.compare_models(reliable_checkpoint(scored), scores, ["attendance"])

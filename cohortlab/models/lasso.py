@@ -139,6 +139,8 @@ def fit_lasso(frame: DataFrame, features: Sequence[str], label: str, key: str,
               cross_validate: bool = True) -> LassoFit:
     """Fit the full-data path and, optionally, every fold's path on the same grid."""
     data = prepare(frame, features, label, key, n_folds)
+    if data.isEmpty():
+        raise ValueError("there are no training rows")
     moments = fold_moments(data, features, label, n_folds)
     lams = lambda_grid(lambda_max(moments), steps, min_ratio)
     folds = [-1] + (list(range(n_folds)) if cross_validate else [])

@@ -101,6 +101,8 @@ def fit_mixed_lasso(frame: DataFrame, features: Sequence[str], label: str, group
     stats = data.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
                      *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)],
                      F.avg(label).alias("ybar")).first()
+    if stats["ybar"] is None:
+        raise ValueError("there are no training rows")
     p = len(features)
     mean = np.array([stats[f"m{i}"] for i in range(p)], dtype=float)
     std = np.array([stats[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
