@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT
-from cohortlab.models import forest, lasso, mixed, reasons
+from cohortlab.models import forest, imputation, lasso, mixed, reasons
 from cohortlab.models import pattern_forest as pf
 from cohortlab.operators import evaluation
-from cohortlab.plans import cleaning, cohort, frames, matching, quality, refresh, reports, score_reports, spans
+from cohortlab.plans import cleaning, cohort, disclosure, frames, matching, quality, refresh, reports, score_reports, spans
 from cohortlab.plans.build import StudyBuild, write_study_tables
 from cohortlab.session import checkpoint_dir, reliable_checkpoint
 from cohortlab.sources.sinks import write_table
@@ -227,6 +227,18 @@ def shelter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnsRenamed({"treated": "sheltered", "untreated": "unsheltered"})
 
 
+def releasable_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students and graduates by school and ethnic group, without what would reveal a small group."""
+    return disclosure.releasable_outcomes(_build(spark, data_dir).features)
+
+
+def imputed_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of graduation on all training students, whose unknown values are filled 20 times."""
+    b = _build(spark, data_dir)
+    rows = frames.coded_students(b.features, b.cfg).where(F.col("split") == "train")
+    return imputation.pooled_logistic(reliable_checkpoint(rows), frames.LASSO_FEATURES, "graduate", "ranycsid")
+
+
 def days_missed_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.days_missed_per_year(_build(spark, data_dir).clean)
 

@@ -51,15 +51,19 @@ def _complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 
 
+def coded_students(features: DataFrame, cfg: StudyConfig = DEFAULT, carry: Sequence[str] = ()) -> DataFrame:
+    """All students with the lasso's features, binary language and birthplace, and their split."""
+    coded = features.withColumns({**binarize_codes(cfg), "split": split_column(cfg)})
+    return coded.select(STUDENT, "split", "graduate", "frsh", *LASSO_FEATURES, *carry)
+
+
 def lasso_frame(features: DataFrame, cfg: StudyConfig = DEFAULT,
                 carry: Sequence[str] = ()) -> DataFrame:
     """Complete-case student frame with binary language and birthplace, split by cohort.
 
     Columns in ``carry`` are passed along and may be NULL.
     """
-    coded = features.withColumns({**binarize_codes(cfg), "split": split_column(cfg)})
-    out = coded.select(STUDENT, "split", "graduate", "frsh", *LASSO_FEATURES, *carry)
-    out = _complete(out, ["graduate", "frsh", *LASSO_FEATURES])
+    out = _complete(coded_students(features, cfg, carry), ["graduate", "frsh", *LASSO_FEATURES])
     return out.where(F.col("split").isin("train", "test")).drop("frsh")
 
 
