@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.automaton import WordAutomaton
-from cohortlab.llm.texts import fold, per_text, words
+from cohortlab.llm.texts import Workspace, fold, per_text, words
 
 #: Item words that one automaton holds at most (about 100 MB in a worker).
 MAX_PART_WORDS = 200_000
 
+#: A word, as :func:`cohortlab.llm.texts.words` takes it, for Spark's own functions.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+RANGES = "array<struct<start: long, end: long>>"
+
 
 class ItemMatcher:
     """Finds runs of ``window`` item words, and whole items that are shorter."""
@@ -78,40 +83,82 @@ def cut_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _searcher(items: DataFrame, item_id: str, item_text: str, window: int, part_words: int):
-    """Return the function that a task calls for its own search through all items.
+def _item_parts(items: DataFrame, item_id: str, item_text: str, window: int,
+                part_words: int) -> tuple[DataFrame, int]:
+    """Deal the items (``name``, ``item``) into parts of at most ``part_words`` words; return them and their number.
 
-    The items are read in parts of about ``part_words`` words, one automaton
-    each. A task that has several parts builds one at a time.
+    A longer item is cut into pieces that overlap by ``window`` - 1 words, so
+    that each of its windows stands in one of them.
     """
-    items = items.select(F.col(item_id).cast("string").alias("name"),
-                         F.col(item_text).alias("item")).filter("item is not null")
-    total = items.agg(F.sum(F.size(F.split("item", r"\W+")))).first()[0]
-    n_parts = -(-(total or 0) // part_words)
-    part = F.pmod(F.xxhash64("name", "item"), F.lit(max(n_parts, 1)))
-    shared = [items.sparkSession.sparkContext.broadcast(
-        [(r.name, r.item.encode()) for r in items.filter(part == k).distinct().collect()])
-        for k in range(n_parts)]
+    step = max(part_words // 4, 1)
+    named = items.select(F.col(item_id).cast("string").alias("name"),
+                         F.regexp_extract_all(F.col(item_text), F.lit(WORD), F.lit(0)).alias("words")) \
+        .filter("size(words) > 0").distinct()
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)), F.lit(step))
+    pieces = Workspace(items.sparkSession).store(
+        named.select("name", "words", F.explode(starts).alias("at"))
+        .select("name", F.slice("words", F.col("at") + 1, step + window - 1).alias("words"))
+        .select("name", F.size("words").alias("n"), F.array_join("words", " ").alias("item")))
+    n_parts = -(-(pieces.agg(F.sum("n")).first()[0] or 0) // part_words)
+    while n_parts:
+        parts = pieces.withColumn("part", F.pmod(F.xxhash64("name", "item"), F.lit(n_parts)))
+        largest = parts.groupBy("part").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+        if largest <= max(part_words, step + window - 1):
+            return parts, n_parts
+        n_parts *= 2
+    return pieces.withColumn("part", F.lit(0)), 0
+
+
+def _searcher(parts: DataFrame, part: int, window: int):
+    """Return the function that a task calls once for its own search through one part of the items."""
+    shared = parts.sparkSession.sparkContext.broadcast(
+        [(r.name, r.item.encode()) for r in parts.filter(F.col("part") == part).collect()])
 
     def start():
-        only = ItemMatcher(shared[0].value, window) if len(shared) == 1 else None
+        matcher = ItemMatcher(shared.value, window)
 
         def search(texts):
             """Yield each text's number of words, merged hit ranges and names of items met."""
-            split = [words(value) for value in texts]
-            found = [([], set()) for _ in texts]
-            for one in shared:
-                matcher = only or ItemMatcher(one.value, window)
-                for text_words, (ranges, met) in zip(split, found, strict=True):
-                    more, names = matcher.find(text_words)
-                    ranges += more
-                    met |= names
-            for text_words, (ranges, met) in zip(split, found, strict=True):
+            for value in texts:
+                text_words = words(value)
+                ranges, met = matcher.find(text_words)
                 yield len(text_words), merge_ranges(ranges), sorted(met - {None})
         return search
     return start
 
 
+def _find(docs: DataFrame, text: str, searcher, keep: Sequence[str] | None) -> DataFrame:
+    def start():
+        search = searcher()
+
+        def work(texts):
+            found = list(search(texts))
+            return [[n for n, _, _ in found],
+                    [[dict(start=a, end=b) for a, b in ranges] for _, ranges, _ in found],
+                    [names for _, _, names in found]]
+        return work
+
+    return per_text(docs, text, f"n_words long, hits {RANGES}, items array<string>", start, keep)
+
+
+def _find_in_parts(docs: DataFrame, text: str, parts: DataFrame, n_parts: int, window: int,
+                   keep: Sequence[str] | None) -> DataFrame:
+    """Search for one part of the items after the other; each part's hits are stored and then merged by row."""
+    workspace = Workspace(docs.sparkSession)
+    rows = workspace.store(docs.withColumn("__row", F.monotonically_increasing_id()))
+    hits = [workspace.store(_find(rows, text, _searcher(parts, part, window), ["__row"]).filter("size(hits) > 0"))
+            for part in range(n_parts)]
+    merged = reduce(DataFrame.union, hits).groupBy("__row").agg(
+        F.flatten(F.collect_list("hits")).alias("__hits"), F.flatten(F.collect_list("items")).alias("__items"))
+    merge = F.udf(lambda ranges: merge_ranges([(r["start"], r["end"]) for r in ranges]), RANGES)
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("n_words", "hits", "items")]
+    return rows.join(merged.withColumn("__hits", merge("__hits")), "__row", "left").select(
+        *[F.col(f"`{c}`") for c in kept],
+        F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("__hits", F.array().cast(RANGES)).alias("hits"),
+        F.array_sort(F.array_distinct(F.coalesce("__items", F.array().cast("array<string>")))).alias("items"))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
                        item_id: str = "item_id", item_text: str = "text", window: int = 10,
                        keep: Sequence[str] | None = None,
@@ -122,21 +169,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
     ``hits`` (merged word ranges, end exclusive) and ``items`` (sorted distinct
     ids, as strings, of the items met). Null and empty texts have no words. An
     item without id marks words but is not named; empty items match nothing.
-    """
-    searcher = _searcher(items, item_id, item_text, window, part_words)
 
-    def start():
-        search = searcher()
-
-        def work(texts):
-            found = list(search(texts))
-            return [[n for n, _, _ in found],
-                    [[dict(start=a, end=b) for a, b in ranges] for _, ranges, _ in found],
-                    [names for _, _, names in found]]
-        return work
-
-    return per_text(docs, text, "n_words long, hits array<struct<start: long, end: long>>, "
-                    "items array<string>", start, keep)
+    The items are searched for in parts of at most ``part_words`` words, one
+    after the other, so neither a task nor the driver holds more than one part.
+    """
+    parts, n_parts = _item_parts(items, item_id, item_text, window, part_words)
+    if n_parts > 1:
+        return _find_in_parts(docs, text, parts, n_parts, window, keep)
+    return _find(docs, text, _searcher(parts, 0, window), keep)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text",
@@ -148,7 +188,16 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text",
     document goes when more than ``max_coverage`` of its words are hit. All
     other rows stay, with the input's columns; null and empty texts stay as they are.
     """
-    searcher = _searcher(items, item_id, item_text, window, part_words)
+    parts, n_parts = _item_parts(items, item_id, item_text, window, part_words)
+    if n_parts > 1:
+        rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+        found = _find_in_parts(rows, "text", parts, n_parts, window, None)
+        n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+        cut = F.udf(lambda value, ranges: cut_words(value.encode(), [(r["start"], r["end"]) for r in ranges]).decode()
+                    if ranges else value)
+        return found.filter(n_hit <= max_coverage * F.col("n_words")).select(
+            *[cut("text", "hits").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
+    searcher = _searcher(parts, 0, window)
 
     def start():
         search = searcher()

@@ -17,8 +17,8 @@ def _lines(text: Column) -> Column:
 
 
 def _digest(line: Column) -> Column:
-    """Identify a line, white space at its ends aside."""
-    return F.unhex(F.md5(F.regexp_replace(line, r"^\s+|\s+$", "")))
+    """Identify a line, white space at its ends aside. Spark looks strings up by hash, but not binaries."""
+    return F.md5(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
 def _sketch(text: Column) -> Column:
@@ -36,6 +36,7 @@ def _distinct_pages(pages: DataFrame, workspace: Workspace, min_alike: float = 0
     ``min_alike`` of its sketch in common with a model counts as that page.
     """
     lines = F.array_distinct(F.transform(F.filter(_lines(F.col("body")), lambda x: x.rlike(r"\S")), _digest))
+    lines = F.transform(lines, F.unhex)
     texts = workspace.store(pages.select("site", _sketch(F.col("body")).alias("sketch"), lines.alias("lines"))
                             .withColumn("id", F.xxhash64("sketch")).dropDuplicates(["site", "id"]))
     leads = texts.select("site", "id", F.explode(F.slice("sketch", 1, LEADS)).alias("lead"))
@@ -75,14 +76,16 @@ def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str =
         .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
     frequent = counts.join(totals, "site").filter(F.col("n") > max_share * F.col("n_pages")) \
-        .groupBy("site").agg(F.collect_list("line").alias("__frequent"))
+        .groupBy("site").agg(F.collect_list(F.lower(F.hex("line"))).alias("__frequent"))
     frequent = workspace.store(frequent)
 
     kept = [c for c in docs.columns if not count or c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], site.alias("__site")) \
         .join(frequent.withColumnRenamed("site", "__site"), "__site", "left")
-    rest = F.when(F.col("__frequent").isNull(), _lines(body)).otherwise(
-        F.filter(_lines(body), lambda x: ~F.array_contains("__frequent", _digest(x))))
+    own = F.array_intersect(F.transform(_lines(body), _digest), F.col("__frequent"))
+    rest = F.when(F.col("__frequent").isNull(), _lines(body)).otherwise(bind(own, lambda found: F.when(
+        F.size(found) == 0, _lines(body)).otherwise(
+            F.filter(_lines(body), lambda x: ~F.array_contains(found, _digest(x))))))
     cleaned = joined.withColumn("__rest", rest)
     n_lines = F.size(_lines(body))
     counts = [F.when(body.isNull(), 0).otherwise(n_lines).alias("n_lines"),

@@ -98,12 +98,26 @@ def test_contamination_matches_brute_force(spark, docs):
     assert none.filter("size(hits) > 0").count() == 0
 
 
-def test_decontamination_cuts_passages_and_keeps_clean_rows(spark):
+def test_benchmark_parts_hold_few_words_in_any_script(spark):
+    long_item = " ".join(f"слово{k}" for k in range(500))
+    bench = spark.createDataFrame([(1, long_item), (2, "short one"), (3, "..."), (4, None)], "item_id long, text string")
+    parts, n_parts = decontamination._item_parts(bench, "item_id", "text", 10, 100)
+    sizes = [r[0] for r in parts.groupBy("part").agg({"n": "sum"}).select("sum(n)").collect()]
+    assert n_parts >= 5 and max(sizes) <= 100
+    texts_ = [(k, " ".join(long_item.split()[k:k + n])) for k, n in ((0, 9), (15, 10), (24, 10), (120, 300), (490, 10), (491, 9))]
+    found = decontamination.find_contamination(spark.createDataFrame(texts_, "doc_id long, text string"), bench, part_words=100)
+    assert {r.doc_id: [(h.start, h.end) for h in r.hits] for r in found.collect()} == {
+        0: [], 15: [(0, 10)], 24: [(0, 10)], 120: [(0, 300)], 490: [(0, 10)], 491: []}
+
+
+@pytest.mark.parametrize("part_words", [200_000, 4])
+def test_decontamination_cuts_passages_and_keeps_clean_rows(spark, part_words):
     item = "one two three four five six seven eight nine ten eleven"
     rows = [(1, f"Before it, {item}! After it come a good many other words, more than were cut here.", "kept"),
             (2, item, "kept"), (3, "clean", "kept"), (4, None, "kept"), (5, "", "kept")]
     df = spark.createDataFrame(rows, "doc_id long, text string, hits string")
-    out = decontamination.decontaminate(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    out = decontamination.decontaminate(df, spark.createDataFrame([(1, item)], "item_id long, text string"),
+                                        part_words=part_words)
     assert out.columns == df.columns
     assert {r.doc_id: (r.text, r.hits) for r in out.collect()} == {
         1: ("Before it, ! After it come a good many other words, more than were cut here.", "kept"),
