@@ -1,4 +1,4 @@
-"""Feature preparation: standardisation, category levels, cohort split, assembly.
+"""Standardisation of features.
 
 Fitting a standardiser is one global aggregate whose single result row (a
 mean and a deviation per column) is the only thing brought to the driver; it
@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,27 +50,3 @@ def standardize(df: DataFrame, columns: Sequence[str], sample: bool = True,
     """
     scaler = fit_standardizer(df, columns, sample)
     return df.withColumns({f"{prefix}{c}": scaler.column(c) for c in columns})
-
-
-def index_categories(df: DataFrame, columns: Sequence[str], suffix: str = "_idx"):
-    """Fit level indices in sorted text order (0 for the smallest value)."""
-    indexer = StringIndexer(inputCols=list(columns),
-                            outputCols=[c + suffix for c in columns],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    model = indexer.fit(df)
-    return model.transform(df), model
-
-
-def split_by_cohort(df: DataFrame, train_cohorts: Sequence[int], test_cohort: int,
-                    cohort_col: str = "frsh") -> tuple[DataFrame, DataFrame]:
-    """Training rows (listed cohorts) and test rows (the test cohort)."""
-    return (df.where(F.col(cohort_col).isin(*train_cohorts)),
-            df.where(F.col(cohort_col) == test_cohort))
-
-
-def assemble_features(df: DataFrame, features: Sequence[str], label: str,
-                      out: str = "features") -> DataFrame:
-    """Label as a double and the named features as one vector column."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol=out,
-                                handleInvalid="error")
-    return assembler.transform(df.withColumn(label, F.col(label).cast("double")))

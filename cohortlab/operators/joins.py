@@ -39,11 +39,6 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
     return fact.join(sized_broadcast(dim, max_broadcast_rows), key, "left")
 
 
-def join_summary_to_detail(summary: DataFrame, detail: DataFrame,
-                           key: str | Sequence[str]) -> DataFrame:
-    """Attach a per-key summary to every detail row (detail rows all kept)."""
-    return detail.join(summary, key, "left")
-
 
 def join_natural_null_safe(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on every shared column, with NULL matching NULL."""

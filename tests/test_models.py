@@ -97,6 +97,33 @@ def test_bags_leave_about_a_third_out():
     assert abs(inbag.sum() / 100000 - 1.0) < 0.02
 
 
+def test_out_of_bag_error_equals_that_of_a_forest_grown_row_by_row():
+    rng = np.random.default_rng(6)
+    space = pf.FeatureSpace(("a", "b", "c"))
+    rows = pd.DataFrame({"pattern": rng.integers(0, 8, 90)})
+    rows["label"] = (rng.random(90) < 0.2 + 0.08 * rows["pattern"]).astype(int)
+    rows["cell"] = rows.groupby(["pattern", "label"]).ngroup()
+    cells = rows.groupby("cell").agg(pattern=("pattern", "first"), label=("label", "first"), n=("label", "size"))
+    n_trees = 6000
+    taken = rng.poisson(1.0, (n_trees, len(rows)))
+    of_cell = np.eye(len(cells))[rows["cell"]]
+    (tables,), *_ = pf.grow_trees(space, cells["pattern"].to_numpy(), cells["label"].to_numpy(),
+                                  (taken @ of_cell), 1, (2,), rng)
+    # Few trees for each forest, so that the rows of one cell differ in their predictions.
+    by_row, by_cell, pooled = [], [], []
+    n, y = cells["n"].to_numpy(float), cells["label"].to_numpy(float)
+    for at in range(0, n_trees, 50):
+        out, pred = taken[at:at + 50] == 0, tables[at:at + 50]
+        seen = out.any(axis=0)
+        mean = (out * pred[:, rows["pattern"]]).sum(axis=0)[seen] / out.sum(axis=0)[seen]
+        by_row.append(((rows["label"][seen] - mean) ** 2).mean())
+        sums = pf.oob_sums(out @ of_cell, n, pred[:, cells["pattern"]])
+        by_cell.append(pf.oob_brier(sums, n, y))
+        pooled.append(pf.oob_brier(sums * [[1], [1], [0], [0], [0]], n, y))
+    wrong = abs(np.mean(pooled) - np.mean(by_row))
+    assert abs(np.mean(by_cell) - np.mean(by_row)) < 0.2 * wrong
+
+
 def test_mixed_lasso_recovers_site_effects(spark):
     rng = np.random.default_rng(4)
     sites = [f"s{i}" for i in range(30)]
