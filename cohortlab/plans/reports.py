@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, StudyConfig
-from cohortlab.functions.columns import map_codes, order_categories
+from cohortlab.functions.columns import map_codes, order_categories, trim_space
 from cohortlab.operators.joins import sized_broadcast
 from cohortlab.plans.cohort import year_measures
 
@@ -213,11 +213,11 @@ def categorical_levels(features: DataFrame,
 
 def unmatched_school_codes(clean: DataFrame, schools: DataFrame) -> DataFrame:
     """School codes used by clean rows that the school table lacks."""
-    known = schools.select(F.upper(F.trim("dbn")).alias("dbn")).distinct()
+    known = schools.select(F.upper(trim_space("dbn")).alias("dbn")).distinct()
     codes = clean.select(STUDENT, F.explode(F.array(
         F.struct(F.lit(1).alias("fall"), F.col("dbnoct").alias("dbn")),
         F.struct(F.lit(0).alias("fall"), F.col("dbnjun").alias("dbn")))).alias("c"))
-    codes = (codes.select(STUDENT, "c.fall", F.upper(F.trim("c.dbn")).alias("dbn"))
+    codes = (codes.select(STUDENT, "c.fall", F.upper(trim_space("c.dbn")).alias("dbn"))
              .where(F.col("dbn").isNotNull()))
     # Known schools, including the largest ones, leave before any shuffle.
     unknown = codes.join(sized_broadcast(known), "dbn", "left_anti")
