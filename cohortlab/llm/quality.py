@@ -75,7 +75,7 @@ def is_prose(line: Column, max_marks: float = 0.15) -> Column:
     return ~((marks > max_marks * length) | fragment | menu | furniture)
 
 
-def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> DataFrame:
+def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5, own_text: str | None = None) -> DataFrame:
     """Remove lines that fail a rule and say which documents keep enough text.
 
     Adds ``cleaned`` (the lines that pass, in order), ``lost`` (the share of the
@@ -83,9 +83,12 @@ def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> D
     ``max_loss`` went). Blank lines are dropped without counting. A null or
     blank text has an empty ``cleaned``, lost nothing and is not enough. All
     rows stay; result columns replace input columns of the same name.
+    ``own_text`` names a column with the text less the lines that are known to
+    be furniture (see ``site_lines.add_own_lines``); they count as lost.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    kept = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"\S") & is_prose(x))
+    own = F.coalesce(F.col(f"`{own_text or text}`"), F.lit(""))
+    kept = F.filter(F.split(own, "\n"), lambda x: x.rlike(r"\S") & is_prose(x))
     rows = docs.withColumn("cleaned", F.array_join(kept, "\n"))
     before, after = (F.length(F.translate(t, SPACES, "")) for t in (body, F.col("cleaned")))
     return rows.withColumn("lost", F.when(before == 0, 0.0).otherwise(1 - after / before)) \

@@ -75,7 +75,7 @@ def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFram
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document's text and say whether it passes the quality rules."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = quality.clean_lines(docs)
+    cleaned = quality.clean_lines(site_lines.add_own_lines(docs), own_text="own_text")
     measured = cleaned.select(
         "doc_id", "lost", "enough", quality.bind(quality.split_words(F.col("text")), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),

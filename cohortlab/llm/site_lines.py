@@ -52,6 +52,51 @@ def _distinct_pages(pages: DataFrame, workspace: Workspace, min_alike: float = 0
                            .select("site", F.coalesce("model", "id").alias("page"), "lines"))
 
 
+def _frequent_lines(pages: DataFrame, workspace: Workspace, max_share: float, min_pages: int) -> DataFrame:
+    """Return for each site one row with the digests of its recurring lines, from (site, body).
+
+    A line recurs if it stands on ``min_pages`` pages and on more than
+    ``max_share`` of the site's. A site has at most (mean lines a page) /
+    ``max_share`` such lines, so they fit one row.
+    """
+    pages = _distinct_pages(pages, workspace)
+    counts = pages.select("site", "page", F.explode("lines").alias("line")).distinct() \
+        .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    frequent = counts.join(totals, "site").filter(F.col("n") > max_share * F.col("n_pages")) \
+        .groupBy("site").agg(F.collect_list(F.lower(F.hex("line"))).alias("__frequent"))
+    return workspace.store(frequent)
+
+
+def _without(text: Column, frequent: Column) -> Column:
+    """Return the text's lines that are not among the digests; all lines for null digests."""
+    own = F.array_intersect(F.transform(_lines(text), _digest), frequent)
+    return F.when(frequent.isNull(), _lines(text)).otherwise(bind(own, lambda found: F.when(
+        F.size(found) == 0, _lines(text)).otherwise(
+            F.filter(_lines(text), lambda x: ~F.array_contains(found, _digest(x))))))
+
+
+def add_own_lines(docs: DataFrame, text: str = "text", max_share: float = 0.002, min_pages: int = 20) -> DataFrame:
+    """Add ``own_text``: the text without the lines that recur all over the corpus.
+
+    Such lines are page furniture, whatever their language: notices, menu
+    entries, calls to subscribe. A line recurs if it stands on ``min_pages``
+    texts and on more than ``max_share`` of all; copies and near copies count
+    as one text, so a text that is only repeated as a whole keeps its lines.
+    A null text stays null. All rows stay; an input column of the same name
+    is replaced.
+    """
+    body = F.col(f"`{text}`")
+    everywhere = F.lit("corpus")
+    frequent = _frequent_lines(docs.select(everywhere.alias("site"), F.coalesce(body, F.lit("")).alias("body")),
+                               Workspace(docs.sparkSession), max_share, min_pages)
+    # One row, whose size _frequent_lines bounds.
+    joined = docs.withColumn("__site", everywhere) \
+        .join(F.broadcast(frequent.withColumnRenamed("site", "__site")), "__site", "left")
+    return joined.withColumn("own_text", F.array_join(_without(body, F.col("__frequent")), "\n")) \
+        .drop("__site", "__frequent")
+
+
 def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str = "text",
                     max_share: float = 0.01, min_pages: int = 5, count: bool = False) -> DataFrame:
     """Remove each line that more than ``max_share`` of its site's pages hold.
@@ -63,30 +108,16 @@ def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str =
     lines. A page may lose all its lines; it then has an empty text. Pages with
     a null site or a null text stay as they are. The columns are the input's;
     ``count`` adds ``n_lines`` and ``n_dropped``, in place of columns of these names.
-
-    A site has at most (mean lines a page) / ``max_share`` such lines, so each
-    site's lines fit one row, which is joined to its pages.
     """
     site = F.col(f"`{site}`") if isinstance(site, str) else site
     body = F.col(f"`{text}`")
-    workspace = Workspace(docs.sparkSession)
-    pages = _distinct_pages(docs.select(site.alias("site"), F.coalesce(body, F.lit("")).alias("body"))
-                            .filter("site is not null"), workspace)
-    counts = pages.select("site", "page", F.explode("lines").alias("line")).distinct() \
-        .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
-    frequent = counts.join(totals, "site").filter(F.col("n") > max_share * F.col("n_pages")) \
-        .groupBy("site").agg(F.collect_list(F.lower(F.hex("line"))).alias("__frequent"))
-    frequent = workspace.store(frequent)
+    frequent = _frequent_lines(docs.select(site.alias("site"), F.coalesce(body, F.lit("")).alias("body"))
+                               .filter("site is not null"), Workspace(docs.sparkSession), max_share, min_pages)
 
     kept = [c for c in docs.columns if not count or c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], site.alias("__site")) \
         .join(frequent.withColumnRenamed("site", "__site"), "__site", "left")
-    own = F.array_intersect(F.transform(_lines(body), _digest), F.col("__frequent"))
-    rest = F.when(F.col("__frequent").isNull(), _lines(body)).otherwise(bind(own, lambda found: F.when(
-        F.size(found) == 0, _lines(body)).otherwise(
-            F.filter(_lines(body), lambda x: ~F.array_contains(found, _digest(x))))))
-    cleaned = joined.withColumn("__rest", rest)
+    cleaned = joined.withColumn("__rest", _without(body, F.col("__frequent")))
     n_lines = F.size(_lines(body))
     counts = [F.when(body.isNull(), 0).otherwise(n_lines).alias("n_lines"),
               F.when(body.isNull(), 0).otherwise(n_lines - F.size("__rest")).alias("n_dropped")]

@@ -221,6 +221,26 @@ def test_clean_lines_drops_page_furniture(spark):
     assert not out[3].enough and not out[4].enough and out[3].lost == 0
 
 
+def test_lines_all_over_the_corpus_are_furniture_in_any_language(spark, tmp_path):
+    pick = random.Random(4)
+    def prose():
+        return " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(12)) + "."
+    notice = "Inscrivez-vous à notre lettre."
+    shared, story = prose(), "\n".join(prose() for _ in range(4))
+    own = [prose() for _ in range(60)]
+    rows = [(i, f"{notice} \n{text}\n{text[::-1]}." if i < 25 else text) for i, text in enumerate(own)]
+    rows += [(i, f"{shared}\n{prose()}") for i in range(100, 119)]                    # one text too few
+    rows += [(i, f"{story}\n{notice}") for i in range(200, 240)] + [(300, notice + "\n" + "Eine Zeile mit zehn."), (301, None), (302, "")]
+    df = spark.createDataFrame([(*r, "mine", "mine") for r in rows], "doc_id long, text string, own_text string, cleaned string")
+    found = {r.doc_id: r.own_text for r in site_lines.add_own_lines(df).collect()}
+    assert found == {i: None if t is None else "\n".join(x for x in t.split("\n") if x.strip() != notice) for i, t in rows}
+    assert site_lines.add_own_lines(df.limit(0)).count() == 0
+
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    lost = {r.doc_id: r.lost for r in queries.quality_report(spark, str(tmp_path)).collect()}
+    assert lost[0] > 0 and lost[30] == 0 and lost[100] == 0 and 0 < lost[200] < 0.2 and lost[300] > 0.5
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(2)
     rows = [(i, pick.choice(["a", "b", None, "d"]), pick.randint(0, 90)) for i in range(900)]
