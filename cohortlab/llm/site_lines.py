@@ -52,20 +52,19 @@ def _distinct_pages(pages: DataFrame, workspace: Workspace, min_alike: float = 0
                            .select("site", F.coalesce("model", "id").alias("page"), "lines"))
 
 
-def _frequent_lines(pages: DataFrame, workspace: Workspace, max_share: float, min_pages: int) -> DataFrame:
-    """Return for each site one row with the digests of its recurring lines, from (site, body).
+def _line_counts(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Count the distinct pages of each line that stands on ``min_pages`` of its site's at least."""
+    return pages.select("site", "page", F.explode("lines").alias("line")).distinct() \
+        .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+
+
+def _by_site(lines: DataFrame) -> DataFrame:
+    """Return the digests of each site's lines in one row.
 
-    A line recurs if it stands on ``min_pages`` pages and on more than
-    ``max_share`` of the site's. A site has at most (mean lines a page) /
-    ``max_share`` such lines, so they fit one row.
+    A site has at most (mean lines a page) / s lines that stand on more than
+    a share s of its pages, so these fit one row.
     """
-    pages = _distinct_pages(pages, workspace)
-    counts = pages.select("site", "page", F.explode("lines").alias("line")).distinct() \
-        .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
-    frequent = counts.join(totals, "site").filter(F.col("n") > max_share * F.col("n_pages")) \
-        .groupBy("site").agg(F.collect_list(F.lower(F.hex("line"))).alias("__frequent"))
-    return workspace.store(frequent)
+    return lines.groupBy("site").agg(F.collect_list(F.lower(F.hex("line"))).alias("__frequent"))
 
 
 def _without(text: Column, frequent: Column) -> Column:
@@ -88,9 +87,11 @@ def add_own_lines(docs: DataFrame, text: str = "text", max_share: float = 0.002,
     """
     body = F.col(f"`{text}`")
     everywhere = F.lit("corpus")
-    frequent = _frequent_lines(docs.select(everywhere.alias("site"), F.coalesce(body, F.lit("")).alias("body")),
-                               Workspace(docs.sparkSession), max_share, min_pages)
-    # One row, whose size _frequent_lines bounds.
+    workspace = Workspace(docs.sparkSession)
+    pages = _distinct_pages(docs.select(everywhere.alias("site"), F.coalesce(body, F.lit("")).alias("body")), workspace)
+    n_pages = pages.select("page").distinct().count()
+    frequent = workspace.store(_by_site(_line_counts(pages, min_pages).filter(F.col("n") > max_share * n_pages)))
+    # One row of bounded size.
     joined = docs.withColumn("__site", everywhere) \
         .join(F.broadcast(frequent.withColumnRenamed("site", "__site")), "__site", "left")
     return joined.withColumn("own_text", F.array_join(_without(body, F.col("__frequent")), "\n")) \
@@ -111,8 +112,12 @@ def drop_site_lines(docs: DataFrame, site: str | Column = "source", text: str =
     """
     site = F.col(f"`{site}`") if isinstance(site, str) else site
     body = F.col(f"`{text}`")
-    frequent = _frequent_lines(docs.select(site.alias("site"), F.coalesce(body, F.lit("")).alias("body"))
-                               .filter("site is not null"), Workspace(docs.sparkSession), max_share, min_pages)
+    workspace = Workspace(docs.sparkSession)
+    pages = _distinct_pages(docs.select(site.alias("site"), F.coalesce(body, F.lit("")).alias("body"))
+                            .filter("site is not null"), workspace)
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    frequent = workspace.store(_by_site(_line_counts(pages, min_pages).join(totals, "site")
+                                        .filter(F.col("n") > max_share * F.col("n_pages"))))
 
     kept = [c for c in docs.columns if not count or c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*[F.col(f"`{c}`") for c in kept], site.alias("__site")) \
