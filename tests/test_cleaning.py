@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from cohortlab import jobs
-from cohortlab.plans import cleaning
+from cohortlab.plans import cleaning, cohort
 from cohortlab.sources import versions
 from cohortlab.sources.tables import STUDENT_YEARS, read_table
 
@@ -132,3 +133,22 @@ def test_students_enter_and_leave_the_stored_quarantine(spark, odd_dir, scratch_
     assert _rows(stored.quarantine) == _rows(expected.quarantine)
     assert stored.clean.where(F.col("ranycsid") == two_years).count() == 0
     assert stored.clean.where(F.col("ranycsid") == held.ranycsid).count() > 0
+
+
+def test_rows_are_shuffled_once_for_cleaning_and_the_cohort(spark, odd_dir):
+    raw = _raw(spark, odd_dir)
+    result = cleaning.clean_student_years(raw)
+    for rows in (cohort.student_features(cohort.eligible_student_years(result.clean)), result.quarantine):
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert len(re.findall(r"- Exchange hashpartitioning\(ranycsid#\d+, \d+\)", plan)) == 1
+
+
+def test_repeats_of_a_student_with_very_many_rows_change_nothing(spark, odd_dir):
+    raw = _raw(spark, odd_dir)
+    expected = cleaning.clean_student_years(raw)
+    for row in (expected.clean.first(), expected.quarantine.drop("reason").first()):
+        repeated = raw.unionByName(spark.createDataFrame([row] * 500, STUDENT_YEARS))
+        found = cleaning.clean_student_years(repeated, many=400)
+        assert _rows(found.clean) == _rows(expected.clean)
+        assert _rows(found.quarantine) == _rows(expected.quarantine)
