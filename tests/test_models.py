@@ -3,7 +3,9 @@ of planted effects, all on small made-up data built here."""
 
 from __future__ import annotations
 
+import tracemalloc
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -276,3 +278,30 @@ def test_a_fit_that_does_not_settle_is_an_error(logistic_frame, monkeypatch):
     monkeypatch.setattr(lasso, "fit_models", partial(lasso.fit_models, max_iter=1))
     with pytest.raises(RuntimeError, match="did not settle"):
         lasso.fit_lasso(logistic_frame[0], FEATURES, "y", "key", steps=5, cross_validate=False)
+
+
+def test_tuning_on_many_patterns_stays_small_in_memory():
+    space = pf.FeatureSpace([f"f{i}" for i in range(13)])
+    patterns = np.repeat(np.arange(space.size), 2)
+    cells = pf.Cells(patterns, np.tile([0, 1], space.size), np.full(len(patterns), 20.0))
+    largest = []
+
+    class Task:
+        """Runs the first of the tasks here and notes the memory that it takes."""
+
+        def repartition(self, n):
+            return self
+
+        def mapInPandas(self, run, schema):
+            tracemalloc.start()
+            self.rows = pd.concat(run([pd.DataFrame({"id": [0]})]))
+            largest.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return self
+
+        def toPandas(self):
+            return self.rows
+
+    found = pf.tune_forest(SimpleNamespace(range=lambda n: Task()), cells, space, (13,), (5, 10), 60, 1)
+    assert len(found) == 2
+    assert largest[0] < 300e6
