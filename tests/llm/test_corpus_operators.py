@@ -163,6 +163,14 @@ def test_components_of_a_chain_and_a_star(spark):
         {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_components_of_a_long_chain_take_few_steps(spark):
+    order = random.Random(3).sample(range(3000), 3000)
+    workspace = texts.Workspace(spark)
+    found = components.connected_components(spark.createDataFrame(list(zip(order, order[1:])), "a long, b long"), workspace)
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(3000), 0)
+    assert workspace._count <= 11
+
+
 def test_site_lines_drop_by_share_of_pages(spark):
     rows = [(i, f"Menu\nText {i}\n\n Menu \nlast {i % 9}", "a") for i in range(60)]
     rows += [(100 + i, "Menu\nbody", "small") for i in range(4)] + [(200, "Menu", None), (201, None, "a"), (202, "", "a")]

@@ -61,6 +61,24 @@ def test_similar_texts_match_all_pairs(spark, percent):
     assert shingle_join.join_similar(df.limit(0)).count() == 0
 
 
+def test_similar_texts_of_a_large_group_are_counted_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "COUNTED_TOGETHER", 100)
+    monkeypatch.setattr(shingle_join, "SEARCHED_TOGETHER", 2)
+    pick = random.Random(4)
+    base = [f"w{k}" for k in range(60)]
+    rows = [(k, _edited(pick, base, pick.randrange(6))) for k in range(40)]
+    found = shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), keep=["doc_id"])
+    assert Counter(map(tuple, found.collect())) == _similar_groups(rows, 85)
+
+
+def test_similar_texts_store_no_segment_keys(spark, monkeypatch):
+    stored, store = [], texts.Workspace.store
+    monkeypatch.setattr(texts.Workspace, "store", lambda self, df: stored.extend(df.columns) or store(self, df))
+    df = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e")], "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.join_similar(df).collect()} == {1}
+    assert "set_id" in stored and "keys" not in stored
+
+
 def test_linked_sets_share_a_segment():
     pick = np.random.default_rng(2)
     for n in [*range(1, 60), 200, 999]:

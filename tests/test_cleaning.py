@@ -36,6 +36,15 @@ def test_row_order_does_not_matter(spark, odd_dir):
         _rows(cleaning.clean_student_years(raw).clean)
 
 
+def test_tasks_that_sort_students_grow_with_the_rows(spark, odd_dir, monkeypatch):
+    raw = _raw(spark, odd_dir)
+    wanted = _rows(cleaning.clean_student_years(raw).clean)
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", raw.count() // 19)
+    clean = cleaning.clean_student_years(raw).clean
+    assert clean.rdd.getNumPartitions() >= 19
+    assert _rows(clean) == wanted
+
+
 def test_quarantine_takes_whole_students(spark, odd_dir):
     result = cleaning.clean_student_years(_raw(spark, odd_dir))
     q_students = {r[0] for r in result.quarantine.select("ranycsid").distinct().collect()}

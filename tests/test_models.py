@@ -305,3 +305,15 @@ def test_tuning_on_many_patterns_stays_small_in_memory():
     found = pf.tune_forest(SimpleNamespace(range=lambda n: Task()), cells, space, (13,), (5, 10), 60, 1)
     assert len(found) == 2
     assert largest[0] < 300e6
+
+
+def test_trees_are_the_same_whether_weights_are_summed_in_pairs():
+    space = pf.FeatureSpace([f"f{k}" for k in range(6)], ["f0"])
+    rng = np.random.default_rng(5)
+    patterns, labels = np.repeat(np.arange(space.size), 2), np.tile([0, 1], space.size)
+    weights = rng.poisson(6, (4, len(patterns))).astype(float)
+    # Doubling keeps every split; weights this large no longer fit one float in pairs.
+    grown = [pf.grow_trees(space, patterns, labels, weights * scale, 3, (5 * scale,), np.random.default_rng(1))
+             for scale in (1.0, 2.0 ** 24)]
+    np.testing.assert_array_equal(grown[0][0], grown[1][0])
+    np.testing.assert_allclose(grown[0][1] * 2.0 ** 24, grown[1][1])
