@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from itertools import permutations
 from types import SimpleNamespace
@@ -148,3 +149,23 @@ def test_warnings_survive_a_stop_and_are_raised_once(spark, scratch_dir, monkeyp
         assert sorted(tuple(r) for r in alerts.watch_extracts(spark, source, root).collect()) == wanted
     clean = cleaning.read_clean_table(spark, f"{root}/students").clean
     assert clean.count() == 6 and clean.where(F.col("ranycsid") == "late").first().sustot == 1
+
+
+def test_extracts_that_arrive_together_raise_the_alerts_of_single_ones(spark, scratch_dir):
+    """The students are made up for the test; later extracts correct, repeat and contradict earlier rows."""
+    pick = random.Random(8)
+    rows = [{"ranycsid": f"s{k}", "year": year, "file_year": extract, "doeglvoct": pick.choice(["9", "10", "11", "12"]),
+             "dbnjun": pick.choice("AB"), "dbnoct": "A", "agddcatjun": pick.choice([1, 1, 2, None]),
+             "abstot": pick.choice([0.0, 12.0]), "sustot": pick.choice([0.0, 1.0, None])}
+            for k in range(60) for extract in (2014, 2015, 2016) for year in range(2013, extract + 1)
+            for _ in range(pick.choice([0, 1, 1, 1, 1, 1, 2])) if year == extract or pick.random() < 0.3]
+    together, apart = f"{scratch_dir}/together", f"{scratch_dir}/apart"
+    _student_years(spark, rows).write.parquet(f"{together}/source")
+    found = alerts.watch_extracts(spark, f"{together}/source", f"{together}/root").collect()
+    for extract in (2014, 2015, 2016):
+        _student_years(spark, [r for r in rows if r["file_year"] == extract]).write.mode("append").parquet(f"{apart}/source")
+        singly = alerts.watch_extracts(spark, f"{apart}/source", f"{apart}/root").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, singly))
+    assert {(r.alert, r.file_year) for r in found} >= {(a, y) for a in ("signs", "vanished") for y in (2015, 2016)}
+    # The stored table is written once for all of them.
+    assert len(os.listdir(f"{together}/root/students/quarantine")) == 1
