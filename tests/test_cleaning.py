@@ -161,3 +161,26 @@ def test_repeats_of_a_student_with_very_many_rows_change_nothing(spark, odd_dir)
         found = cleaning.clean_student_years(repeated, many=400)
         assert _rows(found.clean) == _rows(expected.clean)
         assert _rows(found.quarantine) == _rows(expected.quarantine)
+
+
+def test_a_small_extract_merges_without_a_shuffle_of_the_stored_rows(spark, scratch_dir, monkeypatch):
+    """The students are made up for the test."""
+    names = [f.name for f in STUDENT_YEARS.fields]
+
+    def rows(file_year, students):
+        known = {"year": 2014, "file_year": file_year, "abstot": float(file_year)}
+        return spark.createDataFrame([[{**known, "ranycsid": s}.get(n) for n in names] for s in students], STUDENT_YEARS)
+
+    monkeypatch.setattr(cleaning, "merge_extract", lambda old, extract, merge=cleaning.merge_extract: (
+        plans.append(old.clean._jdf.queryExecution().executedPlan().toString()), merge(old, extract))[1])
+    plans, root, bound = [], f"{scratch_dir}/clean_table", "spark.sql.autoBroadcastJoinThreshold"
+    cleaning.publish_clean_table(spark, root, cleaning.clean_student_years(rows(2014, "abc")), "base")
+    before = spark.conf.get(bound)
+    spark.conf.set(bound, "-1")  # as if Spark could not tell how few students there are
+    try:
+        cleaning.merge_extract_into_table(spark, root, rows(2015, "bd"), "small")
+    finally:
+        spark.conf.set(bound, before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    clean = cleaning.read_clean_table(spark, root).clean
+    assert {(r.ranycsid, r.abstot) for r in clean.collect()} == {("a", 2014.0), ("b", 2015.0), ("c", 2014.0), ("d", 2015.0)}
