@@ -317,3 +317,19 @@ def test_trees_are_the_same_whether_weights_are_summed_in_pairs():
              for scale in (1.0, 2.0 ** 24)]
     np.testing.assert_array_equal(grown[0][0], grown[1][0])
     np.testing.assert_allclose(grown[0][1] * 2.0 ** 24, grown[1][1])
+
+
+def test_sums_of_a_split_do_not_depend_on_how_rows_are_dealt(monkeypatch):
+    space = pf.FeatureSpace([f"f{k}" for k in range(5)], ["f0", "f3"])
+    rng = np.random.default_rng(8)
+    patterns, node = rng.integers(0, space.size, 500), np.sort(rng.integers(0, 40, 500))
+    ways = rng.integers(0, len(space.way_state), (3, 40))
+    weights = rng.integers(1, 9, 500).astype(float)
+    expected = np.zeros((1, 3, 40))
+    for pattern, at, weight in zip(patterns, node, weights):
+        for k, way in enumerate(ways[:, at]):
+            state = space.states_of(np.array([pattern]))[0, space.way_feature[way]]
+            expected[0, k, at] += weight * (state == space.way_state[way])
+    for rows in (7, 500):
+        monkeypatch.setattr(pf, "ROWS_AT_ONCE", rows)
+        np.testing.assert_array_equal(pf._right_sums(node, space.side_bits(patterns), [weights], ways), expected)
