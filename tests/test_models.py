@@ -333,3 +333,15 @@ def test_sums_of_a_split_do_not_depend_on_how_rows_are_dealt(monkeypatch):
     for rows in (7, 500):
         monkeypatch.setattr(pf, "ROWS_AT_ONCE", rows)
         np.testing.assert_array_equal(pf._right_sums(node, space.side_bits(patterns), [weights], ways), expected)
+
+
+def test_a_batch_of_deep_trees_stays_small_in_memory():
+    space = pf.FeatureSpace([f"f{k}" for k in range(13)])
+    patterns, labels = np.repeat(np.arange(space.size), 2), np.tile([0, 1], space.size)
+    rng = np.random.default_rng(9)
+    weights = rng.poisson(3, (24, len(patterns))).astype(float)
+    tracemalloc.start()
+    pf.grow_trees(space, patterns, labels, weights, 13, (5, 10), rng)
+    largest = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert largest < 148e6
