@@ -108,3 +108,14 @@ def test_one_outcome_alone_gives_no_coefficients(spark):
     for rows, n in ((df, 50), (df.limit(0), 0)):
         got = imputation.pooled_logistic(rows, ["a", "b", "c"], "y", "id").collect()
         assert [(r.coef, r.se) for r in got] == [(None, None)] * 4 and got[3].unknown == n
+
+
+def test_rows_without_unknown_values_are_stored_once_for_all_copies(spark):
+    holes = spark.createDataFrame(_people(400, 4), SCHEMA).withColumn("c", F.when(F.col("id") % 8 > 0, F.col("c")))
+    stored = imputation._filled_rows(holes, ["a", "b", "c"], "y", "id", ["c"], 6)
+    assert {r["copy"]: r["count"] for r in stored.groupBy("copy").count().collect()} == {None: 350, **dict.fromkeys(range(6), 50)}
+    shared = logistic.fit_logistic(stored, ["a", "b", "c"], "y", "copy", 6)
+    copies = imputation.filled_copies(holes, ["a", "b", "c"], "y", "id", ["c"], 6)
+    assert copies.count() == 2400
+    each = logistic.fit_logistic(copies, ["a", "b", "c"], "y", "copy", 6)
+    assert np.allclose(shared.coef, each.coef) and np.allclose(shared.covariance, each.covariance)
