@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -65,6 +66,19 @@ def test_every_enrolled_student_gets_a_probability(spark, odd_dir):
     assert got.where("prob is null or prob < 0 or prob > 1").count() == 0
 
 
+def test_students_are_scored_from_one_cleaning_of_the_extracts(spark, odd_dir, monkeypatch):
+    plans, store = [], jobs.reliable_checkpoint
+
+    def plan(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return rows
+
+    monkeypatch.setattr(jobs, "reliable_checkpoint", lambda rows: store(plan(rows)))
+    plan(jobs.score_enrolled_students(spark, odd_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning\(ranycsid#\d+, \d+\)", "".join(plans))) == 1
+
+
 def test_models_are_compared_on_the_same_students(spark, odd_dir):
     rows = jobs.model_comparison(spark, odd_dir).collect()
     assert sorted(r.model for r in rows) == ["attendance", "forest", "l1_logistic", "mixed"]
