@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortlab import jobs
-from cohortlab.plans import refresh
+from cohortlab.plans import cleaning, refresh
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.versions import current_version
 
@@ -23,11 +23,23 @@ def test_study_tables_are_written_and_counted(spark, odd_dir, scratch_dir):
         assert _rows(stored) == _rows(expected) and stored.count() == rows
         if name != "school_profiles":
             assert stored.select("ranycsid").distinct().count() == students
+    held = spark.read.parquet(f"{scratch_dir}/{version}/quarantined_students")
+    assert _rows(held) == _rows(jobs.quarantined_students(spark, odd_dir)) != []
     assert len(first) == 7
     assert _rows(jobs.build_study_tables(spark, odd_dir, scratch_dir)) == first
     assert current_version(spark, scratch_dir) != version
 
 
+def test_only_students_without_a_clean_row_are_cleaned_again_for_the_quarantine(spark, odd_dir, monkeypatch):
+    raw = read_table(spark, f"{odd_dir}/student_years.parquet", "student_years")
+    expected = cleaning.clean_student_years(raw)
+    cleaned, clean = [], cleaning.clean_student_years
+    monkeypatch.setattr(cleaning, "clean_student_years", lambda rows: (cleaned.append(rows), clean(rows))[1])
+    assert _rows(cleaning.quarantine_beside(raw, expected.clean)) == _rows(expected.quarantine)
+    held = {r.ranycsid for r in expected.quarantine.collect()}
+    assert {r.ranycsid for rows in cleaned for r in rows.collect()} == held
+
+
 def test_a_refresh_equals_a_full_build_and_lists_each_change(spark, odd_dir, scratch_dir):
     root = f"{scratch_dir}/features"
     raw = read_table(spark, f"{odd_dir}/student_years.parquet", "student_years")
